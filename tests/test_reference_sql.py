@@ -1,0 +1,68 @@
+"""Every job that SQL can state is compared with its DuckDB reference query,
+on the smallest tables and on the copy full of nulls, repeats and bad rows."""
+
+import pytest
+
+from larder.plans import cogroup_jobs, ingest_jobs, integrity, menu_analytics, menu_sql, restaurant, weather, weather_sql
+from tests.compare import assert_same
+
+CASES = [
+    (ingest_jobs.dish_ingest_plain, menu_sql.DISH_INGEST_PLAIN_SQL),
+    (ingest_jobs.dish_ingest_lenient, menu_sql.DISH_INGEST_LENIENT_SQL),
+    (ingest_jobs.dish_ingest_skip_header, menu_sql.DISH_INGEST_SKIP_HEADER_SQL),
+    (ingest_jobs.dish_ingest_complete, menu_sql.DISH_INGEST_COMPLETE_SQL),
+    (ingest_jobs.menu_page_ingest_lenient, menu_sql.MENU_PAGE_INGEST_LENIENT_SQL),
+    (ingest_jobs.menu_item_ingest_required, menu_sql.MENU_ITEM_INGEST_REQUIRED_SQL),
+    (ingest_jobs.ingest_rejects, menu_sql.INGEST_REJECTS_SQL),
+    (ingest_jobs.typed_tables_parquet_publish, menu_sql.TYPED_TABLES_PARQUET_PUBLISH_SQL),
+    (cogroup_jobs.item_dish_keys, menu_sql.ITEM_DISH_KEYS_SQL),
+    (cogroup_jobs.price_points_sum, menu_sql.PRICE_POINTS_SUM_SQL),
+    (cogroup_jobs.dish_price_side_by_side, menu_sql.DISH_PRICE_SIDE_BY_SIDE_SQL),
+    (restaurant.restaurant_product_build, menu_sql.RESTAURANT_PRODUCT_BUILD_SQL),
+    (menu_analytics.flat_menu_items, menu_sql.FLAT_MENU_ITEMS_SQL),
+    (menu_analytics.dish_popularity_by_decade, menu_sql.DISH_POPULARITY_BY_DECADE_SQL),
+    (menu_analytics.top_dishes_per_decade, menu_sql.TOP_DISHES_PER_DECADE_SQL),
+    (menu_analytics.dish_name_groups, menu_sql.DISH_NAME_GROUPS_SQL),
+    (menu_analytics.price_stats_per_dish, menu_sql.PRICE_STATS_PER_DISH_SQL),
+    (menu_analytics.median_price_by_year, menu_sql.MEDIAN_PRICE_BY_YEAR_SQL),
+    (menu_analytics.currency_by_decade, menu_sql.CURRENCY_BY_DECADE_SQL),
+    (menu_analytics.menus_by_event, menu_sql.MENUS_BY_EVENT_SQL),
+    (menu_analytics.price_outliers, menu_sql.PRICE_OUTLIERS_SQL),
+    (menu_analytics.dish_metrics, menu_sql.DISH_METRICS_SQL),
+    (menu_analytics.menu_price_summary, menu_sql.MENU_PRICE_SUMMARY_SQL),
+    (menu_analytics.dish_price_trend, menu_sql.DISH_PRICE_TREND_SQL),
+    (menu_analytics.page_item_counts, menu_sql.PAGE_ITEM_COUNTS_SQL),
+    (menu_analytics.sponsor_menu_summary, menu_sql.SPONSOR_MENU_SUMMARY_SQL),
+    (menu_analytics.transcription_daily_activity, menu_sql.TRANSCRIPTION_DAILY_ACTIVITY_SQL),
+    (menu_analytics.item_timestamp_anomalies, menu_sql.ITEM_TIMESTAMP_ANOMALIES_SQL),
+    (integrity.dish_current_merge, menu_sql.DISH_CURRENT_MERGE_SQL),
+    (integrity.menu_item_current, menu_sql.MENU_ITEM_CURRENT_SQL),
+    (integrity.conflicting_dish_revisions, menu_sql.CONFLICTING_DISH_REVISIONS_SQL),
+    (integrity.duplicate_lines, menu_sql.DUPLICATE_LINES_SQL),
+    (integrity.item_orphans, menu_sql.ITEM_ORPHANS_SQL),
+    (integrity.page_orphans, menu_sql.PAGE_ORPHANS_SQL),
+    (integrity.unused_dishes, menu_sql.UNUSED_DISHES_SQL),
+    (integrity.dish_counts_reconcile, menu_sql.DISH_COUNTS_RECONCILE_SQL),
+    (integrity.menu_counts_reconcile, menu_sql.MENU_COUNTS_RECONCILE_SQL),
+    (integrity.dish_price_reconcile, menu_sql.DISH_PRICE_RECONCILE_SQL),
+    (integrity.dish_year_reconcile, menu_sql.DISH_YEAR_RECONCILE_SQL),
+    (weather.monthly_weather_event_counts, weather_sql.MONTHLY_WEATHER_EVENT_COUNTS_SQL),
+    (weather.station_month_tornado_counts, weather_sql.STATION_MONTH_TORNADO_COUNTS_SQL),
+    (weather.weather_clean_publish, weather_sql.WEATHER_CLEAN_PUBLISH_SQL),
+    (weather.station_coverage, weather_sql.STATION_COVERAGE_SQL),
+    (weather.station_yearly_climate, weather_sql.STATION_YEARLY_CLIMATE_SQL),
+    (weather.weather_reload_summary, weather_sql.WEATHER_RELOAD_SUMMARY_SQL),
+    (weather.station_rolling_precipitation, weather_sql.STATION_ROLLING_PRECIPITATION_SQL),
+    (weather.station_gaps, weather_sql.STATION_GAPS_SQL),
+    (weather.tornado_streaks, weather_sql.TORNADO_STREAKS_SQL),
+    (weather.monthly_temperature_anomaly, weather_sql.MONTHLY_TEMPERATURE_ANOMALY_SQL),
+    (weather.top_tornado_stations, weather_sql.TOP_TORNADO_STATIONS_SQL),
+    (weather.late_weather_rows, weather_sql.LATE_WEATHER_ROWS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+    data_dir = f"{data_root}/{folder}"
+    assert_same(job(spark, data_dir), data_dir, sql)
