@@ -71,41 +71,44 @@ def _field_kind(type_text: Column) -> Column:
     )
 
 
-def _parsed(contracts: DataFrame) -> DataFrame:
+def _described(contracts: DataFrame) -> DataFrame:
+    """Per contract, in one projection: whether it is usable, its field count,
+    first unsupported field, and its typed field list."""
     rec = F.from_json(F.col("avsc"), _RECORD_SCHEMA)
-    parsed = F.when((rec.getField("type") == F.lit("record")) & rec.getField("fields").isNotNull(), rec)
-    return contracts.select("contract_name", parsed.alias("rec"))
+    rec = F.when((rec.getField("type") == F.lit("record")) & rec.getField("fields").isNotNull(), rec)
+    mapping = F.create_map(*[x for k, v in AVRO_TO_SPARK.items() for x in (F.lit(k), F.lit(v))])
+    kinds = F.transform(F.col("rec.fields"), lambda f: F.struct(
+        f.getField("name").alias("name"), _field_kind(f.getField("type")).alias("kind")))
+    staged = contracts.select("contract_name", rec.alias("rec")).select("contract_name", "rec", kinds.alias("kinds"))
+    bad = F.filter(F.col("kinds"), lambda k: k.getField("kind").isNull())
+    typed_fields = F.transform(F.col("kinds"), lambda k: F.struct(
+        k.getField("name").alias("field_name"),
+        mapping[k.getField("kind").getField("base")].alias("spark_type"),
+        k.getField("kind").getField("nullable").alias("nullable"),
+    ))
+    ok = F.col("rec").isNotNull() & (F.size(bad) == 0)
+    return staged.select(
+        "contract_name",
+        ok.alias("ok"),
+        F.when(F.col("rec").isNotNull(), F.size("kinds")).cast("int").alias("field_count"),
+        F.when(F.col("rec").isNotNull(), F.get(bad, 0).getField("name")).alias("first_bad_field"),
+        F.when(ok, typed_fields).alias("fields"),
+    )
 
 
 def contract_check(contracts: DataFrame) -> DataFrame:
     """One row per contract: whether it is a usable flat record of supported
     types, its field count, and the first field with an unsupported type."""
-    fields = F.col("rec.fields")
-    bad = F.filter(fields, lambda f: _field_kind(f.getField("type")).isNull())
-    return _parsed(contracts).select(
-        "contract_name",
-        (F.col("rec").isNotNull() & (F.size(bad) == 0)).alias("ok"),
-        F.when(F.col("rec").isNotNull(), F.size(fields)).cast("int").alias("field_count"),
-        F.when(F.col("rec").isNotNull(), F.get(bad, 0).getField("name")).alias("first_bad_field"),
-    )
+    return _described(contracts).select("contract_name", "ok", "field_count", "first_bad_field")
 
 
 def contract_fields(contracts: DataFrame) -> DataFrame:
     """One row per field of every valid contract, with its Spark type."""
-    mapping = F.create_map(*[x for k, v in AVRO_TO_SPARK.items() for x in (F.lit(k), F.lit(v))])
-    ok = contract_check(contracts).filter("ok").select("contract_name")
-    exploded = (
-        _parsed(contracts)
-        .join(ok, "contract_name", "left_semi")
-        .select("contract_name", F.posexplode("rec.fields").alias("position", "f"))
-    )
-    kind = _field_kind(F.col("f.type"))
-    return exploded.select(
-        "contract_name",
-        F.col("position").cast("int").alias("position"),
-        F.col("f.name").alias("field_name"),
-        mapping[kind.getField("base")].alias("spark_type"),
-        kind.getField("nullable").alias("nullable"),
+    return (
+        _described(contracts).filter("ok")
+        .select("contract_name", F.posexplode("fields").alias("position", "f"))
+        .select("contract_name", F.col("position").cast("int").alias("position"), "f.field_name",
+                "f.spark_type", "f.nullable")
     )
 
 
@@ -113,23 +116,19 @@ def load_contracts(contracts: DataFrame, names: list[str]) -> dict[str, Contract
     """Check the named contracts and return their fields.
 
     Raises ContractError, before any data is read, when a named contract is
-    absent or not usable. Only the contracts' field lists (metadata, a few
-    rows each) reach the driver.
+    absent or not usable. Only the contracts' descriptions (metadata, a few
+    rows) reach the driver, in a single pass.
     """
-    wanted = contracts.filter(F.col("contract_name").isin(names))
-    checks = {r.contract_name: r for r in contract_check(wanted).collect()}
-    missing = [n for n in names if n not in checks]
+    rows = {r.contract_name: r for r in
+            _described(contracts.filter(F.col("contract_name").isin(names))).collect()}
+    missing = [n for n in names if n not in rows]
     if missing:
         raise ContractError(f"contracts not found: {missing}")
-    bad = {n: checks[n].first_bad_field for n in names if not checks[n].ok}
+    bad = {n: rows[n].first_bad_field for n in names if not rows[n].ok}
     if bad:
         raise ContractError(f"contracts not usable (first unsupported field): {bad}")
-    rows = contract_fields(wanted).collect()
-    result = {}
-    for n in names:
-        fs = sorted((r for r in rows if r.contract_name == n), key=lambda r: r.position)
-        result[n] = Contract(n, tuple(Field(r.field_name, r.spark_type, r.nullable) for r in fs))
-    return result
+    return {n: Contract(n, tuple(Field(f.field_name, f.spark_type, f.nullable) for f in rows[n].fields))
+            for n in names}
 
 
 def contract_from_ddl(name: str, ddl: str) -> Contract:

@@ -29,9 +29,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Rebalance an input that arrives in fewer partitions than the cluster
+    has cores (a few large row groups), so that per-line parsing runs in
+    parallel. Inputs already split finer keep their scan partitioning and
+    pay no shuffle."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A landed line table."""
-    return read_table(spark, data_dir, name, columns=LINE_COLUMNS)
+    """A landed line table, spread for parallel parsing."""
+    return spread(read_table(spark, data_dir, name, columns=LINE_COLUMNS))
 
 
 def read_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
