@@ -101,7 +101,9 @@ FROM l FULL OUTER JOIN r ON l.k = r.k"""
 
 FLAT_MENU_ITEMS_SQL = f"SELECT * FROM {_FLAT} f"
 
-_DATED = f"(SELECT *, {ymd_year('menu_date')} AS year, {ymd_year('menu_date')} - {ymd_year('menu_date')} % 10 AS decade FROM {_FLAT} f)"
+# Flat items with the year and decade of their menu date.
+DATED_FLAT_ITEMS_SQL = f"SELECT *, {ymd_year('menu_date')} AS year, {ymd_year('menu_date')} - {ymd_year('menu_date')} % 10 AS decade FROM {_FLAT} f"
+_DATED = f"({DATED_FLAT_ITEMS_SQL})"
 
 DISH_POPULARITY_BY_DECADE_SQL = f"""
 SELECT dish_id, decade, count(*) AS items, count(DISTINCT menu_id) AS menus FROM {_DATED} g
@@ -113,8 +115,10 @@ r AS (SELECT *, row_number() OVER (PARTITION BY decade ORDER BY menus DESC, item
 SELECT decade, CAST(rank AS INTEGER) AS rank, dish_id, trim(d.name) AS dish_name, menus, items
 FROM r LEFT JOIN {current('dish_csv', DDL['dish'])} d ON CAST(r.dish_id AS BIGINT) = d.id WHERE rank <= 10"""
 
-_PRICED = f"""(SELECT id AS item_id, dish_id, {plain_price('price')} AS price FROM {current('menu_item_csv', DDL['menu_item'])} c
-  WHERE dish_id IS NOT NULL AND {plain_price('price')} IS NOT NULL)"""
+# Current items with a usable (plain decimal) price.
+USABLE_PRICES_SQL = f"""SELECT id AS item_id, dish_id, {plain_price('price')} AS price FROM {current('menu_item_csv', DDL['menu_item'])} c
+  WHERE dish_id IS NOT NULL AND {plain_price('price')} IS NOT NULL"""
+_PRICED = f"({USABLE_PRICES_SQL})"
 
 PRICE_STATS_PER_DISH_SQL = f"""
 SELECT dish_id, count(*) AS priced_items, min(price) AS min_price, max(price) AS max_price,
