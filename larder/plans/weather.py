@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from larder.functions.parse import civil_date, is_integer_text, utc_date
 from larder.operators.aggregate import approx_quantiles, flagged_count
 from larder.session import checkpoint_root, fresh_output_dir
-from larder.sources.sinks import replace_table, write_parquet
+from larder.sources.sinks import read_table_fresh, replace_table, write_parquet
 from larder.sources.tables import read_table
 
 # Sentinels the station summaries use for a missing reading.
@@ -60,7 +60,7 @@ def monthly_tornado_counts(spark: SparkSession, data_dir: str, table: str = "mon
     checkpoint_root(spark)
     counts = tornado_counts(weather(spark, data_dir, ["month", "tornado"])).checkpoint(eager=True)
     replace_table(counts, table, location or fresh_output_dir(spark, "monthly-tornado"))
-    return spark.table(table)
+    return read_table_fresh(spark, table)
 
 
 def monthly_weather_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,3 +62,10 @@ def replace_table(df: DataFrame, table: str, path: str | None = None) -> None:
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(table)
+    df.sparkSession.catalog.refreshTable(table)
+
+
+def read_table_fresh(spark: SparkSession, table: str) -> DataFrame:
+    """A catalog table read after dropping any cached file listing of it."""
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
