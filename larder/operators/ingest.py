@@ -103,10 +103,10 @@ def type_lines(
     shape_ok = _shape_ok(line, tok, n, dialect)
     if policy == "strict":
         bad = ~shape_ok | (F.size(_problems(tok, contract, required)) > 0)
-        message = F.concat(F.lit(f"line breaks contract {contract.name}: "),
-                           F.col("file_name") if "file_name" in keep else F.lit("?"),
-                           F.lit(":"), F.col("line_no").cast("string") if "line_no" in keep else F.lit("?"))
-        staged = staged.filter(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
+        where = " ".join(f"{c}=" for c in keep if c in ("file_name", "line_no"))
+        message = F.concat(F.lit(f"line breaks contract {contract.name}: {where}"),
+                           F.concat_ws(" ", *[F.col(c).cast("string") for c in keep if c in ("file_name", "line_no")]))
+        keep_line = F.when(bad, F.raise_error(message)).otherwise(F.lit(True))
     else:
         keep_line = shape_ok
         for name in required:
@@ -114,9 +114,12 @@ def type_lines(
         if skip_header:
             header = F.array(*[F.lit(x) for x in names])
             keep_line = keep_line & ~F.coalesce(F.slice(tok, 1, n) == header, F.lit(False))
-        staged = staged.filter(keep_line)
-    cells = [typed_cell(F.get(tok, i), f.spark_type).alias(f.name) for i, f in enumerate(contract.fields)]
-    return staged.select(*keep, *cells)
+    record = F.struct(*[typed_cell(F.get(tok, i), f.spark_type).alias(f.name) for i, f in enumerate(contract.fields)])
+    # Each line yields zero or one typed record through a generator rather than
+    # a filter: a filter would be pushed below the tokenising projection (and
+    # below any rebalancing) with the tokeniser inlined, parsing every line twice.
+    records = F.filter(F.array(F.when(keep_line, record)), lambda r: r.isNotNull())
+    return staged.select(*keep, F.inline(records))
 
 
 def reject_lines(
