@@ -157,6 +157,33 @@ def reject_lines(
     )
 
 
+def line_verdicts(
+    lines: DataFrame,
+    contract: Contract,
+    *,
+    required: Sequence[str] = (),
+    delimiter: str = ",",
+    quote: str = '"',
+) -> DataFrame:
+    """Per line of a ``quoted`` line table: whether lenient typing keeps it
+    (``kept``) and the reasons it is rejected (``reasons``, empty when none),
+    by the same rules as :func:`type_lines` and :func:`reject_lines`."""
+    n = len(contract)
+    names = contract.names
+    staged = lines.select("file_name", "line_no", "line", csv_values(F.col("line"), delimiter, quote).alias("_tok"))
+    tok, line = F.col("_tok"), F.col("line")
+    kept = _shape_ok(line, tok, n, "quoted")
+    for name in required:
+        kept = kept & (F.get(tok, names.index(name)) != F.lit(""))
+    reasons = (
+        F.when(line == F.lit(""), F.array(F.lit("empty")))
+        .when(tok.isNull() | (F.size(tok) != n), F.array(F.lit("field_count")))
+        .otherwise(F.transform(_problems(tok, contract, required), lambda p: p["reason"]))
+    )
+    return staged.select("file_name", "line_no", "line", F.coalesce(kept, F.lit(False)).alias("kept"),
+                         reasons.alias("reasons"))
+
+
 def assert_no_bad_lines(lines: DataFrame, contract: Contract, *, dialect: str = "quoted",
                         required: Sequence[str] = (), delimiter: str = ",", quote: str = '"') -> None:
     """Validate a whole line table before anything is published.

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators.ingest import assert_no_bad_lines, reject_lines, type_lines
+from larder.operators.ingest import assert_no_bad_lines, line_verdicts, reject_lines, type_lines
 from larder.plans.menu_tables import builtin_contract, stored_contracts, typed
 from larder.session import fresh_output_dir
 from larder.sources.contracts import contract_check as check_contracts
@@ -120,3 +120,24 @@ def typed_tables_parquet_publish(spark: SparkSession, data_dir: str, out_dir: st
         counts.append(spark.read.parquet(path).groupBy().count()
                       .select(F.lit(table).alias("table_name"), F.col("count").alias("rows_written")))
     return reduce(DataFrame.unionByName, counts)
+
+
+def ingest_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed menu table: lines, lines typed by the lenient rules (items
+    also need a dish id), lines rejected, and rejects per reason — a
+    data-quality view of each landing, computed in one pass per table."""
+    contracts = stored_contracts(spark, data_dir, list(MENU_TABLES.values()))
+    reasons = ("empty", "field_count", "bad_value", "missing_required")
+    parts = []
+    for table, name in MENU_TABLES.items():
+        required = ITEM_REQUIRED if name == "menu_item" else ()
+        verdicts = line_verdicts(read_lines(spark, data_dir, table), contracts[name], required=required)
+        parts.append(verdicts.agg(
+            F.lit(table).alias("table_name"),
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if("kept").alias("typed_rows"),
+            F.count_if(F.size("reasons") > 0).alias("rejected_lines"),
+            *[F.sum(F.size(F.array_remove(F.transform("reasons", lambda x: x == F.lit(r)), False)))
+              .cast("bigint").alias(r) for r in reasons],
+        ))
+    return reduce(DataFrame.unionByName, parts)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.csv import csv_values
 from larder.functions.parse import (
-    decade_of, is_integer_text, is_ymd, parse_integer, plain_price, utc_text_timestamp, year_of_ymd,
+    decade_of, is_ymd, parse_integer, plain_price, utc_text_timestamp, year_of_ymd,
 )
 from larder.functions.text import collapse_blanks, trim_blanks
 from larder.operators.aggregate import approx_quantiles

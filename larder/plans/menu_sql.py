@@ -259,3 +259,20 @@ DISH_NAME_GROUPS_SQL = f"""
 SELECT k AS name_key, count(*) AS dish_count, min(id) AS first_dish_id
 FROM (SELECT id, lower(regexp_replace(trim(name), '\\s+', ' ', 'g')) AS k FROM {_CUR_DISH} d) q
 WHERE k <> '' GROUP BY k"""
+
+
+def _quality(table: str, contract: str) -> str:
+    required = ("dish_id",) if contract == "menu_item" else ()
+    return f"""SELECT '{table}' AS table_name,
+      (SELECT count(*) FROM {table}) AS lines,
+      (SELECT count(*) FROM {typed(table, DDL[contract], required)} x) AS typed_rows,
+      (SELECT count(DISTINCT (file_name, line_no)) FROM ({_rejects(table, contract)}) r) AS rejected_lines,
+      (SELECT count(*) FROM ({_rejects(table, contract)}) r WHERE reason = 'empty') AS empty,
+      (SELECT count(*) FROM ({_rejects(table, contract)}) r WHERE reason = 'field_count') AS field_count,
+      (SELECT count(*) FROM ({_rejects(table, contract)}) r WHERE reason = 'bad_value') AS bad_value,
+      (SELECT count(*) FROM ({_rejects(table, contract)}) r WHERE reason = 'missing_required') AS missing_required"""
+
+
+INGEST_QUALITY_SUMMARY_SQL = " UNION ALL ".join(
+    _quality(t, c) for t, c in (("menu_csv", "menu"), ("menu_page_csv", "menu_page"), ("menu_item_csv", "menu_item"), ("dish_csv", "dish"))
+)

@@ -1,6 +1,5 @@
 """Keying, co-grouping and the per-key reports on hand-made rows."""
 
-from pyspark.sql import functions as F
 
 from larder.operators.aggregate import sum_across
 from larder.operators.cogroup import cogroup, key_by, keys_only, nested_report, side_by_side_report

@@ -15,6 +15,7 @@ CASES = [
     (ingest_jobs.menu_item_ingest_required, menu_sql.MENU_ITEM_INGEST_REQUIRED_SQL),
     (ingest_jobs.ingest_rejects, menu_sql.INGEST_REJECTS_SQL),
     (ingest_jobs.typed_tables_parquet_publish, menu_sql.TYPED_TABLES_PARQUET_PUBLISH_SQL),
+    (ingest_jobs.ingest_quality_summary, menu_sql.INGEST_QUALITY_SUMMARY_SQL),
     (cogroup_jobs.item_dish_keys, menu_sql.ITEM_DISH_KEYS_SQL),
     (cogroup_jobs.price_points_sum, menu_sql.PRICE_POINTS_SUM_SQL),
     (cogroup_jobs.dish_price_side_by_side, menu_sql.DISH_PRICE_SIDE_BY_SIDE_SQL),

@@ -3,7 +3,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from larder.operators.aggregate import count_by
 from larder.operators.ingest import type_lines
