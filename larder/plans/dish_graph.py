@@ -3,14 +3,11 @@ records whose names are spelling variants of one another."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.text import collapse_blanks
-from larder.operators.graph import bipartite_components, components_of_pairs
-from larder.operators.scan import global_rank
+from larder.operators.graph import bipartite_components
 from larder.plans.menu_tables import current, flat_items
 
 
@@ -31,49 +28,45 @@ def _fold(s):
     return F.trim(F.regexp_replace(no_marks, " +", " "))
 
 
-def dish_name_fuzzy_clusters(spark: SparkSession, data_dir: str, window: int = 4,
-                             max_edit_ratio: float = 0.1) -> DataFrame:
-    """Cluster current dishes whose names are spelling variants of one dish.
+def fingerprint_key(fold):
+    """The folded name's distinct words, doubled letters collapsed, sorted:
+    equal for names differing only in case, blanks, accents, punctuation,
+    word order or doubled letters."""
+    words = F.array_distinct(F.split(fold, " "))
+    return F.array_join(F.array_sort(F.transform(words, lambda w: F.regexp_replace(w, r"(.)\1+", "$1"))), " ")
+
+
+def one_edit_keys(fold):
+    """The folded name and every string obtained by deleting one character.
 
-    Names are folded (case, blanks, accents, punctuation) and de-duplicated.
-    Candidate pairs come from sorted neighbourhoods: each distinct folded name
-    is compared with the next ``window`` names in alphabetical order and in
-    the order of its reversed text (so variants differing at either end
-    meet). Two names match when their edit distance is at most
-    ``max_edit_ratio`` of the longer name (at least one edit). Matches are closed transitively by
-    connected components; a cluster is named by its least dish id.
+    Two names one insertion, deletion or substitution apart always share one
+    of these keys (a substitution at position i leaves both equal once i is
+    deleted), so linking on shared keys finds every one-edit variant exactly.
+    """
+    n = F.length(fold)
+    deletions = F.transform(F.sequence(F.lit(1), n), lambda i: F.concat(fold.substr(F.lit(1), i - 1), fold.substr(i + 1, n)))
+    return F.array_union(F.array(fold), deletions)
+
+
+def dish_name_fuzzy_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster current dishes whose names are spelling variants of one dish.
 
-    Work is linear in the number of distinct names: no group is expanded
-    into all its pairs.
+    Key collision, closed transitively: dishes are linked when their names
+    share the fingerprint key or a one-edit key (see :func:`fingerprint_key`,
+    :func:`one_edit_keys`); clusters are the connected components of the
+    dish-key graph, named by their least dish id. Each dish contributes one
+    key per character of its name and components aggregate per key, so the
+    work is linear in the total name length however many dishes share a key;
+    no pairs are enumerated and no candidate list is cut short.
     """
     dishes = current(spark, data_dir, "dish_csv").select(F.col("id").alias("dish_id"), "name")
-    keyed = dishes.withColumn("fold", _fold(F.col("name"))).filter(F.col("fold") != F.lit(""))
-    names = keyed.select("fold").distinct()
-    candidates = []
-    for order in (F.col("fold"), F.reverse(F.col("fold"))):
-        ranked = global_rank(names.withColumn("_order", order), "_order", "pos").select("fold", "pos")
-        offsets = ranked.select("fold", "pos", F.explode(F.sequence(F.lit(1), F.lit(window))).alias("k"))
-        partner = ranked.select(F.col("fold").alias("other"), F.col("pos").alias("other_pos"))
-        candidates.append(
-            offsets.join(partner, offsets.pos + offsets.k == partner.other_pos).select("fold", "other"))
-    pairs = reduce(DataFrame.unionByName, candidates).distinct()
-    longest = F.greatest(F.length("fold"), F.length("other"))
-    allowed = F.greatest(F.lit(1), F.floor(longest * F.lit(max_edit_ratio)).cast("int"))
-    matched = pairs.filter(F.levenshtein("fold", "other") <= allowed)
-    name_ids = keyed.groupBy("fold").agg(F.min("dish_id").alias("name_id"))
-    edges = (
-        matched.join(name_ids, "fold")
-        .join(name_ids.select(F.col("fold").alias("other"), F.col("name_id").alias("other_id")), "other")
-        .select("name_id", "other_id")
-    )
-    comp = components_of_pairs(edges, "name_id", "other_id").select(
-        F.col("node").alias("name_id"), F.col("component").alias("cluster_id"))
-    clustered = (
-        keyed.join(name_ids, "fold")
-        .join(comp, "name_id", "left")
-        .withColumn("cluster_id", F.coalesce("cluster_id", "name_id"))
-    )
+    keyed = dishes.withColumn("name_key", _fold(F.col("name"))).filter(F.col("name_key") != F.lit(""))
+    fold = F.col("name_key")
+    links = keyed.select("dish_id", F.concat(F.lit("f:"), fingerprint_key(fold)).alias("key")).unionByName(
+        keyed.select("dish_id", F.explode(F.transform(one_edit_keys(fold), lambda k: F.concat(F.lit("e:"), k))).alias("key")))
+    comp = bipartite_components(links, "dish_id", "key").withColumnRenamed("component", "cluster_id")
+    clustered = keyed.join(comp, "dish_id")
     sizes = clustered.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"),
-                                                F.count_distinct("fold").alias("variants"))
+                                                F.count_distinct("name_key").alias("variants"))
     return clustered.join(sizes, "cluster_id").select(
-        "dish_id", "name", F.col("fold").alias("name_key"), "cluster_id", "cluster_size", "variants")
+        "dish_id", "name", "name_key", "cluster_id", "cluster_size", "variants")

@@ -6,7 +6,6 @@ import random
 from pyspark.sql import functions as F
 
 from larder.operators.graph import bipartite_components, components_of_pairs
-from larder.operators.scan import global_rank
 from larder.plans import learning
 
 
@@ -48,27 +47,19 @@ def test_components_of_pairs(spark):
     assert got == {1: 1, 2: 1, 3: 1, 10: 10, 11: 10, 5: 5}
 
 
-def test_global_rank_is_a_permutation_in_order(spark):
-    rows = [(random.Random(i).randint(0, 10**6),) for i in range(500)]
-    ranked = global_rank(spark.createDataFrame(rows, "v int"), "v", "pos", partitions=7).collect()
-    ordered = sorted(ranked, key=lambda r: r.pos)
-    assert [r.pos for r in ordered] == list(range(1, 501))
-    assert [r.v for r in ordered] == sorted(v for (v,) in rows)
-
-
 def test_fuzzy_clusters_join_spelling_variants(spark, tmp_path):
     from larder.plans.dish_graph import dish_name_fuzzy_clusters
     # dish names made up for the test: variants of two dishes and one unrelated
     names = ["Consommé Royale", "consomme royale", "Consome Royale", "Chicken Gumbo", "Chiken gumbo",
-             "Roast beef", "Lobster Newburg"]
+             "Roast beef", "Lobster Newburg", "Gumbo, chicken", "Minced cheese", "Minced cocoa"]
     lines = [("d.csv", i + 1, "2020-01-01 00:00:00", f'{i + 1},"{n}",,1,1,1900,1900,,') for i, n in enumerate(names)]
     df = spark.createDataFrame(lines, "file_name string, line_no bigint, landed_at string, line string") \
         .withColumn("landed_at", F.to_timestamp("landed_at"))
     df.write.parquet(str(tmp_path / "dish_csv.parquet"))
     got = {r.dish_id: r.cluster_id for r in dish_name_fuzzy_clusters(spark, str(tmp_path)).collect()}
     assert got[1] == got[2] == got[3] == 1
-    assert got[4] == got[5] == 4
-    assert got[6] == 6 and got[7] == 7
+    assert got[4] == got[5] == got[8] == 4
+    assert got[6] == 6 and got[7] == 7 and got[9] == 9 and got[10] == 10
 
 
 def test_tornado_classifier_beats_chance_on_held_out_days(spark, data_root):
