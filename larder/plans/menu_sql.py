@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the menu jobs, over the landed tables registered
+"""DuckDB SQL stating the expected result of the menu jobs, over the landed tables registered
 as views under their own names. Each constant states the result of the job of
 the same name."""
 

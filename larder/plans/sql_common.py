@@ -1,5 +1,5 @@
 """DuckDB SQL fragments that restate the typing rules independently of the
-Spark implementation; the reference queries of the jobs are built from them
+Spark implementation; the expected-result queries of the jobs are built from them
 and serve as an executable statement of each job's expected result."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the weather jobs, over ``weather_obs``. Each
+"""DuckDB SQL stating the expected result of the weather jobs, over ``weather_obs``. Each
 constant states the result of the job of the same name."""
 
 from __future__ import annotations

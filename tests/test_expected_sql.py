@@ -1,4 +1,4 @@
-"""Every job that SQL can state is compared with its DuckDB reference query,
+"""Every job that SQL can state is compared with its DuckDB expected-result query,
 on the smallest tables and on the copy full of nulls, repeats and bad rows."""
 
 import pytest
@@ -64,6 +64,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_job_matches_expected_sql(spark, data_root, folder, job, sql):
     data_dir = f"{data_root}/{folder}"
     assert_same(job(spark, data_dir), data_dir, sql)
