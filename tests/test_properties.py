@@ -1,6 +1,7 @@
 """Properties of the operators over generated lines, and plan checks."""
 
 import datetime as dt
+import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -66,12 +67,16 @@ def test_flag_filter_is_pushed_into_the_scan(spark, small_dir):
     assert "ReadSchema: struct<month:string,tornado:boolean>" in plan
 
 
-def test_cogroup_shuffles_each_side_once(spark):
+def test_cogroup_join_adds_no_shuffle(spark):
+    """Each side is shuffled by (key, chunk) and then by key; the full join
+    reuses the key partitioning of both sides."""
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         l = key_by(spark.range(100).withColumn("v", F.col("id") % 7), "v")
         r = key_by(spark.range(50).withColumn("w", F.col("id") % 5), "w")
         plan = _plan(cogroup({"l": l, "r": r}))
-        assert plan.count("Exchange hashpartitioning") == 2
+        exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+        assert len(exchanges) == 4
+        assert sum("_chunk" in e for e in exchanges) == 2
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
