@@ -51,3 +51,12 @@ def price_points_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_dish_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dish key of every ingested item, one per item, repeats kept."""
     return keys_only(key_by(_items(spark, data_dir), "dish_id", "dish_key"), "dish_key")
+
+
+# Jobs of this module that take (spark, data_dir) and return a DataFrame.
+JOBS = (
+    "item_dish_cogroup",
+    "dish_price_side_by_side",
+    "price_points_sum",
+    "item_dish_keys",
+)

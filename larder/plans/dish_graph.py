@@ -70,3 +70,10 @@ def dish_name_fuzzy_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
                                                 F.count_distinct("name_key").alias("variants"))
     return clustered.join(sizes, "cluster_id").select(
         "dish_id", "name", "name_key", "cluster_id", "cluster_size", "variants")
+
+
+# Jobs of this module that take (spark, data_dir) and return a DataFrame.
+JOBS = (
+    "dish_menu_components",
+    "dish_name_fuzzy_clusters",
+)

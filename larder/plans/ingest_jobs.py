@@ -141,3 +141,20 @@ def ingest_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
               .cast("bigint").alias(r) for r in reasons],
         ))
     return reduce(DataFrame.unionByName, parts)
+
+
+# Jobs of this module that take (spark, data_dir) and return a DataFrame.
+JOBS = (
+    "contract_check",
+    "contract_fields",
+    "dish_ingest_plain",
+    "dish_ingest_lenient",
+    "dish_ingest_skip_header",
+    "dish_ingest_complete",
+    "menu_ingest_strict",
+    "menu_page_ingest_lenient",
+    "menu_item_ingest_required",
+    "ingest_rejects",
+    "typed_tables_parquet_publish",
+    "ingest_quality_summary",
+)

@@ -182,3 +182,19 @@ def dish_year_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
         _matches((F.col("first_appeared"), F.col("seen_first").cast("bigint")),
                  (F.col("last_appeared"), F.col("seen_last").cast("bigint"))).alias("matches"),
     )
+
+
+# Jobs of this module that take (spark, data_dir) and return a DataFrame.
+JOBS = (
+    "dish_current_merge",
+    "menu_item_current",
+    "conflicting_dish_revisions",
+    "duplicate_lines",
+    "item_orphans",
+    "page_orphans",
+    "unused_dishes",
+    "dish_counts_reconcile",
+    "menu_counts_reconcile",
+    "dish_price_reconcile",
+    "dish_year_reconcile",
+)

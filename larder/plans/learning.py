@@ -167,3 +167,13 @@ def missing_price_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("usable_price", "predicted_price").alias("filled_price"),
         F.col("usable_price").isNull().alias("imputed"),
     )
+
+
+# Jobs of this module that take (spark, data_dir) and return a DataFrame.
+JOBS = (
+    "station_days",
+    "tornado_day_classifier",
+    "priced_items",
+    "price_model_holdout",
+    "missing_price_imputation",
+)

@@ -301,3 +301,28 @@ def landing_lag_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
         lag.alias("lag_hours"),
         F.coalesce(F.col("_latest_before") > F.col("_landed"), F.lit(False)).alias("out_of_order"),
     )
+
+
+# Jobs of this module that take (spark, data_dir) and return a DataFrame.
+JOBS = (
+    "flat_menu_items",
+    "dish_popularity_by_decade",
+    "top_dishes_per_decade",
+    "dish_name_groups",
+    "price_stats_per_dish",
+    "price_quantiles_approx",
+    "distinct_menus_per_dish_approx",
+    "median_price_by_year",
+    "currency_by_decade",
+    "menus_by_event",
+    "price_outliers",
+    "dish_metrics",
+    "menu_price_summary",
+    "dish_price_trend",
+    "page_item_counts",
+    "distinct_dishes_per_decade_approx",
+    "sponsor_menu_summary",
+    "transcription_daily_activity",
+    "item_timestamp_anomalies",
+    "landing_lag_per_file",
+)

@@ -245,3 +245,22 @@ def temperature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFram
     q = approx_quantiles(df, ["station_number"], "mean_temp", [0.1, 0.5, 0.9], ["p10", "p50", "p90"],
                          QUANTILE_ACCURACY)
     return q.select("station_number", F.col("_n").alias("readings"), "p10", "p50", "p90")
+
+
+# Jobs of this module that take (spark, data_dir) and return a DataFrame.
+JOBS = (
+    "monthly_tornado_counts",
+    "monthly_weather_event_counts",
+    "station_month_tornado_counts",
+    "weather_clean_publish",
+    "station_coverage",
+    "station_yearly_climate",
+    "weather_reload_summary",
+    "station_rolling_precipitation",
+    "station_gaps",
+    "tornado_streaks",
+    "monthly_temperature_anomaly",
+    "top_tornado_stations",
+    "late_weather_rows",
+    "temperature_quantiles_approx",
+)

@@ -14,11 +14,23 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Target size of a shuffle partition after adaptive coalescing / skew splits.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Scan splits: a few hundred MB of Parquet per task keeps parsing tasks
+    # well inside executor memory (long text fields expand when tokenised).
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
 
+def shuffle_partitions_for(shuffle_bytes: int, target_bytes: int = 256 << 20, minimum: int = 200) -> int:
+    """A starting ``spark.sql.shuffle.partitions`` for a job shuffling about
+    ``shuffle_bytes``: one partition per ``target_bytes``; adaptive execution
+    coalesces small ones at run time, so erring high is cheap."""
+    return max(minimum, -(-shuffle_bytes // target_bytes))
+
+
 def build_session(app_name: str = "larder", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
