@@ -276,3 +276,18 @@ def _quality(table: str, contract: str) -> str:
 INGEST_QUALITY_SUMMARY_SQL = " UNION ALL ".join(
     _quality(t, c) for t, c in (("menu_csv", "menu"), ("menu_page_csv", "menu_page"), ("menu_item_csv", "menu_item"), ("dish_csv", "dish"))
 )
+
+
+_VALID_ITEM = f"line <> '' AND v IS NOT NULL AND len(v) = 9 AND ({cell('v[1]', 'INT')}) IS NOT NULL"
+
+LANDING_LAG_PER_FILE_SQL = f"""
+WITH f AS (
+  SELECT file_name, max(landed_at) AS landed_at, count(*) AS lines,
+    count(*) FILTER (WHERE {_VALID_ITEM}) AS valid_items,
+    max(CASE WHEN {_VALID_ITEM} THEN CAST({_ts('v[6]')} AS TIMESTAMPTZ) END) AS newest_created
+  FROM {tokens('menu_item_csv')} t GROUP BY file_name)
+SELECT file_name, landed_at, lines, valid_items, newest_created,
+  (epoch_us(landed_at) - epoch_us(newest_created)) / 3600000000.0 AS lag_hours,
+  coalesce(EXISTS (SELECT 1 FROM f g WHERE g.newest_created < f.newest_created AND g.landed_at > f.landed_at), false)
+    AS out_of_order
+FROM f"""

@@ -36,6 +36,7 @@ CASES = [
     (menu_analytics.sponsor_menu_summary, menu_sql.SPONSOR_MENU_SUMMARY_SQL),
     (menu_analytics.transcription_daily_activity, menu_sql.TRANSCRIPTION_DAILY_ACTIVITY_SQL),
     (menu_analytics.item_timestamp_anomalies, menu_sql.ITEM_TIMESTAMP_ANOMALIES_SQL),
+    (menu_analytics.landing_lag_per_file, menu_sql.LANDING_LAG_PER_FILE_SQL),
     (integrity.dish_current_merge, menu_sql.DISH_CURRENT_MERGE_SQL),
     (integrity.menu_item_current, menu_sql.MENU_ITEM_CURRENT_SQL),
     (integrity.conflicting_dish_revisions, menu_sql.CONFLICTING_DISH_REVISIONS_SQL),
