@@ -5,6 +5,7 @@ hashes of the row key, so a rerun sees the same held-out rows."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
@@ -73,14 +74,20 @@ def tornado_day_classifier(spark: SparkSession, data_dir: str, out_dir: str | No
     """Train a tornado-day classifier on 80% of station reports, save the model,
     and report its quality on the held-out 20%: areas under the ROC and
     precision-recall curves, the base rate, and the row counts."""
-    days = station_days(spark, data_dir)
-    model, test = train_tornado_classifier(days)
-    model.write().overwrite().save(f"{out_dir or fresh_output_dir(spark, 'tornado-model')}/model")
-    scored = model.transform(test)
-    roc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
-    pr = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderPR").evaluate(scored)
-    stats = scored.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("rate"),
-                       F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")).first()
+    # The prepared reports feed several passes (weights, fit, evaluation):
+    # keep them for the job's duration instead of re-deduplicating each time.
+    days = station_days(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model, test = train_tornado_classifier(days)
+        model.write().overwrite().save(f"{out_dir or fresh_output_dir(spark, 'tornado-model')}/model")
+        scored = model.transform(test).select("label", "prediction", "rawPrediction").persist(StorageLevel.MEMORY_AND_DISK)
+        roc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
+        pr = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderPR").evaluate(scored)
+        stats = scored.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("rate"),
+                           F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")).first()
+        scored.unpersist()
+    finally:
+        days.unpersist()
     rows = [("area_under_roc", roc), ("area_under_pr", pr), ("held_out_base_rate", stats.rate),
             ("held_out_accuracy", stats.acc), ("held_out_rows", float(stats.n))]
     return spark.createDataFrame(rows, "metric string, value double")
@@ -155,19 +162,24 @@ def price_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([("model_rmse", rmse), ("mean_rmse", base_rmse)], "metric string, value double")
 
 
-def missing_price_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_price_imputation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every current item with its price filled: a usable price stays, a
     missing or unusable one is predicted from the dish's price level, the
-    menu decade and the currency by a model trained on the priced items."""
-    items = priced_items(spark, data_dir)
-    model, sums, glob = fit_price_model(items.filter(F.col("usable_price").isNotNull()))
-    scored = predict_price(model, sums, glob, items)
-    return scored.select(
-        "item_id", "dish_id", "price", "year", "currency",
-        F.coalesce("usable_price", "predicted_price").alias("filled_price"),
-        F.col("usable_price").isNull().alias("imputed"),
-    )
-
+    menu decade and the currency by a model trained on the priced items.
+    The filled table is published (replacing the previous one)."""
+    items = priced_items(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model, sums, glob = fit_price_model(items.filter(F.col("usable_price").isNotNull()))
+        filled = predict_price(model, sums, glob, items).select(
+            "item_id", "dish_id", "price", "year", "currency",
+            F.coalesce("usable_price", "predicted_price").alias("filled_price"),
+            F.col("usable_price").isNull().alias("imputed"),
+        )
+        path = f"{out_dir or fresh_output_dir(spark, 'filled-prices')}/filled_prices"
+        filled.write.mode("overwrite").parquet(path)
+    finally:
+        items.unpersist()
+    return spark.read.parquet(path)
 
 # Jobs of this module that take (spark, data_dir) and return a DataFrame.
 JOBS = (
