@@ -103,9 +103,8 @@ def type_lines(
     shape_ok = _shape_ok(line, tok, n, dialect)
     if policy == "strict":
         bad = ~shape_ok | (F.size(_problems(tok, contract, required)) > 0)
-        where = " ".join(f"{c}=" for c in keep if c in ("file_name", "line_no"))
-        message = F.concat(F.lit(f"line breaks contract {contract.name}: {where}"),
-                           F.concat_ws(" ", *[F.col(c).cast("string") for c in keep if c in ("file_name", "line_no")]))
+        location = [F.col(c).cast("string") for c in ("file_name", "line_no") if c in keep]
+        message = F.concat_ws(":", F.lit(f"line breaks contract {contract.name}"), *location)
         keep_line = F.when(bad, F.raise_error(message)).otherwise(F.lit(True))
     else:
         keep_line = shape_ok

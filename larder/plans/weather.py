@@ -25,6 +25,7 @@ QUANTILE_ACCURACY = 10_000
 
 
 def weather(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The station summaries; ``columns`` prunes the scan to what a job reads."""
     return read_table(spark, data_dir, "weather_obs", columns=columns)
 
 
@@ -34,6 +35,8 @@ def month_number(month: Column) -> Column:
 
 
 def obs_date() -> Column:
+    """The observation date from year, month text and day; null when the
+    parts do not form a real calendar date."""
     return civil_date(F.col("year"), month_number(F.col("month")), F.col("day"))
 
 
@@ -48,6 +51,9 @@ def tornado_month_key(month: Column) -> Column:
 
 
 def tornado_counts(df: DataFrame) -> DataFrame:
+    """Rows with ``tornado`` true, counted per integer month (``month``,
+    ``tornado_count``); any DataFrame with ``month`` and ``tornado`` works,
+    for example a catalog table read with :func:`larder.sources.tables.read_catalog`."""
     return flagged_count(df, "tornado", tornado_month_key(F.col("month")), "month", "tornado_count")
 
 

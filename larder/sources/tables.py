@@ -29,6 +29,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     return df.select(*columns) if columns else df
 
 
+def read_catalog(spark: SparkSession, table: str, columns: list[str] | None = None) -> DataFrame:
+    """A catalog (warehouse) table by name; ``columns`` prunes the scan."""
+    df = spark.table(table)
+    return df.select(*columns) if columns else df
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Rebalance an input that arrives in fewer partitions than the cluster
     has cores (a few large row groups), so that per-line parsing runs in

@@ -8,7 +8,7 @@ from larder.operators.aggregate import count_by
 from larder.operators.ingest import type_lines
 from larder.sources.contracts import contract_from_ddl
 from larder.sources.sinks import avro_schema, read_avro, write_avro, write_lines
-from larder.sources.tables import read_table, read_text_files
+from larder.sources.tables import read_catalog, read_table, read_text_files
 
 SIX = contract_from_ddl("six", "s STRING, b BOOLEAN, i INT, l BIGINT, f FLOAT, d DOUBLE")
 
@@ -61,3 +61,13 @@ def test_projected_scan_reads_only_named_columns(spark, small_dir):
 def test_count_by(spark):
     df = spark.createDataFrame([("a",), ("a",), (None,)], "k string")
     assert sorted(count_by(df, "k").collect(), key=str) == sorted([("a", 2), (None, 1)], key=str)
+
+
+def test_catalog_scan_prunes_columns(spark, tmp_path):
+    from larder.plans.weather import tornado_counts
+    from larder.sources.sinks import replace_table
+    df = spark.createDataFrame([("1", True, 3.0), ("01", True, 4.0), ("2", False, 5.0)], "month string, tornado boolean, t double")
+    replace_table(df, "weather_catalog_test", str(tmp_path / "w"))
+    scanned = read_catalog(spark, "weather_catalog_test", ["month", "tornado"])
+    assert "ReadSchema: struct<month:string,tornado:boolean>" in scanned._jdf.queryExecution().executedPlan().toString()
+    assert tornado_counts(scanned).collect() == [(1, 2)]
