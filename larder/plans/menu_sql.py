@@ -291,3 +291,40 @@ SELECT file_name, landed_at, lines, valid_items, newest_created,
   coalesce(EXISTS (SELECT 1 FROM f g WHERE g.newest_created < f.newest_created AND g.landed_at > f.landed_at), false)
     AS out_of_order
 FROM f"""
+
+
+_PRIMITIVES = "('string', 'boolean', 'int', 'long', 'float', 'double')"
+_SPARK_TYPE = ("CASE b WHEN 'string' THEN 'STRING' WHEN 'boolean' THEN 'BOOLEAN' WHEN 'int' THEN 'INT' "
+               "WHEN 'long' THEN 'BIGINT' WHEN 'float' THEN 'FLOAT' WHEN 'double' THEN 'DOUBLE' END")
+
+# Per contract field: its position, name, allowed base type (null when not allowed) and nullability.
+_CONTRACT_FIELDS = f"""
+WITH r AS (
+  SELECT contract_name,
+    CASE WHEN json_valid(avsc) AND json_type(avsc) = 'OBJECT' AND json_extract_string(avsc, '$.type') = 'record'
+              AND json_type(avsc, '$.fields') = 'ARRAY' THEN json_extract(avsc, '$.fields') END AS fields
+  FROM avro_contracts),
+f AS (
+  SELECT contract_name, i AS pos, json_extract_string(fields, '$[' || i || '].name') AS name,
+         json_extract(fields, '$[' || i || '].type') AS t
+  FROM r, range(0, CAST(json_array_length(r.fields) AS BIGINT)) AS s(i) WHERE r.fields IS NOT NULL),
+k AS (
+  SELECT *,
+    CASE WHEN json_type(t) = 'VARCHAR' AND json_extract_string(t, '$') IN {_PRIMITIVES} THEN json_extract_string(t, '$')
+         WHEN json_type(t) = 'ARRAY' AND json_array_length(t) = 2
+              AND list_contains(CAST(t AS VARCHAR[]), 'null')
+              AND len(list_filter(CAST(t AS VARCHAR[]), lambda x: x IN {_PRIMITIVES})) = 1
+         THEN list_filter(CAST(t AS VARCHAR[]), lambda x: x IN {_PRIMITIVES})[1] END AS b,
+    json_type(t) = 'ARRAY' AS nullable
+  FROM f)"""
+
+CONTRACT_CHECK_SQL = f"""{_CONTRACT_FIELDS}
+SELECT r.contract_name,
+  r.fields IS NOT NULL AND coalesce((SELECT bool_and(b IS NOT NULL) FROM k WHERE k.contract_name = r.contract_name), true) AS ok,
+  CASE WHEN r.fields IS NOT NULL THEN CAST(json_array_length(r.fields) AS INTEGER) END AS field_count,
+  (SELECT name FROM k WHERE k.contract_name = r.contract_name AND b IS NULL ORDER BY pos LIMIT 1) AS first_bad_field
+FROM r"""
+
+CONTRACT_FIELDS_SQL = f"""{_CONTRACT_FIELDS}
+SELECT contract_name, CAST(pos AS INTEGER) AS position, name AS field_name, {_SPARK_TYPE} AS spark_type, nullable
+FROM k WHERE contract_name NOT IN (SELECT contract_name FROM k WHERE b IS NULL)"""

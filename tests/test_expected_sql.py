@@ -7,6 +7,8 @@ from larder.plans import cogroup_jobs, ingest_jobs, integrity, menu_analytics, m
 from tests.compare import assert_same
 
 CASES = [
+    (ingest_jobs.contract_check, menu_sql.CONTRACT_CHECK_SQL),
+    (ingest_jobs.contract_fields, menu_sql.CONTRACT_FIELDS_SQL),
     (ingest_jobs.dish_ingest_plain, menu_sql.DISH_INGEST_PLAIN_SQL),
     (ingest_jobs.dish_ingest_lenient, menu_sql.DISH_INGEST_LENIENT_SQL),
     (ingest_jobs.dish_ingest_skip_header, menu_sql.DISH_INGEST_SKIP_HEADER_SQL),
