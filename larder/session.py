@@ -45,9 +45,10 @@ def build_session(app_name: str = "larder", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this is a shared file system that survives executor loss.
-    Only when the session has none (a local test run) is a fresh local folder
-    created and registered as the checkpoint directory.
+    On a cluster this is a shared file system that survives executor loss,
+    and a cluster session without one is refused. Only a local-mode session
+    without one (a test run) gets a fresh local folder registered as its
+    checkpoint directory.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
@@ -55,6 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get().rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder: jobs checkpoint and publish there")
     local = tempfile.mkdtemp(prefix="larder-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext._jsc.sc().getCheckpointDir().get().rstrip("/")
