@@ -59,7 +59,11 @@ def tornado_pipeline() -> Pipeline:
 
 def _class_weights(df: DataFrame) -> DataFrame:
     """Weight positives by the class ratio so the rare tornado days count."""
-    rate = df.agg(F.avg("label")).first()[0] or 0.5
+    rate = df.agg(F.avg("label")).first()[0]
+    if rate is None:
+        raise ValueError("no station reports with a known tornado flag to learn from")
+    if rate in (0.0, 1.0):
+        raise ValueError("the training reports hold a single class; nothing to learn")
     return df.withColumn("weight", F.when(F.col("label") == 1.0, F.lit((1 - rate) / rate)).otherwise(F.lit(1.0)))
 
 
@@ -140,6 +144,8 @@ def price_pipeline() -> Pipeline:
 def fit_price_model(train: DataFrame):
     train = train.withColumn("log_price", F.log1p("usable_price"))
     sums, glob = _dish_sums(train)
+    if glob is None:
+        raise ValueError("no item with a usable price to learn from")
     model = price_pipeline().fit(_price_features(train, sums, glob, leave_one_out=True))
     return model, sums, glob
 
@@ -169,6 +175,9 @@ def missing_price_imputation(spark: SparkSession, data_dir: str, out_dir: str |
     The filled table is published (replacing the previous one)."""
     items = priced_items(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if items.isEmpty():
+            return items.select("item_id", "dish_id", "price", "year", "currency",
+                                F.col("usable_price").alias("filled_price"), F.lit(False).alias("imputed"))
         model, sums, glob = fit_price_model(items.filter(F.col("usable_price").isNotNull()))
         filled = predict_price(model, sums, glob, items).select(
             "item_id", "dish_id", "price", "year", "currency",
