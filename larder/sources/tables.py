@@ -40,10 +40,13 @@ def spread(df: DataFrame) -> DataFrame:
     has cores (a few large row groups), so that per-line parsing runs in
     parallel. Inputs already split finer keep their scan partitioning and
     pay no shuffle."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access keep the scan's own partitioning.
+        return df
+    return df.repartition(parallelism) if partitions < parallelism else df
 
 
 def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
