@@ -155,3 +155,30 @@ def test_item_dish_cogroup_matches_grouped_lists(spark, data_root, folder):
     for r in got:
         assert [tuple(x) for x in r["items"]] == exp_items.get(r.dish_key, [])
         assert [tuple(x) for x in r["dishes"]] == exp_dishes.get(r.dish_key, [])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_dish_menu_components_match_union_find(spark, data_root, folder):
+    from larder.plans.dish_graph import dish_menu_components
+    d = f"{data_root}/{folder}"
+    _, links = duck_rows(d, f"SELECT DISTINCT dish_id, menu_id FROM ({menu_sql.FLAT_MENU_ITEMS_SQL}) f "
+                            "WHERE dish_id IS NOT NULL AND menu_id IS NOT NULL")
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for dish, menu in links:
+        a, b = find(("d", dish)), find(("m", menu))
+        if a != b:
+            parent[a] = b
+    members = {}
+    for dish, _ in links:
+        members.setdefault(find(("d", dish)), set()).add(dish)
+    expected = {dish: (min(members[find(("d", dish))]), len(members[find(("d", dish))])) for dish, _ in links}
+    got = {r.dish_id: (r.component, r.component_size) for r in dish_menu_components(spark, d).collect()}
+    assert got == expected
