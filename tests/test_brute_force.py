@@ -182,3 +182,32 @@ def test_dish_menu_components_match_union_find(spark, data_root, folder):
     expected = {dish: (min(members[find(("d", dish))]), len(members[find(("d", dish))])) for dish, _ in links}
     got = {r.dish_id: (r.component, r.component_size) for r in dish_menu_components(spark, d).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_fuzzy_clusters_are_key_collision_components(spark, data_root, folder):
+    from larder.plans.dish_graph import dish_name_fuzzy_clusters
+    rows = dish_name_fuzzy_clusters(spark, f"{data_root}/{folder}").collect()
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for r in rows:
+        words = list(dict.fromkeys(r.name_key.split(" ")))
+        keys = {"f:" + " ".join(sorted(re.sub(r"(.)\1+", r"\1", w) for w in words))}
+        keys |= {"e:" + r.name_key} | {"e:" + r.name_key[:i] + r.name_key[i + 1:] for i in range(len(r.name_key))}
+        for k in keys:
+            a, b = find(("d", r.dish_id)), find(k)
+            if a != b:
+                parent[a] = b
+    members = {}
+    for r in rows:
+        members.setdefault(find(("d", r.dish_id)), set()).add(r.dish_id)
+    for r in rows:
+        group = members[find(("d", r.dish_id))]
+        assert (r.cluster_id, r.cluster_size) == (min(group), len(group))
