@@ -4,6 +4,7 @@
 from larder.operators.aggregate import sum_across
 from larder.operators.cogroup import cogroup, key_by, keys_only, nested_report, side_by_side_report
 
+# Items and dishes made up for the test: orphans on both sides, a duplicate dish, numeric order.
 ITEMS = [(10, 100, 1), (11, 101, 1), (12, 100, 2), (13, 100, 4), (14, 102, 5), (100, 1, 6), (20, 1, 6)]
 DISHES = [(1, "soup", "hot"), (2, "tea", ""), (3, "pie", "sweet"), (5, "ham", "a"), (5, "jam", "b")]
 EXPECTED = {

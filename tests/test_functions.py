@@ -51,6 +51,7 @@ def test_plain_tokens_drop_trailing_empties(spark):
 
 
 def test_csv_values_quoting(spark):
+    # lines made up for the test; the last five are deliberately malformed or degenerate
     rows = [('a,"b,c",d',), ('"",""',), ('"say ""hi"""',), ('"open,1',), ('a"b,c',), ('"a"b,c',), ("",), (",",)]
     got = _one(spark, csv_values(F.col("s")), "s string", rows)
     assert got == [["a", "b,c", "d"], ["", ""], ['say "hi"'], None, None, None, [""], ["", ""]]

@@ -11,6 +11,7 @@ from larder.sources.contracts import ContractError, contract_check, contract_fie
 
 CONTRACT = contract_from_ddl("t", "id INT, name STRING, note STRING, qty BIGINT")
 
+# Lines made up for the test; several are deliberately malformed.
 LINES = [
     "1,soup,,5",
     '2,"rice, fried",,6',

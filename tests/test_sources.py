@@ -25,6 +25,7 @@ def test_text_files_become_a_line_table(spark, tmp_path):
 
 
 def test_six_types_round_trip_through_avro(spark, tmp_path):
+    # lines made up for the test, the last with cells that do not parse
     lines = ["a,TRUE,1,9000000000,1.5,2.25", "b,no,-2,+3,.5,7", "c,true,x,1e3,abc,"]
     df = spark.createDataFrame([("f", i, dt.datetime(2020, 1, 1), x) for i, x in enumerate(lines)],
                                "file_name string, line_no bigint, landed_at timestamp, line string")

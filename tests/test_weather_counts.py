@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from larder.plans.weather import monthly_tornado_counts, tornado_counts
 
 
+# Weather rows in these tests are made up, including malformed month text.
 def _rows(spark, rows):
     return spark.createDataFrame(rows, "month string, tornado boolean")
 
