@@ -54,18 +54,22 @@ def dish_name_fuzzy_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     Key collision, closed transitively: dishes are linked when their names
     share the fingerprint key or a one-edit key (see :func:`fingerprint_key`,
     :func:`one_edit_keys`); clusters are the connected components of the
-    dish-key graph, named by their least dish id. Each dish contributes one
-    key per character of its name and components aggregate per key, so the
-    work is linear in the total name length however many dishes share a key;
+    name-key graph, named by their least dish id. Each distinct name
+    contributes one key per character and components aggregate per key, so
+    the work is linear in the total name length however many dishes share a key;
     no pairs are enumerated and no candidate list is cut short.
     """
     dishes = current(spark, data_dir, "dish_csv").select(F.col("id").alias("dish_id"), "name")
     keyed = dishes.withColumn("name_key", _fold(F.col("name"))).filter(F.col("name_key") != F.lit(""))
+    # Keys depend on the folded name only, so the graph is built over distinct
+    # names, each labelled by its least dish id; a component's least label is
+    # then its least dish id.
+    names = keyed.groupBy("name_key").agg(F.min("dish_id").alias("name_id"))
     fold = F.col("name_key")
-    links = keyed.select("dish_id", F.concat(F.lit("f:"), fingerprint_key(fold)).alias("key")).unionByName(
-        keyed.select("dish_id", F.explode(F.transform(one_edit_keys(fold), lambda k: F.concat(F.lit("e:"), k))).alias("key")))
-    comp = bipartite_components(links, "dish_id", "key").withColumnRenamed("component", "cluster_id")
-    clustered = keyed.join(comp, "dish_id")
+    links = names.select("name_id", F.concat(F.lit("f:"), fingerprint_key(fold)).alias("key")).unionByName(
+        names.select("name_id", F.explode(F.transform(one_edit_keys(fold), lambda k: F.concat(F.lit("e:"), k))).alias("key")))
+    comp = bipartite_components(links, "name_id", "key").withColumnRenamed("component", "cluster_id")
+    clustered = keyed.join(names, "name_key").join(comp, "name_id")
     sizes = clustered.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"),
                                                 F.count_distinct("name_key").alias("variants"))
     return clustered.join(sizes, "cluster_id").select(
