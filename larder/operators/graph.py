@@ -1,15 +1,15 @@
-"""Connected components of a bipartite graph, by label propagation.
-
-Every left node starts labelled with its own id. Each round, a right node
-takes the least label among its left neighbours, every left node takes the
-least label among its right neighbours, and labels then jump one step along
-themselves (a label's own label), which roughly halves long chains. Labels
-only decrease and always name a node of the same component, so at the fixed
-point each left node carries the least left id of its component.
-
-Each round is a few joins and minimum aggregates (partial aggregation
-absorbs hub nodes) and ends with a reliable checkpoint, which cuts the
-lineage so a lost executor recomputes one round, not all of them.
+"""Connected components of a bipartite graph, by contraction.
+
+Each round, every node takes the least node that it shares a key with as its
+parent, and parents are followed until they reach roots, doubling the distance
+with every join. The graph is then contracted to its roots and keys left with a
+single node drop out. A tree's root is its least node, and every root that is
+left has merged with another one, so at least half of the live nodes go in a
+round, whatever the graph's shape.
+
+Aggregates combine before they shuffle, and every join has a side with one row
+per join key, so adaptive execution can split a hub node or a hot key. Each
+step is written to the shared work folder, so a lost executor costs one step.
 """
 
 from __future__ import annotations
@@ -17,42 +17,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.session import checkpoint_root
+from larder.session import materialize
 
 
-class NoConvergence(RuntimeError):
-    pass
+def _to_roots(parents: DataFrame) -> DataFrame:
+    """``(node, parent)`` with every parent replaced by the root it leads to."""
+    while True:
+        up = parents.select(F.col("node").alias("parent"), F.col("parent").alias("up"))
+        top = parents.select(F.col("node").alias("up"), F.col("parent").alias("top"))
+        hopped = materialize(
+            parents.join(up, "parent").join(top, "up").select("node", "top", (F.col("top") != F.col("up")).alias("moving")),
+            "component-roots")
+        parents = hopped.select("node", F.col("top").alias("parent"))
+        if hopped.filter("moving").isEmpty():
+            return parents
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 64) -> DataFrame:
+def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """``(left, component)`` for every left node of ``edges``: the least left
-    id connected to it through shared right nodes."""
-    checkpoint_root(edges.sparkSession)
-    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).dropna().distinct().checkpoint()
-    labels = e.groupBy("l").agg(F.min("l").alias("label")).checkpoint()
-    # Labels never increase, so an unchanged total means no label changed.
-    total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-    for _ in range(max_rounds):
-        right_labels = e.join(labels, "l").groupBy("r").agg(F.min("label").alias("label"))
-        step = e.join(right_labels, "r").groupBy("l").agg(F.min("label").alias("label"))
-        hop = step.select(F.col("l").alias("hop_l"), F.col("label").alias("hop_label"))
-        jumped = (
-            step.join(hop, step.label == hop.hop_l, "left")
-            .select("l", F.least("label", F.coalesce("hop_label", "label")).alias("label"))
-        ).checkpoint()
-        new_total = jumped.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-        labels = jumped
-        if new_total == total:
-            return labels.select(F.col("l").alias(left), F.col("label").alias("component"))
-        total = new_total
-    raise NoConvergence(f"components did not settle in {max_rounds} rounds")
-
-
-def components_of_pairs(pairs: DataFrame, a: str, b: str, max_rounds: int = 64) -> DataFrame:
+    id connected to it through shared right nodes. Edges with a null end are ignored."""
+    live = materialize(edges.select(F.col(left).alias("node"), F.col(right).alias("key")).dropna().distinct(),
+                       "component-edges")
+    labels = live.select("node", F.col("node").alias("label")).distinct()
+    while True:
+        shared = live.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most")
+        live = materialize(live.join(shared, "key").select("node", "key", "least"), "component-edges")
+        if live.isEmpty():
+            return labels.select(F.col("node").alias(left), F.col("label").alias("component"))
+        roots = _to_roots(live.groupBy("node").agg(F.min("least").alias("parent")))
+        step = roots.select(F.col("node").alias("label"), "parent")
+        labels = materialize(labels.join(step, "label", "left").select("node", F.coalesce("parent", "label").alias("label")),
+                             "component-labels")
+        live = live.join(roots, "node").select(F.col("parent").alias("node"), "key").distinct()
+
+
+def components_of_pairs(pairs: DataFrame, a: str, b: str) -> DataFrame:
     """Components of an undirected graph given as node pairs: ``(node, component)``
     with the least node id of each component. Each pair becomes a right-side
     node linking its two ends."""
-    edge_id = F.xxhash64(a, b)
-    incidence = pairs.select(F.col(a).alias("node"), edge_id.alias("edge")).unionByName(
-        pairs.select(F.col(b).alias("node"), edge_id.alias("edge")))
-    return bipartite_components(incidence, "node", "edge", max_rounds)
+    edge = F.struct(F.least(a, b), F.greatest(a, b))
+    incidence = pairs.select(F.explode(F.array(a, b)).alias("node"), edge.alias("edge"))
+    return bipartite_components(incidence, "node", "edge")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins from
 # measured sizes (broadcast only what turned out small) and splits skewed
@@ -66,3 +66,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_output_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared checkpoint folder for one run's outputs."""
     return f"{checkpoint_root(spark)}/larder-out/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written once as Parquet in the shared work folder and read
+    back, so that neither later steps nor a lost executor compute it again."""
+    path = fresh_output_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -47,6 +47,20 @@ def test_components_of_pairs(spark):
     assert got == {1: 1, 2: 1, 3: 1, 10: 10, 11: 10, 5: 5}
 
 
+def test_a_long_chain_settles_in_few_rounds(spark, monkeypatch):
+    from larder.operators import graph
+    steps, write = [], graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda frame, name: steps.append(name) or write(frame, name))
+    chain = list(range(1000))
+    random.Random(8).shuffle(chain)
+    for order in (range(1000), chain):
+        steps.clear()
+        pairs = spark.createDataFrame(list(zip(order, order[1:])), "a int, b int")
+        got = components_of_pairs(pairs, "a", "b")
+        assert got.count() == 1000 and got.filter("component != 0").isEmpty()
+        assert len(steps) <= 40
+
+
 def test_fuzzy_clusters_join_spelling_variants(spark, tmp_path):
     from larder.plans.dish_graph import dish_name_fuzzy_clusters
     # dish names made up for the test: variants of two dishes and one unrelated
