@@ -71,7 +71,7 @@ def decade_of(year: Column) -> Column:
 
 def civil_date(year: Column, month: Column, day: Column) -> Column:
     """The calendar date of integer parts, or null when they name no real date."""
-    y, m, d = year.cast("int"), month.cast("int"), day.cast("int")
+    y, m, d = year.try_cast("int"), month.try_cast("int"), day.try_cast("int")
     parts_ok = y.between(1, 9999) & m.between(1, 12) & (d >= 1)
     first = F.make_date(y, m, F.lit(1))
     return F.when(parts_ok & (d <= F.dayofmonth(F.last_day(first))), F.make_date(y, m, d))

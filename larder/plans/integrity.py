@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.parse import parse_integer, plain_price
-from larder.operators.current import latest_per_key
+from larder.operators.current import LANDING_ORDER, latest_per_key
 from larder.plans.menu_tables import builtin_contract, current, flat_items, typed
 from larder.plans.menu_analytics import _dated
-from larder.session import fresh_output_dir
+from larder.session import fresh_output_dir, materialize, path_exists
 from larder.sources.tables import MENU_TABLES, read_lines
 
 
@@ -22,21 +22,31 @@ def _dish_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed(spark, data_dir, "dish_csv", contract).filter(F.col("id").isNotNull())
 
 
+def _upsert(spark: SparkSession, rows: DataFrame, path: str, columns: list[str]) -> DataFrame:
+    """Merge typed lines into the table of current rows at ``path``, and return it.
+
+    The table keeps where each row came from, so that merging files one by one, in any
+    order, equals merging them at once. The merged rows are stored before the old ones are replaced."""
+    rows = rows.select(*columns, *LANDING_ORDER)
+    if path_exists(spark, path):
+        rows = rows.unionByName(spark.read.parquet(path))
+    materialize(latest_per_key(rows, ["id"]), "current-rows").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*columns)
+
+
 def dish_current_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The current dish table: latest landed revision per id, with its landing time."""
     names = builtin_contract("dish").names
-    latest = latest_per_key(_dish_revisions(spark, data_dir), ["id"])
     path = f"{out_dir or fresh_output_dir(spark, 'dish-current')}/dish_current"
-    latest.select(*names, F.col("landed_at").alias("revised_at")).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    revisions = _dish_revisions(spark, data_dir).withColumn("revised_at", F.col("landed_at"))
+    return _upsert(spark, revisions, path, [*names, "revised_at"])
 
 
 def menu_item_current(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The current item table: latest landed line per item id."""
     names = builtin_contract("menu_item").names
     path = f"{out_dir or fresh_output_dir(spark, 'item-current')}/menu_item_current"
-    current(spark, data_dir, "menu_item_csv").select(*names).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return _upsert(spark, typed(spark, data_dir, "menu_item_csv"), path, names)
 
 
 def conflicting_dish_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +107,7 @@ def unused_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current dishes that no current item refers to."""
     dishes = current(spark, data_dir, "dish_csv")
     used = current(spark, data_dir, "menu_item_csv").filter(F.col("dish_id").isNotNull()) \
-        .select(F.col("dish_id").cast("bigint").alias("u_id"))
+        .select(F.col("dish_id").cast("bigint").alias("u_id")).distinct()
     return dishes.join(used, dishes.id == used.u_id, "left_anti").select(F.col("id").alias("dish_id"), "name")
 
 

@@ -29,7 +29,7 @@ QUANTILE_ACCURACY = 10_000
 def flat_menu_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the flat item table (one row per current item with page, menu and dish)."""
     path = f"{out_dir or fresh_output_dir(spark, 'flat')}/flat_menu_items"
-    write_parquet(flat_items(spark, data_dir), path)
+    write_parquet(flat_items(spark, data_dir, with_dishes=True), path)
     return spark.read.parquet(path)
 
 
@@ -104,11 +104,14 @@ def price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_menus_per_dish_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Item count and estimated distinct menus per dish (HyperLogLog++)."""
+    """Item count and estimated distinct menus per dish.
+
+    The sketch lists single values while they are few, so it is near exact for
+    the many dishes on few menus, and takes little room for them."""
     rows = flat_items(spark, data_dir).filter(F.col("dish_id").isNotNull() & F.col("menu_id").isNotNull())
     return rows.groupBy("dish_id").agg(
         F.count(F.lit(1)).alias("exact_items"),
-        F.greatest(F.approx_count_distinct("menu_id", DISTINCT_RSD), F.lit(1)).cast("bigint").alias("approx_menus"),
+        F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("menu_id", F.lit(14))), F.lit(1)).cast("bigint").alias("approx_menus"),
     )
 
 

@@ -67,10 +67,11 @@ def current(spark: SparkSession, data_dir: str, table: str, contract: Contract |
     return latest_per_key(rows, ["id"]).select(*contract.names, "landed_at")
 
 
-def flat_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per current menu item with its page, menu and dish attributes.
+def flat_items(spark: SparkSession, data_dir: str, with_dishes: bool = False) -> DataFrame:
+    """One row per current menu item with its page and menu attributes, and those
+    of its dish if asked for.
 
-    Three left joins starting from the items, so no item is lost; a missing
+    Left joins starting from the items, so no item is lost; a missing
     page, menu or dish leaves that side's columns null. ``menu_id`` is the
     page's menu id, kept even when no current menu has it. The item side carries
     the skew (a popular dish, a large menu); adaptive execution splits skewed
@@ -83,15 +84,16 @@ def flat_items(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("page_id"), "page_number", "menu_id")
     menus = current(spark, data_dir, "menu_csv").select(
         F.col("id").alias("m_id"), F.col("date").alias("menu_date"), "sponsor", "currency")
-    dishes = current(spark, data_dir, "dish_csv").select(
-        F.col("id").alias("d_id"), F.col("name").alias("dish_name"),
-        F.col("description").alias("dish_description"))
     joined = (
         items.join(pages, items.menu_page_id == pages.page_id, "left")
         .join(menus, F.col("menu_id") == F.col("m_id"), "left")
-        .join(dishes, items.dish_id.cast("bigint") == dishes.d_id, "left")
-    )
-    return joined.select(
-        "item_id", "menu_page_id", "dish_id", "price", "created_at", "page_number",
-        "menu_id", "menu_date", "sponsor", "currency", "dish_name", "dish_description",
     )
+    columns = ["item_id", "menu_page_id", "dish_id", "price", "created_at", "page_number",
+               "menu_id", "menu_date", "sponsor", "currency"]
+    if not with_dishes:
+        return joined.select(*columns)
+    dishes = current(spark, data_dir, "dish_csv").select(
+        F.col("id").alias("d_id"), F.col("name").alias("dish_name"),
+        F.col("description").alias("dish_description"))
+    return joined.join(dishes, items.dish_id.cast("bigint") == dishes.d_id, "left").select(
+        *columns, "dish_name", "dish_description")

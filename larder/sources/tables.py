@@ -35,18 +35,16 @@ def read_catalog(spark: SparkSession, table: str, columns: list[str] | None = No
     return df.select(*columns) if columns else df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Rebalance an input that arrives in fewer partitions than the cluster
-    has cores (a few large row groups), so that per-line parsing runs in
-    parallel. Inputs already split finer keep their scan partitioning and
-    pay no shuffle."""
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access keep the scan's own partitioning.
+def spread(df: DataFrame, small_bytes: int = 1 << 30) -> DataFrame:
+    """Deal out an input of at most ``small_bytes`` that arrives in fewer
+    partitions than the cluster has cores (a few large row groups), so that its
+    lines are parsed in parallel. Anything larger keeps its scan partitions and
+    is never shuffled for this."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size > small_bytes or df.rdd.getNumPartitions() >= parallelism:
         return df
-    return df.repartition(parallelism) if partitions < parallelism else df
+    return df.repartition(parallelism)
 
 
 def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
