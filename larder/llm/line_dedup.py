@@ -209,7 +209,9 @@ def remove_repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
                                       F.xxhash64("text").alias("digest"))
     runs = repeated_runs(rows.select("doc", "digest", "text"), line_words, min_words - line_words + 1)
     listed = runs.groupBy("doc", "digest").agg(F.collect_set(F.struct("start", "stop")).alias("runs"))
-    joined = rows.join(listed, ["doc", "digest"], "left").select("row", "text", "runs")
+    # The text is shuffled once, within its row.
+    joined = rows.drop("text").join(listed, ["doc", "digest"], "left").select(
+        "row", F.col("row").getField(text).cast("string").alias("text"), "runs")
 
     def delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):
