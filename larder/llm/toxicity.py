@@ -89,10 +89,17 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-self.slope * math.log1p(self.lexicon.weight(text)) - self.intercept))
 
 
-def learn_stems(texts: DataFrame, least_texts: int = 4) -> dict[str, float]:
+def _surprise(toxic: int, clean: int, share: float) -> float:
+    """Nats by which a stem's texts speak against being drawn at random, if ``share`` of all texts are toxic."""
+    n = toxic + clean
+    return toxic * math.log(toxic / n / share) + (clean * math.log(clean / n / (1 - share)) if clean else 0.0)
+
+
+def learn_stems(texts: DataFrame, least_surprise: float = 15.0) -> dict[str, float]:
     """Word beginnings that mark toxic texts, with the log of their odds over all texts' odds.
 
-    The sample bounds how many there can be. Of beginnings that mark the same texts, the longest is kept."""
+    Only those that chance would hardly bring about among a million beginnings count. The
+    sample bounds how many there can be. Of beginnings that mark the same texts, the longest is kept."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         toxic, clean = Counter(), Counter()
@@ -108,8 +115,9 @@ def learn_stems(texts: DataFrame, least_texts: int = 4) -> dict[str, float]:
     odds = (totals.get(1.0, 0) + 1) / (totals.get(0.0, 0) + 1)
     rows = texts.mapInArrow(count, "stem string, toxic long, clean long").groupBy("stem").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).filter(
-        (F.col("toxic") >= least_texts) & (F.col("toxic") > 2 * F.col("clean"))).collect()
-    marks = {r.stem: (r.toxic, r.clean) for r in rows}
+        (F.col("toxic") >= 4) & (F.col("toxic") > 2 * F.col("clean"))).collect()
+    share = totals[1.0] / sum(totals.values())
+    marks = {r.stem: (r.toxic, r.clean) for r in rows if _surprise(r.toxic, r.clean, share) > least_surprise}
     main_child = {}
     for stem in sorted(marks, key=lambda s: marks[s][0]):
         main_child[stem[:-1]] = stem

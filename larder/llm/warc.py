@@ -108,20 +108,25 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
         open_member, parts = None, []
         for batch in batches:
             for part in batch.column(0).to_pylist():
-                if open_member is None:
-                    open_member, parts = zlib.decompressobj(31), []
-                try:
-                    parts.append(open_member.decompress(MEMBER_START + part))
-                except zlib.error:
-                    if parts:
-                        raise
-                    open_member = None  # the mark stood inside a member that another task owns
-                    continue
-                data = b"".join(parts) if open_member.eof else parts[0]
-                if open_member.eof and data.startswith(b"WARC/"):
-                    yield data
-                if open_member.eof or not b"WARC/".startswith(data[:5]):
-                    open_member = None
+                fresh = open_member is None
+                while fresh is not None and (part or not fresh):
+                    if fresh:
+                        open_member, parts = zlib.decompressobj(31), []
+                    try:
+                        parts.append(open_member.decompress(MEMBER_START + part))
+                    except zlib.error:
+                        if any(parts):
+                            raise
+                        # The mark stood inside a member that another task owns. What was taken for
+                        # a start by an earlier mark may have hidden one here, so that is tried once.
+                        open_member, fresh = None, None if fresh else True
+                        continue
+                    data = b"".join(parts) if open_member.eof else parts[0]
+                    if open_member.eof and data.startswith(b"WARC/"):
+                        yield data
+                    if open_member.eof or not b"WARC/".startswith(data[:5]):
+                        open_member = None
+                    break
         if open_member is not None:
             raise ValueError("an archive ends within a record")
 
@@ -141,7 +146,7 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
         if rows:
             yield table()
 
-    return marks.filter(F.octet_length("value") > 0).select(F.col("value").cast("binary")).mapInArrow(parse, RECORD_COLUMNS)
+    return marks.select(F.col("value").cast("binary")).mapInArrow(parse, RECORD_COLUMNS)
 
 
 def archived_pages(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
