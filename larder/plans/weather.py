@@ -15,7 +15,7 @@ from larder.functions.parse import civil_date, is_integer_text, utc_date
 from larder.operators.aggregate import approx_quantiles, flagged_count
 from larder.session import checkpoint_root, fresh_output_dir
 from larder.sources.sinks import read_table_fresh, replace_table, write_parquet
-from larder.sources.tables import read_table
+from larder.sources.tables import read_catalog, read_table
 
 # Sentinels the station summaries use for a missing reading.
 MISSING_TEMPERATURE = 9999.9
@@ -58,13 +58,17 @@ def tornado_counts(df: DataFrame) -> DataFrame:
 
 
 def monthly_tornado_counts(spark: SparkSession, data_dir: str, table: str = "monthly_tornado_counts",
-                           location: str | None = None) -> DataFrame:
+                           location: str | None = None, source_table: str | None = None) -> DataFrame:
     """Count tornado reports per month and replace ``table`` with the counts.
 
+    The reports are those of the catalog table ``source_table``, or else of ``data_dir``.
+
     The counts are computed and checkpointed first (any bad month fails the
     job here), so a failure leaves the table's previous content in place."""
     checkpoint_root(spark)
-    counts = tornado_counts(weather(spark, data_dir, ["month", "tornado"])).checkpoint(eager=True)
+    columns = ["month", "tornado"]
+    reports = read_catalog(spark, source_table, columns) if source_table else weather(spark, data_dir, columns)
+    counts = tornado_counts(reports).checkpoint(eager=True)
     replace_table(counts, table, location or fresh_output_dir(spark, "monthly-tornado"))
     return read_table_fresh(spark, table)
 

@@ -36,3 +36,10 @@ def test_table_is_replaced_and_kept_on_failure(spark, tmp_path):
     with pytest.raises(PySparkException):
         monthly_tornado_counts(spark, bad, "tc_test")
     assert spark.table("tc_test").collect() == [(5, 1)]
+
+
+def test_reports_of_a_catalog_table_are_counted(spark, tmp_path):
+    _rows(spark, [("7", True), ("07", True), ("8", False)]).write.mode("overwrite").option(
+        "path", str(tmp_path / "source")).saveAsTable("reports_of_a_test")
+    got = monthly_tornado_counts(spark, "", "counts_of_a_test", str(tmp_path / "counts"), source_table="reports_of_a_test")
+    assert [(r.month, r.tornado_count) for r in got.collect()] == [(7, 2)]
