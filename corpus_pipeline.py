@@ -31,10 +31,8 @@ def drop_repeated_runs(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the least id, once."""
-    groups = simhash.near_duplicate_groups(docs.select("doc_id", "text"))
-    kept = groups.select(F.col("component_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """One document of each near-duplicate group: the one with the least id."""
+    return simhash.one_of_each_group(docs)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

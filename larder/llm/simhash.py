@@ -57,10 +57,10 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
 
 
 def with_fingerprints(docs: DataFrame, text: str = "text", shingle_words: int = 3) -> DataFrame:
-    """``(row, fingerprint)`` for every row; the 64 bits are stored in a signed long.
+    """``(row, fingerprint)`` for every row, without its text; the 64 bits are stored in a signed long.
 
     A null or blank text has fingerprint 0."""
-    rows = carried(docs, text)
+    rows = carried(docs, text, within_row=False)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):
@@ -138,8 +138,10 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                           shingle_words: int = 3, distance: int = 3) -> DataFrame:
-    """``(row, fingerprint, component_id)``: the least document id that each
-    document reaches over links, itself included.
+    """``(row, fingerprint, root, component_id)``: the least document id that each
+    document reaches over links, itself included. ``row`` holds the columns of
+    ``docs`` but the text, and ``root`` is one fingerprint of the group, which tells
+    groups apart even where ids repeat.
 
     Null and blank texts share fingerprint 0 and so one group. A null id never
     names a group unless all ids in it are null; repeated rows stay repeated.
@@ -150,8 +152,22 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         F.col("node").alias("fingerprint"), F.col("component").alias("root"))
     rooted = least.join(groups, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     named = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    names = rooted.join(named, "root").select("fingerprint", "component_id")
-    return prints.join(names, "fingerprint").select("row", "fingerprint", "component_id")
+    names = rooted.join(named, "root").select("fingerprint", "root", "component_id")
+    return prints.join(names, "fingerprint").select("row", "fingerprint", "root", "component_id")
+
+
+def one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                      shingle_words: int = 3, distance: int = 3) -> DataFrame:
+    """The row of ``docs`` with the least id of each near-duplicate group.
+
+    Rows of one id but different texts are different documents, rows equal in both are
+    one; a null id comes last."""
+    texts = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("digest"), F.col(text).alias("text"))
+    groups = near_duplicate_groups(texts, "id", "text", shingle_words, distance)
+    least = groups.groupBy("root").agg(F.min(F.struct(F.col("row.id").isNull(), "row.id", "row.digest")).alias("kept"))
+    kept = least.select(F.col("kept.id").alias("kept_id"), F.col("kept.digest").alias("kept_digest"))
+    chosen = docs.join(kept, docs[doc_id].eqNullSafe(kept["kept_id"]) & (F.xxhash64(docs[text]) == kept["kept_digest"]), "left_semi")
+    return chosen.dropDuplicates([doc_id, text])
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

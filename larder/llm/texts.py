@@ -16,9 +16,10 @@ def read_table(spark: SparkSession, data_dir: str, table: str, *columns: str) ->
     return spark.read.parquet(f"{data_dir}/{table}.parquet").select(*columns)
 
 
-def carried(rows: DataFrame, text: str = "text") -> DataFrame:
-    """``(row, text)``: every column of ``rows`` in one struct, next to the text to work on."""
-    return rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"),
+def carried(rows: DataFrame, text: str = "text", within_row: bool = True) -> DataFrame:
+    """``(row, text)``: every column of ``rows`` in one struct, next to the text to work on.
+    Unless ``within_row`` is set, the struct leaves the text out."""
+    return rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns if within_row or c != text]).alias("row"),
                        F.col(f"`{text}`").cast("string").alias("text"))
 
 

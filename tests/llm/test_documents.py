@@ -57,6 +57,15 @@ def test_groups_match_all_pairs(docs, texts):
         assert (r.fingerprint % 2**64, r.component_id) == (prints[r.doc_id], group[r.doc_id])
 
 
+def test_every_group_keeps_one_document_though_ids_repeat(spark):
+    first, second, third = (" ".join(f"{k}{i}" for i in range(80)) for k in "abc")
+    rows = [(1, first), (2, first), (1, second), (1, second), (3, second), (None, third), (None, None), (4, " ")]
+    docs = spark.createDataFrame([(*r, i % 2) for i, r in enumerate(rows)], "doc_id long, text string, kept_id int")
+    got = simhash.one_of_each_group(docs)
+    assert got.columns == docs.columns
+    assert sorted(got.select("doc_id", "text").collect(), key=str) == sorted([(1, first), (1, second), (None, third), (4, " ")], key=str)
+
+
 def test_crowded_keys_lose_no_link(spark):
     rnd = random.Random(1)
     values = {0}
