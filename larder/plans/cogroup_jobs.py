@@ -36,15 +36,14 @@ def dish_price_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_points_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prices and high prices of items, unioned as price points and totalled per dish.
+    """Prices and high prices of items, taken as price points and totalled per dish.
 
-    The union keeps repeats and a plain aggregate follows, so a dish with many
-    records on both sides is never multiplied out by a join.
+    Items are read and typed once and give two points each, repeats kept; a plain
+    aggregate follows, so a dish with many records is never multiplied out by a join.
     """
     items = _items(spark, data_dir, required=()).filter(F.col("dish_id").isNotNull())
-    prices = items.select("dish_id", plain_price(F.col("price")).alias("v"))
-    highs = items.select("dish_id", plain_price(F.col("high_price")).alias("v"))
-    return sum_across([prices.filter("v IS NOT NULL"), highs.filter("v IS NOT NULL")], "dish_id", "v",
+    points = items.select("dish_id", F.explode(F.array(plain_price(F.col("price")), plain_price(F.col("high_price")))).alias("v"))
+    return sum_across([points.filter("v IS NOT NULL")], "dish_id", "v",
                       count_name="price_points", sum_name="price_sum")
 
 

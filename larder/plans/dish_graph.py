@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.text import collapse_blanks
-from larder.operators.graph import bipartite_components
+from larder.operators.graph import bipartite_components, components_of_pairs
 from larder.plans.menu_tables import current, flat_items
+from larder.session import materialize
 
 
 def dish_menu_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,51 +29,63 @@ def _fold(s):
     return F.trim(F.regexp_replace(no_marks, " +", " "))
 
 
-def fingerprint_key(fold):
-    """The folded name's distinct words, doubled letters collapsed, sorted:
-    equal for names differing only in case, blanks, accents, punctuation,
-    word order or doubled letters."""
-    words = F.array_distinct(F.split(fold, " "))
-    return F.array_join(F.array_sort(F.transform(words, lambda w: F.regexp_replace(w, r"(.)\1+", "$1"))), " ")
+def name_words(fold):
+    """The folded name's distinct words with doubled letters collapsed: equal sets for
+    names differing only in case, blanks, accents, punctuation, word order or doubled letters."""
+    return F.array_distinct(F.transform(F.split(fold, " "), lambda w: F.regexp_replace(w, r"(.)\1+", "$1")))
 
 
-def one_edit_keys(fold):
-    """The folded name and every string obtained by deleting one character.
+def one_edit_keys(word):
+    """The word and every string obtained by deleting one character.
 
-    Two names one insertion, deletion or substitution apart always share one
-    of these keys (a substitution at position i leaves both equal once i is
-    deleted), so linking on shared keys finds every one-edit variant exactly.
+    Two words one insertion, deletion or substitution apart always share one
+    of these keys (a substitution at position i leaves both equal once i is deleted).
     """
-    n = F.length(fold)
-    deletions = F.transform(F.sequence(F.lit(1), n), lambda i: F.concat(fold.substr(F.lit(1), i - 1), fold.substr(i + 1, n)))
-    return F.array_union(F.array(fold), deletions)
+    n = F.length(word)
+    deletions = F.transform(F.sequence(F.lit(1), n), lambda i: F.concat(word.substr(F.lit(1), i - 1), word.substr(i + 1, n)))
+    return F.array_union(F.array(word), deletions)
+
+
+def respelt_words(words: DataFrame, ratio: int = 20, shortest: int = 5) -> DataFrame:
+    """``(word, spelling)`` for words that are misspellings, or have some, from ``(word, n)``,
+    where ``n`` is the number of names with the word.
+
+    A word is a misspelling of its most frequent neighbour one edit away if that one stands in
+    ``ratio`` times as many names, or if the word stands in one name only. So
+    two common words such as boiled and broiled stay apart. Each word follows one neighbour at
+    most, so a rare word never bridges two common ones. Words with digits or
+    fewer than ``shortest`` letters are left alone.
+    """
+    letters = words.filter((F.length("word") >= shortest) & F.col("word").rlike(r"^\p{L}+$"))
+    keyed = letters.select("word", "n", F.explode(one_edit_keys(F.col("word"))).alias("key"))
+    # One neighbour per key is enough: the most frequent one of all keys of a word is wanted.
+    best = keyed.groupBy("key").agg(F.max(F.struct("n", "word")).alias("best"))
+    followed = keyed.join(best, "key").groupBy("word", "n").agg(F.max("best").alias("best")).filter(
+        (F.col("best.word") != F.col("word")) & ((F.col("n") == 1) | (F.col("best.n") >= ratio * F.col("n"))))
+    return components_of_pairs(followed.select("word", F.col("best.word").alias("other")), "word", "other").select(
+        F.col("node").alias("word"), F.col("component").alias("spelling"))
 
 
 def dish_name_fuzzy_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster current dishes whose names are spelling variants of one dish.
 
-    Key collision, closed transitively: dishes are linked when their names
-    share the fingerprint key or a one-edit key (see :func:`fingerprint_key`,
-    :func:`one_edit_keys`); clusters are the connected components of the
-    name-key graph, named by their least dish id. Each distinct name
-    contributes one key per character and components aggregate per key, so
-    the work is linear in the total name length however many dishes share a key;
-    no pairs are enumerated and no candidate list is cut short.
+    Names belong together when they have the same words, whatever their order, case,
+    accents, punctuation and doubled letters, once misspelt words are replaced (see
+    :func:`respelt_words`). A cluster is named by its least dish id. The work is linear in the
+    names' total length; no pairs of names are enumerated.
     """
     dishes = current(spark, data_dir, "dish_csv").select(F.col("id").alias("dish_id"), "name")
     keyed = dishes.withColumn("name_key", _fold(F.col("name"))).filter(F.col("name_key") != F.lit(""))
-    # Keys depend on the folded name only, so the graph is built over distinct
-    # names, each labelled by its least dish id; a component's least label is
-    # then its least dish id.
-    names = keyed.groupBy("name_key").agg(F.min("dish_id").alias("name_id"))
-    fold = F.col("name_key")
-    links = names.select("name_id", F.concat(F.lit("f:"), fingerprint_key(fold)).alias("key")).unionByName(
-        names.select("name_id", F.explode(F.transform(one_edit_keys(fold), lambda k: F.concat(F.lit("e:"), k))).alias("key")))
-    comp = bipartite_components(links, "name_id", "key").withColumnRenamed("component", "cluster_id")
-    clustered = keyed.join(names, "name_key").join(comp, "name_id")
-    sizes = clustered.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"),
-                                                F.count_distinct("name_key").alias("variants"))
-    return clustered.join(sizes, "cluster_id").select(
+    names = materialize(keyed.groupBy("name_key").agg(F.min("dish_id").alias("least_id"), F.count(F.lit(1)).alias("dishes")),
+                        "dish-names")
+    words = names.select("name_key", F.explode(name_words(F.col("name_key"))).alias("word"))
+    spellings = respelt_words(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    phrases = words.join(spellings, "word", "left").groupBy("name_key").agg(
+        F.array_join(F.array_sort(F.collect_set(F.coalesce("spelling", "word"))), " ").alias("phrase"))
+    phrased = names.join(phrases, "name_key")
+    clusters = phrased.groupBy("phrase").agg(F.min("least_id").alias("cluster_id"), F.sum("dishes").alias("cluster_size"),
+                                             F.count(F.lit(1)).alias("variants"))
+    return keyed.join(phrased.join(clusters, "phrase"), "name_key").select(
         "dish_id", "name", "name_key", "cluster_id", "cluster_size", "variants")
 
 

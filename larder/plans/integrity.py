@@ -68,12 +68,16 @@ def conflicting_dish_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw non-empty lines occurring more than once in a landed table."""
+    """Raw non-empty lines occurring more than once in a landed table.
+
+    Hashes that repeat are found first, so only lines that may have a copy are shuffled as text."""
     parts = []
     for table in MENU_TABLES:
-        lines = read_lines(spark, data_dir, table).filter(F.col("line") != F.lit(""))
+        lines = read_lines(spark, data_dir, table).filter(F.col("line") != F.lit("")).select(
+            "file_name", "line", F.xxhash64("line").alias("hash"))
+        repeated = lines.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
         parts.append(
-            lines.groupBy("line")
+            lines.join(repeated, "hash", "left_semi").groupBy("line")
             .agg(F.count(F.lit(1)).alias("occurrences"), F.count_distinct("file_name").alias("files"))
             .filter(F.col("occurrences") >= 2)
             .select(F.lit(table).alias("table_name"), "line", "occurrences", "files")

@@ -8,21 +8,24 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.parse import decade_of, plain_price, year_of_ymd
+from larder.functions.parse import plain_price, year_of_ymd
 from larder.plans.menu_tables import flat_items
 from larder.plans.weather import MISSING_PRECIPITATION, MISSING_TEMPERATURE, month_number, weather
-from larder.session import fresh_output_dir
+from larder.session import fresh_output_dir, materialize
 
 NUMERIC_READINGS = ("mean_temp", "mean_dew_point", "mean_visibility", "mean_wind_speed",
                     "max_sustained_wind_speed", "max_temperature", "min_temperature",
                     "total_precipitation", "snow_depth")
 FLAG_READINGS = ("fog", "rain", "snow", "hail", "thunder")
+STATION_DAY = ("station_number", "year", "month", "day")
+EARLIEST_MENU_YEAR = 1700
 
 
 def holdout(key: Column, test_share: float = 0.2) -> Column:
@@ -31,21 +34,16 @@ def holdout(key: Column, test_share: float = 0.2) -> Column:
 
 
 def station_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct station reports with a known tornado flag, sentinels nulled,
-    flags as 0/1 and the month as a number."""
-    df = weather(spark, data_dir).distinct().filter(F.col("tornado").isNotNull())
-    cleaned = [
-        F.when(F.col(c) != F.lit(MISSING_TEMPERATURE), F.col(c)).alias(c) if c in ("max_temperature", "min_temperature")
-        else F.when(F.col(c) != F.lit(MISSING_PRECIPITATION), F.col(c)).alias(c) if c == "total_precipitation"
-        else F.col(c).cast("double").alias(c)
-        for c in NUMERIC_READINGS
-    ]
-    flags = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FLAG_READINGS]
-    return df.select(
-        "station_number", "year", "month", "day", *cleaned, *flags,
-        month_number(F.col("month")).cast("double").alias("month_num"),
-        F.col("tornado").cast("double").alias("label"),
-    )
+    """One row per station and day with a known tornado flag: the mean of its reports'
+    readings without sentinels, flags as 0/1 if any report has them, and the month as a number."""
+    missing = {"max_temperature": MISSING_TEMPERATURE, "min_temperature": MISSING_TEMPERATURE,
+               "total_precipitation": MISSING_PRECIPITATION}
+    readings = [F.avg(F.when(F.col(c) != F.lit(missing[c]), F.col(c)) if c in missing else F.col(c).cast("double")).alias(c)
+                for c in NUMERIC_READINGS]
+    flags = [F.coalesce(F.max(F.col(c).cast("double")), F.lit(0.0)).alias(c) for c in FLAG_READINGS]
+    days = weather(spark, data_dir).filter(F.col("tornado").isNotNull()).groupBy(*STATION_DAY).agg(
+        *readings, *flags, F.max(F.col("tornado").cast("double")).alias("label"))
+    return days.withColumn("month_num", month_number(F.col("month")).cast("double"))
 
 
 def tornado_pipeline() -> Pipeline:
@@ -61,48 +59,41 @@ def _class_weights(df: DataFrame) -> DataFrame:
     """Weight positives by the class ratio so the rare tornado days count."""
     rate = df.agg(F.avg("label")).first()[0]
     if rate is None:
-        raise ValueError("no station reports with a known tornado flag to learn from")
+        raise ValueError("no station-days with a known tornado flag to learn from")
     if rate in (0.0, 1.0):
-        raise ValueError("the training reports hold a single class; nothing to learn")
+        raise ValueError("the training days hold a single class; nothing to learn")
     return df.withColumn("weight", F.when(F.col("label") == 1.0, F.lit((1 - rate) / rate)).otherwise(F.lit(1.0)))
 
 
 def train_tornado_classifier(days: DataFrame) -> tuple[PipelineModel, DataFrame]:
-    key = F.concat_ws("|", "station_number", "year", "month", "day")
+    key = F.concat_ws("|", *STATION_DAY)
     train = _class_weights(days.filter(~holdout(key)))
     test = days.filter(holdout(key))
     return tornado_pipeline().fit(train), test
 
 
 def tornado_day_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train a tornado-day classifier on 80% of station reports, save the model,
-    and report its quality on the held-out 20%: areas under the ROC and
-    precision-recall curves, the base rate, and the row counts."""
-    # The prepared reports feed several passes (weights, fit, evaluation):
-    # keep them for the job's duration instead of re-deduplicating each time.
+    """Learn the tornado flag of a station-day from its other readings on 80% of the
+    station-days, save the model, and predict the held-out 20%: per station-day, the flag
+    itself, its predicted probability (with both classes weighted alike) and the prediction."""
+    # The days feed several passes (weights, medians, fit): keep them meanwhile.
     days = station_days(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model, test = train_tornado_classifier(days)
         model.write().overwrite().save(f"{out_dir or fresh_output_dir(spark, 'tornado-model')}/model")
-        scored = model.transform(test).select("label", "prediction", "rawPrediction").persist(StorageLevel.MEMORY_AND_DISK)
-        roc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
-        pr = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderPR").evaluate(scored)
-        stats = scored.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("rate"),
-                           F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")).first()
-        scored.unpersist()
+        return materialize(model.transform(test).select(
+            *STATION_DAY, (F.col("label") == 1).alias("tornado"), vector_to_array("probability")[1].alias("probability"),
+            (F.col("prediction") == 1).alias("predicted")), "tornado-days")
     finally:
         days.unpersist()
-    rows = [("area_under_roc", roc), ("area_under_pr", pr), ("held_out_base_rate", stats.rate),
-            ("held_out_accuracy", stats.acc), ("held_out_rows", float(stats.n))]
-    return spark.createDataFrame(rows, "metric string, value double")
 
 
 def priced_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flat items with their usable price, menu year and decade, and currency."""
+    """Flat items with their usable price, menu year and currency."""
     year = year_of_ymd(F.col("menu_date"))
     return flat_items(spark, data_dir).select(
         "item_id", "dish_id", "price", plain_price(F.col("price")).alias("usable_price"),
-        year.alias("year"), decade_of(year).alias("decade"),
+        year.alias("year"),
         F.when(F.trim(F.col("currency")) != F.lit(""), F.trim(F.col("currency")))
         .otherwise(F.lit("(none)")).alias("currency"))
 
@@ -118,7 +109,8 @@ def _price_features(df: DataFrame, sums: DataFrame, glob: float, smoothing: floa
                     leave_one_out: bool = False) -> DataFrame:
     """Add the dish's smoothed mean log price (target encoding; dishes with few
     prices lean to the global mean). Training rows leave their own price out,
-    so the model cannot learn from the answer it is asked to predict."""
+    so the model cannot learn from the answer it is asked to predict. An impossible
+    menu year (before printed menus, or in the future) counts as none."""
     n, s = F.coalesce(F.col("_n"), F.lit(0)), F.coalesce(F.col("_s"), F.lit(0.0))
     if leave_one_out:
         n, s = n - 1, s - F.col("log_price")
@@ -126,8 +118,8 @@ def _price_features(df: DataFrame, sums: DataFrame, glob: float, smoothing: floa
     return (
         df.join(sums, "dish_id", "left")
         .withColumn("dish_level", level)
-        .withColumn("decade_f", F.coalesce(F.col("decade").cast("double"), F.lit(0.0)))
-        .withColumn("dated", F.col("decade").isNotNull().cast("double"))
+        .withColumn("dated", F.coalesce(F.col("year").between(EARLIEST_MENU_YEAR, F.year(F.current_date())), F.lit(False)).cast("double"))
+        .withColumn("century", F.when(F.col("dated") == 1, (F.col("year") - 1900) / 100).otherwise(F.lit(0.0)))
         .drop("_n", "_s")
     )
 
@@ -136,7 +128,7 @@ def price_pipeline() -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="currency", outputCol="currency_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["currency_idx"], outputCols=["currency_vec"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["dish_level", "decade_f", "dated", "currency_vec"], outputCol="features"),
+        VectorAssembler(inputCols=["dish_level", "century", "dated", "currency_vec"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="log_price", regParam=0.01),
     ])
 
@@ -155,9 +147,9 @@ def predict_price(model, sums: DataFrame, glob: float, rows: DataFrame) -> DataF
     return scored.withColumn("predicted_price", F.greatest(F.expm1("prediction"), F.lit(0.0)))
 
 
-def price_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out error of the price model against predicting the mean, in log space."""
-    priced = priced_items(spark, data_dir).filter(F.col("usable_price").isNotNull())
+def price_model_error(items: DataFrame) -> dict[str, float]:
+    """Held-out error of the price model and of predicting the mean, in log space, over :func:`priced_items`."""
+    priced = items.filter(F.col("usable_price").isNotNull())
     train = priced.filter(~holdout(F.col("item_id")))
     test = priced.filter(holdout(F.col("item_id"))).withColumn("log_price", F.log1p("usable_price"))
     model, sums, glob = fit_price_model(train)
@@ -165,13 +157,13 @@ def price_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     rmse = RegressionEvaluator(labelCol="log_price", metricName="rmse").evaluate(scored)
     base = test.withColumn("prediction", F.lit(glob))
     base_rmse = RegressionEvaluator(labelCol="log_price", metricName="rmse").evaluate(base)
-    return spark.createDataFrame([("model_rmse", rmse), ("mean_rmse", base_rmse)], "metric string, value double")
+    return {"model": rmse, "mean": base_rmse}
 
 
 def missing_price_imputation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every current item with its price filled: a usable price stays, a
     missing or unusable one is predicted from the dish's price level, the
-    menu decade and the currency by a model trained on the priced items.
+    menu year and the currency by a model trained on the priced items.
     The filled table is published (replacing the previous one)."""
     items = priced_items(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -195,6 +187,5 @@ JOBS = (
     "station_days",
     "tornado_day_classifier",
     "priced_items",
-    "price_model_holdout",
     "missing_price_imputation",
 )

@@ -8,7 +8,7 @@ or the files themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LINE_COLUMNS = ["file_name", "line_no", "landed_at", "line"]
@@ -57,18 +57,17 @@ def read_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Landed text files as a line table.
+    """Landed text files as a line table; ``landed_at`` is a file's modification time.
 
-    Each file is read whole (one task per file, as line numbers need the
-    file's order); ``landed_at`` is the file's modification time.
+    Large files are split over tasks. Lines are numbered within their split, and
+    the splits before it in the file, of which there is one summary row each, add their counts.
     """
-    files = (
-        spark.read.format("binaryFile").load(path)
-        .select(F.col("path").alias("file_name"), F.col("modificationTime").alias("landed_at"),
-                F.decode(F.col("content"), "UTF-8").alias("text"))
-    )
-    lines = F.split(F.regexp_replace("text", r"\r?\n$", ""), r"\r?\n", -1)
-    return files.select(
-        "file_name", "landed_at",
-        F.posexplode(lines).alias("pos", "line"),
-    ).select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "landed_at", "line")
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("start"),
+        F.col("_metadata.file_modification_time").alias("landed_at"), F.regexp_replace("value", r"\r$", "").alias("line"),
+        F.monotonically_increasing_id().alias("id"))
+    earlier = Window.partitionBy("file_name").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("file_name", "start").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).select(
+        "file_name", "start", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("shift"))
+    return lines.join(splits, ["file_name", "start"]).select(
+        "file_name", (F.col("id") + F.col("shift")).alias("line_no"), "landed_at", "line")

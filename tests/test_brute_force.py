@@ -3,6 +3,7 @@ computed independently in DuckDB and Python."""
 
 import math
 import re
+from collections import Counter
 
 import pytest
 
@@ -185,29 +186,27 @@ def test_dish_menu_components_match_union_find(spark, data_root, folder):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_fuzzy_clusters_are_key_collision_components(spark, data_root, folder):
+def test_fuzzy_clusters_match_names_with_words_respelt_one_by_one(spark, data_root, folder):
     from larder.plans.dish_graph import dish_name_fuzzy_clusters
     rows = dish_name_fuzzy_clusters(spark, f"{data_root}/{folder}").collect()
-    parent = {}
+    words = {r.name_key: {re.sub(r"(.)\1+", r"\1", w) for w in r.name_key.split(" ")} for r in rows}
+    names_with = Counter(w for found in words.values() for w in found)
+    near = {}
+    for w in names_with:
+        if len(w) >= 5 and w.isalpha():
+            for key in {w, *(w[:i] + w[i + 1:] for i in range(len(w)))}:
+                near.setdefault(key, set()).add((names_with[w], w))
+
+    def spelling(word):
+        if len(word) < 5 or not word.isalpha():
+            return word
+        n, best = max(max(near[key]) for key in {word, *(word[:i] + word[i + 1:] for i in range(len(word)))})
+        follows = best != word and (names_with[word] == 1 or n >= 20 * names_with[word])
+        return spelling(best) if follows else word
 
-    def find(x):
-        parent.setdefault(x, x)
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    for r in rows:
-        words = list(dict.fromkeys(r.name_key.split(" ")))
-        keys = {"f:" + " ".join(sorted(re.sub(r"(.)\1+", r"\1", w) for w in words))}
-        keys |= {"e:" + r.name_key} | {"e:" + r.name_key[:i] + r.name_key[i + 1:] for i in range(len(r.name_key))}
-        for k in keys:
-            a, b = find(("d", r.dish_id)), find(k)
-            if a != b:
-                parent[a] = b
     members = {}
     for r in rows:
-        members.setdefault(find(("d", r.dish_id)), set()).add(r.dish_id)
+        members.setdefault(frozenset(map(spelling, words[r.name_key])), set()).add(r.dish_id)
     for r in rows:
-        group = members[find(("d", r.dish_id))]
+        group = members[frozenset(map(spelling, words[r.name_key]))]
         assert (r.cluster_id, r.cluster_size) == (min(group), len(group))

@@ -70,3 +70,8 @@ CASES = [
 def test_job_matches_expected_sql(spark, data_root, folder, job, sql):
     data_dir = f"{data_root}/{folder}"
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+def test_strict_menu_lines_match_expected_sql(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    assert_same(ingest_jobs.menu_ingest_strict(spark, data_dir), data_dir, menu_sql.MENU_INGEST_STRICT_SQL)

@@ -1,8 +1,10 @@
 """Connected components against union-find, fuzzy name clusters on made-up
 names, global ranks, and held-out quality of the two models."""
 
+import math
 import random
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from larder.operators.graph import bipartite_components, components_of_pairs
@@ -76,15 +78,33 @@ def test_fuzzy_clusters_join_spelling_variants(spark, tmp_path):
     assert got[6] == 6 and got[7] == 7 and got[9] == 9 and got[10] == 10
 
 
-def test_tornado_classifier_beats_chance_on_held_out_days(spark, data_root):
-    metrics = {r.metric: r.value for r in learning.tornado_day_classifier(spark, f"{data_root}/sf0.01").collect()}
-    assert metrics["area_under_roc"] > 0.7
-    assert metrics["area_under_pr"] > metrics["held_out_base_rate"]
-
-
-def test_price_model_is_no_worse_than_the_mean(spark, data_root):
-    metrics = {r.metric: r.value for r in learning.price_model_holdout(spark, f"{data_root}/sf0.01").collect()}
-    assert metrics["model_rmse"] <= metrics["mean_rmse"] * 1.02
+def test_common_words_one_letter_apart_stay_apart(spark):
+    from larder.plans.dish_graph import respelt_words
+    counts = [("boiled", 40), ("broiled", 90), ("broled", 2), ("boild", 1), ("1895", 90), ("1896", 1), ("ham", 90), ("jam", 1)]
+    got = {r.word: r.spelling for r in respelt_words(spark.createDataFrame(counts, "word string, n long")).collect()}
+    assert got["broled"] == got["broiled"] != got["boiled"] == got["boild"]
+    assert len(got) == 4
+
+
+def test_tornado_days_are_predicted_once_and_better_than_by_chance(spark, data_root):
+    days = learning.tornado_day_classifier(spark, f"{data_root}/sf0.01")
+    assert days.count() == days.select(*learning.STATION_DAY).distinct().count()
+    scored = days.select(F.col("tornado").cast("double").alias("label"), "probability")
+    area = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label").evaluate(scored)
+    assert area > 0.7
+
+
+def test_price_model_learns_dish_and_year(spark):
+    # prices made up for the test: they grow with the year and differ by dish; some years are typing errors
+    rnd = random.Random(4)
+    rows = []
+    for i in range(4000):
+        dish, year = rnd.randrange(20), rnd.randrange(1880, 1990)
+        price = math.exp(dish / 10 + (year - 1880) / 50 + rnd.gauss(0, 0.1))
+        rows.append((i, dish, price, 2928 if i % 50 == 0 else year, "Dollars"))
+    errors = learning.price_model_error(spark.createDataFrame(
+        rows, "item_id long, dish_id int, usable_price double, year int, currency string"))
+    assert errors["model"] < 0.5 * errors["mean"]
 
 
 def test_imputation_fills_every_missing_price(spark, data_root):

@@ -24,6 +24,19 @@ def test_text_files_become_a_line_table(spark, tmp_path):
     assert all(isinstance(r.landed_at, dt.datetime) for r in rows)
 
 
+def test_one_large_text_file_is_read_by_several_tasks(spark, tmp_path):
+    expected = [f"{i},{'x' * (i % 90)}" for i in range(20_000)]
+    (tmp_path / "big.csv").write_text("\r\n".join(expected))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        lines = read_text_files(spark, str(tmp_path / "big.csv"))
+        assert spark.read.text(str(tmp_path / "big.csv")).rdd.getNumPartitions() > 4
+        assert [(r.line_no, r.line) for r in lines.orderBy("line_no").collect()] == list(enumerate(expected, 1))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_six_types_round_trip_through_avro(spark, tmp_path):
     # lines made up for the test, the last with cells that do not parse
     lines = ["a,TRUE,1,9000000000,1.5,2.25", "b,no,-2,+3,.5,7", "c,true,x,1e3,abc,"]
