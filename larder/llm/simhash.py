@@ -147,13 +147,17 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     names a group unless all ids in it are null; repeated rows stay repeated.
     An empty table gives an empty result."""
     prints = materialize(with_fingerprints(docs, text, shingle_words), "simhash")
+    return prints.join(_named_groups(prints, doc_id, distance), "fingerprint").select("row", "fingerprint", "root", "component_id")
+
+
+def _named_groups(prints: DataFrame, doc_id: str, distance: int) -> DataFrame:
+    """``(fingerprint, root, component_id)`` for every distinct fingerprint."""
     least = prints.groupBy("fingerprint").agg(F.min(F.col("row").getField(doc_id)).alias("least_id"))
     groups = components_of_pairs(linked_pairs(least, distance), "a", "b").select(
         F.col("node").alias("fingerprint"), F.col("component").alias("root"))
     rooted = least.join(groups, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     named = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    names = rooted.join(named, "root").select("fingerprint", "root", "component_id")
-    return prints.join(names, "fingerprint").select("row", "fingerprint", "root", "component_id")
+    return rooted.join(named, "root").select("fingerprint", "root", "component_id")
 
 
 def one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -163,8 +167,10 @@ def one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     Rows of one id but different texts are different documents, rows equal in both are
     one; a null id comes last."""
     texts = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("digest"), F.col(text).alias("text"))
-    groups = near_duplicate_groups(texts, "id", "text", shingle_words, distance)
-    least = groups.groupBy("root").agg(F.min(F.struct(F.col("row.id").isNull(), "row.id", "row.digest")).alias("kept"))
+    prints = materialize(with_fingerprints(texts, "text", shingle_words), "simhash")
+    # Copies are reduced to one row per fingerprint before any join.
+    first = prints.groupBy("fingerprint").agg(F.min(F.struct(F.col("row.id").isNull(), "row.id", "row.digest")).alias("kept"))
+    least = first.join(_named_groups(prints, "id", distance), "fingerprint").groupBy("root").agg(F.min("kept").alias("kept"))
     kept = least.select(F.col("kept.id").alias("kept_id"), F.col("kept.digest").alias("kept_digest"))
     chosen = docs.join(kept, docs[doc_id].eqNullSafe(kept["kept_id"]) & (F.xxhash64(docs[text]) == kept["kept_digest"]), "left_semi")
     return chosen.dropDuplicates([doc_id, text])
