@@ -3,12 +3,15 @@ records whose names are spelling variants of one another."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.text import collapse_blanks
 from larder.operators.graph import bipartite_components, components_of_pairs
-from larder.plans.menu_tables import current, flat_items
+from larder.plans.menu_tables import builtin_contract, current, flat_items
 from larder.session import materialize
 
 
@@ -66,15 +69,18 @@ def respelt_words(words: DataFrame, ratio: int = 20, shortest: int = 5) -> DataF
         F.col("node").alias("word"), F.col("component").alias("spelling"))
 
 
-def dish_name_fuzzy_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster current dishes whose names are spelling variants of one dish.
+def dish_name_fuzzy_clusters(spark: SparkSession, data_dir: str,
+                             tables: Sequence[str] = ("dish_csv", "dish_spelling_csv")) -> DataFrame:
+    """Cluster current dishes whose names are spelling variants of one dish: those of the
+    catalogue, and those typed from the menus by volunteers. ``tables`` have ids apart.
 
     Names belong together when they have the same words, whatever their order, case,
     accents, punctuation and doubled letters, once misspelt words are replaced (see
     :func:`respelt_words`). A cluster is named by its least dish id. The work is linear in the
     names' total length; no pairs of names are enumerated.
     """
-    dishes = current(spark, data_dir, "dish_csv").select(F.col("id").alias("dish_id"), "name")
+    dishes = reduce(DataFrame.unionByName, [
+        current(spark, data_dir, table, builtin_contract("dish")).select(F.col("id").alias("dish_id"), "name") for table in tables])
     keyed = dishes.withColumn("name_key", _fold(F.col("name"))).filter(F.col("name_key") != F.lit(""))
     names = materialize(keyed.groupBy("name_key").agg(F.min("dish_id").alias("least_id"), F.count(F.lit(1)).alias("dishes")),
                         "dish-names")

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.parse import parse_integer, plain_price
@@ -14,6 +14,7 @@ from larder.operators.current import LANDING_ORDER, latest_per_key
 from larder.plans.menu_tables import builtin_contract, current, flat_items, typed
 from larder.plans.menu_analytics import _dated
 from larder.session import fresh_output_dir, materialize, path_exists
+from larder.sources.sinks import write_parquet
 from larder.sources.tables import MENU_TABLES, read_lines
 
 
@@ -42,6 +43,34 @@ def dish_current_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _upsert(spark, revisions, path, [*names, "revised_at"])
 
 
+def dish_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every landed version of each dish with the period in which it was current.
+
+    All landed revisions are kept in a table of their own, to which only lines not yet
+    in it are added; a file that lands late thus corrects the periods before it, and taking
+    the same files again changes nothing. A revision that repeats the one before it goes
+    on with that version."""
+    names = builtin_contract("dish").names
+    folder = out_dir or fresh_output_dir(spark, "dish-history")
+    stored, published = f"{folder}/dish_revisions", f"{folder}/dish_history"
+    revisions = _dish_revisions(spark, data_dir).select(*names, *LANDING_ORDER)
+    if path_exists(spark, stored):
+        known = spark.read.parquet(stored).select("file_name", "line_no").distinct()
+        revisions = materialize(revisions.join(known, ["file_name", "line_no"], "left_anti").select(*revisions.columns), "new-revisions")
+    revisions.write.mode("append").parquet(stored)
+
+    in_order = Window.partitionBy("id").orderBy(*LANDING_ORDER)
+    fields = F.struct(*names)
+    versions = (
+        spark.read.parquet(stored).withColumn("is_new", ~fields.eqNullSafe(F.lag(fields).over(in_order)))
+        .filter("is_new")
+        .select(F.col("id"), F.row_number().over(in_order).alias("version_no"), *names[1:],
+                F.col("landed_at").alias("valid_from"), F.lead("landed_at").over(in_order).alias("valid_to"))
+    )
+    write_parquet(versions, published)
+    return spark.read.parquet(published)
+
+
 def menu_item_current(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The current item table: latest landed line per item id."""
     names = builtin_contract("menu_item").names
@@ -201,6 +230,7 @@ def dish_year_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 # Jobs of this module that take (spark, data_dir) and return a DataFrame.
 JOBS = (
     "dish_current_merge",
+    "dish_history",
     "menu_item_current",
     "conflicting_dish_revisions",
     "duplicate_lines",

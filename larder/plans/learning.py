@@ -88,10 +88,10 @@ def tornado_day_classifier(spark: SparkSession, data_dir: str, out_dir: str | No
         days.unpersist()
 
 
-def priced_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def priced_items(spark: SparkSession, data_dir: str, item_table: str = "menu_item_priced_csv") -> DataFrame:
     """Flat items with their usable price, menu year and currency."""
     year = year_of_ymd(F.col("menu_date"))
-    return flat_items(spark, data_dir).select(
+    return flat_items(spark, data_dir, item_table=item_table).select(
         "item_id", "dish_id", "price", plain_price(F.col("price")).alias("usable_price"),
         year.alias("year"),
         F.when(F.trim(F.col("currency")) != F.lit(""), F.trim(F.col("currency")))

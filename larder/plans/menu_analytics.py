@@ -306,8 +306,38 @@ def landing_lag_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def restaurant_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish one row of metrics per restaurant: its menus and their years, its items and
+    dishes, its most frequent dish and its median price in dollars.
+
+    Items are first counted per dish, so that a large restaurant is aggregated by many tasks."""
+    restaurant = F.upper(trim_blanks(F.col("location")))
+    menus = current(spark, data_dir, "menu_csv").select(
+        F.col("id").alias("menu_id"), restaurant.alias("restaurant"), year_of_ymd(F.col("date")).alias("year"),
+        (F.lower(trim_blanks(F.col("currency"))) == "dollars").alias("in_dollars")).filter("restaurant != ''")
+    pages = current(spark, data_dir, "menu_page_csv").select(F.col("id").alias("menu_page_id"), "menu_id")
+    items = current(spark, data_dir, "menu_item_csv").select("menu_page_id", "dish_id", plain_price(F.col("price")).alias("price"))
+    sold = items.join(pages.join(menus, "menu_id"), "menu_page_id").select(
+        "restaurant", "menu_id", "dish_id", F.when(F.col("in_dollars"), F.col("price")).alias("price"))
+    per_dish = sold.groupBy("restaurant", "dish_id").agg(
+        F.count(F.lit(1)).alias("items"), F.count_distinct("menu_id").alias("menus"))
+    dishes = per_dish.groupBy("restaurant").agg(
+        F.sum("items").alias("items"), F.count("dish_id").alias("dishes"),
+        F.max(F.when(F.col("dish_id").isNotNull(), F.struct("menus", (-F.col("dish_id").cast("bigint")).alias("least")))).alias("top"))
+    prices = sold.filter(F.col("price").isNotNull()).groupBy("restaurant").agg(F.median("price").alias("median_dollar_price"))
+    metrics = menus.groupBy("restaurant").agg(
+        F.count(F.lit(1)).alias("menus"), F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+    path = f"{out_dir or fresh_output_dir(spark, 'restaurant-metrics')}/restaurant_metrics"
+    write_parquet(metrics.join(dishes, "restaurant", "left").join(prices, "restaurant", "left").select(
+        "restaurant", "menus", "first_year", "last_year", F.coalesce("items", F.lit(0)).cast("bigint").alias("items"),
+        F.coalesce("dishes", F.lit(0)).cast("bigint").alias("dishes"),
+        (-F.col("top.least")).cast("int").alias("top_dish_id"), "median_dollar_price"), path)
+    return spark.read.parquet(path)
+
+
 # Jobs of this module that take (spark, data_dir) and return a DataFrame.
 JOBS = (
+    "restaurant_metrics",
     "flat_menu_items",
     "dish_popularity_by_decade",
     "top_dishes_per_decade",

@@ -16,16 +16,16 @@ _MENU = ", ".join(n for n, _ in fields(DDL["menu"]))
 _FLAT = flat(DDL)
 
 
-def _plain_dish() -> str:
-    fs = fields(DDL["dish"])
+def _plain(table: str, contract: str, condition: str = "true") -> str:
+    fs = fields(DDL[contract])
     cols = ", ".join(f"{cell(f't[{i + 1}]', ty)} AS {n}" for i, (n, ty) in enumerate(fs))
     return f"""SELECT {cols} FROM (
       SELECT s[1:len(s) - coalesce(list_position(list_transform(list_reverse(s), lambda x: x <> ''), true) - 1, len(s))] AS t
-      FROM (SELECT string_split(line, ',') AS s FROM dish_csv WHERE line <> '')
-    ) WHERE len(t) >= 9"""
+      FROM (SELECT string_split(line, ',') AS s FROM {table} WHERE line <> '')
+    ) WHERE len(t) >= {len(fs)} AND {condition}"""
 
 
-DISH_INGEST_PLAIN_SQL = _plain_dish()
+DISH_INGEST_PLAIN_SQL = _plain("dish_csv", "dish")
 DISH_INGEST_LENIENT_SQL = f"SELECT {_DISH} FROM {typed('dish_csv', DDL['dish'])} x"
 _DISH_HEADER = "[" + ", ".join(f"'{n}'" for n, _ in fields(DDL["dish"])) + "]"
 DISH_INGEST_SKIP_HEADER_SQL = (
@@ -74,7 +74,7 @@ pts AS (SELECT dish_id, {plain_price('price')} AS v FROM i UNION ALL SELECT dish
 SELECT dish_id, count(v) AS price_points, sum(v) AS price_sum FROM pts WHERE v IS NOT NULL GROUP BY dish_id"""
 
 
-def _report_sql(item_src: str, dish_src: str) -> str:
+def report_sql(item_src: str, dish_src: str) -> str:
     return f"""
 WITH i AS (SELECT id, menu_page_id, dish_id, CAST(dish_id AS VARCHAR) AS k FROM {item_src} x WHERE dish_id IS NOT NULL),
 d AS (SELECT CAST(id AS VARCHAR) AS k, name, description FROM {dish_src} y WHERE id IS NOT NULL),
@@ -88,9 +88,12 @@ keys AS (SELECT k FROM i UNION SELECT k FROM d)
 SELECT keys.k AS dish_key, keys.k || coalesce(its.s, '') AS line FROM keys LEFT JOIN its ON keys.k = its.k"""
 
 
-RESTAURANT_PRODUCT_BUILD_SQL = _report_sql(
+RESTAURANT_PRODUCT_BUILD_SQL = report_sql(
     typed("menu_item_csv", DDL["menu_item"], ("dish_id",)), typed("dish_csv", DDL["dish"]))
 
+RESTAURANT_PRODUCT_PLAIN_SQL = report_sql(
+    f"({_plain('menu_item_csv', 'menu_item', "t[5] <> ''")})", f"({_plain('dish_csv', 'dish')})")
+
 DISH_PRICE_SIDE_BY_SIDE_SQL = f"""
 WITH i AS (SELECT CAST(dish_id AS VARCHAR) AS k, price FROM {typed('menu_item_csv', DDL['menu_item'], ('dish_id',))} x WHERE dish_id IS NOT NULL),
 d AS (SELECT CAST(id AS VARCHAR) AS k, name, description FROM {typed('dish_csv', DDL['dish'])} y WHERE id IS NOT NULL),
@@ -198,6 +201,12 @@ UNION ALL SELECT id, 'updated_before_created', created_at, updated_at FROM i WHE
 DISH_CURRENT_MERGE_SQL = f"SELECT {_DISH}, landed_at AS revised_at FROM {current('dish_csv', DDL['dish'])} c"
 MENU_ITEM_CURRENT_SQL = f"SELECT {_ITEM} FROM {_CUR_ITEM} c"
 
+DISH_HISTORY_SQL = f"""
+WITH r AS (SELECT *, ROW({_DISH}) IS DISTINCT FROM lag(ROW({_DISH})) OVER (PARTITION BY id ORDER BY landed_at, file_name, line_no) AS fresh
+  FROM {typed('dish_csv', DDL['dish'])} x WHERE id IS NOT NULL)
+SELECT {_DISH}, CAST(row_number() OVER w AS INTEGER) AS version_no, landed_at AS valid_from, lead(landed_at) OVER w AS valid_to
+FROM r WHERE fresh WINDOW w AS (PARTITION BY id ORDER BY landed_at, file_name, line_no)"""
+
 CONFLICTING_DISH_REVISIONS_SQL = f"""
 WITH r AS (SELECT * FROM {typed('dish_csv', DDL['dish'])} x WHERE id IS NOT NULL)
 SELECT id AS dish_id, count(DISTINCT ({_DISH.replace('id, ', '', 1)}, id)) AS versions, count(*) AS lines,
@@ -213,6 +222,18 @@ DUPLICATE_LINES_SQL = " UNION ALL ".join(
 _CUR_DISH = current("dish_csv", DDL["dish"])
 _CUR_PAGE = current("menu_page_csv", DDL["menu_page"])
 
+RESTAURANT_METRICS_SQL = f"""
+WITH m AS (SELECT id AS menu_id, upper(trim(location)) AS restaurant, {ymd_year('date')} AS year, lower(trim(currency)) = 'dollars' AS in_dollars
+  FROM {_CUR_MENU} c WHERE trim(location) <> ''),
+i AS (SELECT restaurant, m.menu_id, i.dish_id, CASE WHEN in_dollars THEN {plain_price('i.price')} END AS price
+  FROM {_CUR_ITEM} i JOIN {_CUR_PAGE} p ON i.menu_page_id = p.id JOIN m ON p.menu_id = m.menu_id),
+t AS (SELECT restaurant, dish_id AS top_dish_id FROM i WHERE dish_id IS NOT NULL GROUP BY restaurant, dish_id
+  QUALIFY row_number() OVER (PARTITION BY restaurant ORDER BY count(DISTINCT menu_id) DESC, dish_id) = 1),
+a AS (SELECT restaurant, count(*) AS menus, min(year) AS first_year, max(year) AS last_year FROM m GROUP BY restaurant),
+b AS (SELECT restaurant, count(*) AS items, count(DISTINCT dish_id) AS dishes, median(price) AS median_dollar_price FROM i GROUP BY restaurant)
+SELECT a.*, coalesce(items, 0) AS items, coalesce(dishes, 0) AS dishes, top_dish_id, median_dollar_price
+FROM a LEFT JOIN b USING (restaurant) LEFT JOIN t USING (restaurant)"""
+
 ITEM_ORPHANS_SQL = f"""
 SELECT i.id AS item_id, i.dish_id, i.menu_page_id, d.id IS NULL AS missing_dish, p.id IS NULL AS missing_page
 FROM {_CUR_ITEM} i LEFT JOIN {_CUR_DISH} d ON CAST(i.dish_id AS BIGINT) = d.id

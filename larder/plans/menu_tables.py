@@ -67,9 +67,10 @@ def current(spark: SparkSession, data_dir: str, table: str, contract: Contract |
     return latest_per_key(rows, ["id"]).select(*contract.names, "landed_at")
 
 
-def flat_items(spark: SparkSession, data_dir: str, with_dishes: bool = False) -> DataFrame:
-    """One row per current menu item with its page and menu attributes, and those
-    of its dish if asked for.
+def flat_items(spark: SparkSession, data_dir: str, with_dishes: bool = False,
+               item_table: str = "menu_item_csv") -> DataFrame:
+    """One row per current menu item of ``item_table`` with its page and menu attributes,
+    and those of its dish if asked for.
 
     Left joins starting from the items, so no item is lost; a missing
     page, menu or dish leaves that side's columns null. ``menu_id`` is the
@@ -78,7 +79,7 @@ def flat_items(spark: SparkSession, data_dir: str, with_dishes: bool = False) ->
     join partitions and turns joins against small current tables into
     broadcasts from their measured size.
     """
-    items = current(spark, data_dir, "menu_item_csv").select(
+    items = current(spark, data_dir, item_table, builtin_contract("menu_item")).select(
         F.col("id").alias("item_id"), "menu_page_id", "dish_id", "price", "created_at")
     pages = current(spark, data_dir, "menu_page_csv").select(
         F.col("id").alias("page_id"), "page_number", "menu_id")

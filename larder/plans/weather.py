@@ -57,20 +57,29 @@ def tornado_counts(df: DataFrame) -> DataFrame:
     return flagged_count(df, "tornado", tornado_month_key(F.col("month")), "month", "tornado_count")
 
 
+def _publish_tornado_counts(reports: DataFrame, table: str, location: str | None) -> DataFrame:
+    """The counts are computed and checkpointed first (any bad month fails the
+    job here), so a failure leaves the table's previous content in place."""
+    checkpoint_root(reports.sparkSession)
+    counts = tornado_counts(reports).checkpoint(eager=True)
+    replace_table(counts, table, location)
+    return read_table_fresh(reports.sparkSession, table)
+
+
 def monthly_tornado_counts(spark: SparkSession, data_dir: str, table: str = "monthly_tornado_counts",
-                           location: str | None = None, source_table: str | None = None) -> DataFrame:
-    """Count tornado reports per month and replace ``table`` with the counts.
+                           location: str | None = None) -> DataFrame:
+    """Count tornado reports per month and replace ``table`` with the counts."""
+    return _publish_tornado_counts(weather(spark, data_dir, ["month", "tornado"]), table,
+                                   location or fresh_output_dir(spark, "monthly-tornado"))
 
-    The reports are those of the catalog table ``source_table``, or else of ``data_dir``.
 
-    The counts are computed and checkpointed first (any bad month fails the
-    job here), so a failure leaves the table's previous content in place."""
-    checkpoint_root(spark)
-    columns = ["month", "tornado"]
-    reports = read_catalog(spark, source_table, columns) if source_table else weather(spark, data_dir, columns)
-    counts = tornado_counts(reports).checkpoint(eager=True)
-    replace_table(counts, table, location or fresh_output_dir(spark, "monthly-tornado"))
-    return read_table_fresh(spark, table)
+def tornado_counts_table_to_table(spark: SparkSession, source_table: str, table: str,
+                                  location: str | None = None) -> DataFrame:
+    """Count the tornado reports of one warehouse table per month and replace another with the counts.
+
+    Both names may include a database. Without ``location``, a new table's files stand in the
+    warehouse. A missing source table or database fails the job before anything is written."""
+    return _publish_tornado_counts(read_catalog(spark, source_table, ["month", "tornado"]), table, location)
 
 
 def monthly_weather_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,6 +56,11 @@ def read_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "avro_contracts", columns=["contract_name", "avsc"])
 
 
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files alone (``line``); large files are split over tasks."""
+    return spark.read.option("lineSep", "\n").text(path).select(F.regexp_replace("value", r"\r$", "").alias("line"))
+
+
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Landed text files as a line table; ``landed_at`` is a file's modification time.
 

@@ -2,6 +2,7 @@
 
 import itertools
 
+import pytest
 from pyspark.sql import functions as F
 
 from larder.functions.parse import civil_date
@@ -24,14 +25,16 @@ def _land(spark, path, lines):
     return str(path)
 
 
-def test_merging_files_one_by_one_equals_merging_them_at_once(spark, tmp_path):
-    whole = integrity.dish_current_merge(spark, _land(spark, tmp_path / "all", LINES), str(tmp_path / "whole"))
+@pytest.mark.parametrize("job,n_rows", [(integrity.dish_current_merge, 3), (integrity.dish_history, 6)])
+def test_merging_files_one_by_one_equals_merging_them_at_once(spark, tmp_path, job, n_rows):
+    whole = job(spark, _land(spark, tmp_path / "all", LINES), str(tmp_path / "whole"))
     expected = sorted(map(str, whole.collect()))
-    assert len(expected) == 3
+    assert len(expected) == n_rows
     files = {f: _land(spark, tmp_path / f, [x for x in LINES if x[0] == f]) for f in ("a.csv", "b.csv", "c.csv")}
     for n, order in enumerate(itertools.permutations(files)):
         for name in order:
-            merged = integrity.dish_current_merge(spark, files[name], str(tmp_path / f"out{n}"))
+            merged = job(spark, files[name], str(tmp_path / f"out{n}"))
+        merged = job(spark, files[name], str(tmp_path / f"out{n}"))  # the same file again changes nothing
         assert sorted(map(str, merged.collect())) == expected
 
 

@@ -22,6 +22,8 @@ CASES = [
     (cogroup_jobs.price_points_sum, menu_sql.PRICE_POINTS_SUM_SQL),
     (cogroup_jobs.dish_price_side_by_side, menu_sql.DISH_PRICE_SIDE_BY_SIDE_SQL),
     (restaurant.restaurant_product_build, menu_sql.RESTAURANT_PRODUCT_BUILD_SQL),
+    (restaurant.restaurant_product_plain, menu_sql.RESTAURANT_PRODUCT_PLAIN_SQL),
+    (menu_analytics.restaurant_metrics, menu_sql.RESTAURANT_METRICS_SQL),
     (menu_analytics.flat_menu_items, menu_sql.FLAT_MENU_ITEMS_SQL),
     (menu_analytics.dish_popularity_by_decade, menu_sql.DISH_POPULARITY_BY_DECADE_SQL),
     (menu_analytics.top_dishes_per_decade, menu_sql.TOP_DISHES_PER_DECADE_SQL),
@@ -40,6 +42,7 @@ CASES = [
     (menu_analytics.item_timestamp_anomalies, menu_sql.ITEM_TIMESTAMP_ANOMALIES_SQL),
     (menu_analytics.landing_lag_per_file, menu_sql.LANDING_LAG_PER_FILE_SQL),
     (integrity.dish_current_merge, menu_sql.DISH_CURRENT_MERGE_SQL),
+    (integrity.dish_history, menu_sql.DISH_HISTORY_SQL),
     (integrity.menu_item_current, menu_sql.MENU_ITEM_CURRENT_SQL),
     (integrity.conflicting_dish_revisions, menu_sql.CONFLICTING_DISH_REVISIONS_SQL),
     (integrity.duplicate_lines, menu_sql.DUPLICATE_LINES_SQL),

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from larder.plans.weather import monthly_tornado_counts, tornado_counts
+from larder.plans.weather import monthly_tornado_counts, tornado_counts, tornado_counts_table_to_table
 
 
 # Weather rows in these tests are made up, including malformed month text.
@@ -41,5 +41,10 @@ def test_table_is_replaced_and_kept_on_failure(spark, tmp_path):
 def test_reports_of_a_catalog_table_are_counted(spark, tmp_path):
     _rows(spark, [("7", True), ("07", True), ("8", False)]).write.mode("overwrite").option(
         "path", str(tmp_path / "source")).saveAsTable("reports_of_a_test")
-    got = monthly_tornado_counts(spark, "", "counts_of_a_test", str(tmp_path / "counts"), source_table="reports_of_a_test")
+    got = tornado_counts_table_to_table(spark, "default.reports_of_a_test", "counts_of_a_test", str(tmp_path / "counts"))
     assert [(r.month, r.tornado_count) for r in got.collect()] == [(7, 2)]
+    assert spark.table("reports_of_a_test").count() == 3
+    for source, target in (("no_such_reports", "counts_of_a_test"), ("reports_of_a_test", "no_such_database.counts")):
+        with pytest.raises(PySparkException):
+            tornado_counts_table_to_table(spark, source, target)
+    assert spark.table("counts_of_a_test").count() == 1
