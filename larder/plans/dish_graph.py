@@ -35,7 +35,7 @@ def _fold(s):
 def name_words(fold):
     """The folded name's distinct words with doubled letters collapsed: equal sets for
     names differing only in case, blanks, accents, punctuation, word order or doubled letters."""
-    return F.array_distinct(F.transform(F.split(fold, " "), lambda w: F.regexp_replace(w, r"(.)\1+", "$1")))
+    return F.array_distinct(F.transform(F.split(fold, " "), lambda w: F.regexp_replace(w, r"(\p{L})\1+", "$1")))
 
 
 def one_edit_keys(word):
@@ -54,8 +54,8 @@ def respelt_words(words: DataFrame, ratio: int = 20, shortest: int = 5) -> DataF
     where ``n`` is the number of names with the word.
 
     A word is a misspelling of its most frequent neighbour one edit away if that one stands in
-    ``ratio`` times as many names, or if the word stands in one name only. So
-    two common words such as boiled and broiled stay apart. Each word follows one neighbour at
+    ``ratio`` times as many names. So two common words such as boiled and broiled stay apart,
+    and so do two rare proper names. Each word follows one neighbour at
     most, so a rare word never bridges two common ones. Words with digits or
     fewer than ``shortest`` letters are left alone.
     """
@@ -64,7 +64,7 @@ def respelt_words(words: DataFrame, ratio: int = 20, shortest: int = 5) -> DataF
     # One neighbour per key is enough: the most frequent one of all keys of a word is wanted.
     best = keyed.groupBy("key").agg(F.max(F.struct("n", "word")).alias("best"))
     followed = keyed.join(best, "key").groupBy("word", "n").agg(F.max("best").alias("best")).filter(
-        (F.col("best.word") != F.col("word")) & ((F.col("n") == 1) | (F.col("best.n") >= ratio * F.col("n"))))
+        F.col("best.n") >= ratio * F.col("n"))
     return components_of_pairs(followed.select("word", F.col("best.word").alias("other")), "word", "other").select(
         F.col("node").alias("word"), F.col("component").alias("spelling"))
 

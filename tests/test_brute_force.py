@@ -189,7 +189,7 @@ def test_dish_menu_components_match_union_find(spark, data_root, folder):
 def test_fuzzy_clusters_match_names_with_words_respelt_one_by_one(spark, data_root, folder):
     from larder.plans.dish_graph import dish_name_fuzzy_clusters
     rows = dish_name_fuzzy_clusters(spark, f"{data_root}/{folder}").collect()
-    words = {r.name_key: {re.sub(r"(.)\1+", r"\1", w) for w in r.name_key.split(" ")} for r in rows}
+    words = {r.name_key: {re.sub(r"([^\W\d_])\1+", r"\1", w) for w in r.name_key.split(" ")} for r in rows}
     names_with = Counter(w for found in words.values() for w in found)
     near = {}
     for w in names_with:
@@ -201,8 +201,7 @@ def test_fuzzy_clusters_match_names_with_words_respelt_one_by_one(spark, data_ro
         if len(word) < 5 or not word.isalpha():
             return word
         n, best = max(max(near[key]) for key in {word, *(word[:i] + word[i + 1:] for i in range(len(word)))})
-        follows = best != word and (names_with[word] == 1 or n >= 20 * names_with[word])
-        return spelling(best) if follows else word
+        return spelling(best) if n >= 20 * names_with[word] else word
 
     members = {}
     for r in rows:

@@ -65,17 +65,19 @@ def test_a_long_chain_settles_in_few_rounds(spark, monkeypatch):
 
 def test_fuzzy_clusters_join_spelling_variants(spark, tmp_path):
     from larder.plans.dish_graph import dish_name_fuzzy_clusters
-    # dish names made up for the test: variants of two dishes and one unrelated
+    # dish names made up for the test: variants of two dishes, some unrelated ones, and two proper names
     names = ["Consommé Royale", "consomme royale", "Consome Royale", "Chicken Gumbo", "Chiken gumbo",
-             "Roast beef", "Lobster Newburg", "Gumbo, chicken", "Minced cheese", "Minced cocoa"]
+             "Roast beef", "Lobster Newburg", "Gumbo, chicken", "Minced cheese", "Minced cocoa",
+             "Soup à la Varnel", "Soup à la Karnel", *[f"Chicken no {n}" for n in range(20)]]
     lines = [("d.csv", i + 1, "2020-01-01 00:00:00", f'{i + 1},"{n}",,1,1,1900,1900,,') for i, n in enumerate(names)]
     df = spark.createDataFrame(lines, "file_name string, line_no bigint, landed_at string, line string") \
         .withColumn("landed_at", F.to_timestamp("landed_at"))
-    df.write.parquet(str(tmp_path / "dish_csv.parquet"))
+    df.filter("line_no <= 4").write.parquet(str(tmp_path / "dish_csv.parquet"))
+    df.filter("line_no > 4").write.parquet(str(tmp_path / "dish_spelling_csv.parquet"))
     got = {r.dish_id: r.cluster_id for r in dish_name_fuzzy_clusters(spark, str(tmp_path)).collect()}
     assert got[1] == got[2] == got[3] == 1
     assert got[4] == got[5] == got[8] == 4
-    assert got[6] == 6 and got[7] == 7 and got[9] == 9 and got[10] == 10
+    assert got[6] == 6 and got[7] == 7 and all(got[n] == n for n in range(9, 33))
 
 
 def test_common_words_one_letter_apart_stay_apart(spark):
