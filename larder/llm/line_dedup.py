@@ -1,17 +1,20 @@
-"""Deletion of repeated runs of text, by winnowing over line hashes.
-
-Texts are wrapped differently and passages are quoted from the middle of a line,
-so a line here is any ``line_words`` consecutive words. The hash of the line that
-starts at each word is computed; of every ``window`` neighbouring ones the least is
-selected. Two texts that share a run of ``line_words + window - 1`` words therefore
-share a selected line: that is guaranteed, however few lines are selected.
-
-Equal selected lines are joined with the first text that has them, and the match is
-extended both ways over the words around it, of which each selected line carries
-one byte of hash per word. A selected line covers the run up to the next one, so
-``window`` words on either side are enough. Later runs that are long enough are deleted.
-
-Lines that repeat within a task are settled there and leave one row for the shuffle,
+"""Deletion of repeated runs of text, by exact comparison of word ranges.
+
+A run is repeated where an earlier place holds the same ``min_words`` consecutive
+words; white space and line breaks don't count. Comparing the range that starts at
+each word would shuffle more than the texts themselves, so ranges are sifted first,
+by winnowing:
+
+1. Of the lines (``line_words`` consecutive words) within a range, the one with the
+   least hash stands for it. Equal ranges have equal lines, so a range whose line
+   stands nowhere else is no repeat. Neighbouring ranges mostly share their line,
+   so there are few lines to count.
+2. Lines found more than once are marked in a bitmap of fixed size, which every task
+   gets. Two lines may share a bit: that lets some more ranges through, and loses none.
+3. The ranges that remain meet by the hash of all their words. All but the first one
+   are deleted, whatever texts they stand in and whatever surrounds them.
+
+Ranges that repeat within a task are settled there and leave one row for the shuffle,
 so a passage that a third of all texts share meets in no more rows than there are tasks.
 """
 
@@ -29,8 +32,9 @@ from larder.llm.texts import carried, read_table, text_slices
 BASE, BASE_INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
 BYTE_VALUES = np.random.default_rng(11).integers(0, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-LINE_COLUMNS = ["line", "doc", "digest", "at", "before", "after", "context"]
-LINE_SCHEMA = "line long, doc long, digest long, at long, before long, after long, context binary"
+BITMAP_BITS = 27
+RANGE_COLUMNS = ["hash", "doc", "digest", "start", "stop"]
+RANGE_SCHEMA = "hash long, doc long, digest long, start int, stop int"
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -57,88 +61,102 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return _range_hashes(BYTE_VALUES[data], starts, stops), counts
 
 
-def selected_lines(texts: list[bytes], line_words: int, window: int) -> dict[str, np.ndarray]:
-    """The selected lines of some texts: hash, text number, first word, how many words
-    stand before and after it (``window`` at most), and a byte for each of these."""
-    words, counts = word_hashes(texts)
-    firsts = np.cumsum(counts) - counts
-    doc = np.repeat(np.arange(len(texts)), counts)
-    n, reach = len(words), line_words + window - 1
-    if n < reach:
-        at = np.zeros(0, np.int64)
-        lines = np.zeros(0, np.uint64)
-    else:
-        begin = np.arange(n - line_words + 1)
-        lines = _range_hashes(words, begin, begin + line_words)
-        whole = np.flatnonzero(doc[:n - reach + 1] == doc[reach - 1:])
-        views = np.lib.stride_tricks.sliding_window_view(lines, window)
-        least = np.concatenate([views[whole[i:i + 65536]].argmin(1) for i in range(0, len(whole), 65536)] or [whole])
-        at = np.unique(whole + least)
-    own = doc[at]
-    start = at - firsts[own]
-    padded = np.concatenate([np.zeros(window, np.uint8), (words >> np.uint64(56)).astype(np.uint8), np.zeros(window, np.uint8)])
-    # Words nearest to the line come first on either side.
-    around = np.r_[-1 - np.arange(window), line_words + np.arange(window)] + window
-    return {"line": lines[at].view(np.int64), "text": own, "at": start, "before": np.minimum(start, window),
-            "after": np.minimum(counts[own] - start - line_words, window), "context": padded[at[:, None] + around]}
-
-
-def _later_runs(rows: dict[str, np.ndarray], line_words: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For rows sorted by line and place: which rows repeat an earlier one, their
-    runs ``(start, stop)`` of words, and which rows are the first of their line."""
-    line = rows["line"]
-    new = np.r_[True, line[1:] != line[:-1]] if len(line) else np.zeros(0, bool)
-    first = np.maximum.accumulate(np.where(new, np.arange(len(line)), 0)) if len(line) else np.zeros(0, np.int64)
+def ranges_and_lines(words: np.ndarray, counts: np.ndarray, min_words: int, line_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first word of every range of ``min_words`` words within one text, the first
+    word of the line that stands for it, and that line's hash."""
+    doc = np.repeat(np.arange(len(counts)), counts)
+    if len(words) < min_words:
+        none = np.zeros(0, np.int64)
+        return none, none, none
+    begin = np.arange(len(words) - line_words + 1)
+    lines = _range_hashes(words, begin, begin + line_words)
+    ranges = np.flatnonzero(doc[:len(words) - min_words + 1] == doc[min_words - 1:])
+    views = np.lib.stride_tricks.sliding_window_view(lines, min_words - line_words + 1)
+    least = np.concatenate([views[ranges[i:i + 65536]].argmin(1) for i in range(0, len(ranges), 65536)] or [ranges])
+    return ranges, ranges + least, lines[ranges + least].view(np.int64)
+
+
+def repeated_lines(docs: DataFrame, min_words: int, line_words: int) -> np.ndarray:
+    """A bitmap, in bytes, of the lines that stand for ranges in more than one place."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in text_slices(batches):
+            _, at, line = ranges_and_lines(*word_hashes(texts), min_words, line_words)
+            # Ranges that share a line follow each other.
+            own = line[np.r_[True, at[1:] != at[:-1]]] if len(at) else line
+            found, times = np.unique(own, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times > 1)], names=["line", "more"])
+
+    lines = docs.select("text").mapInArrow(count, "line long, more boolean")
+    repeated = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.max("more").alias("more")).filter("n > 1 OR more")
+    bit = F.col("line").bitwiseAND((1 << BITMAP_BITS) - 1)
+    marks = repeated.groupBy(F.shiftright(bit, 6).cast("int").alias("at")).agg(
+        F.bit_or(F.expr("shiftleft(1L, CAST(line & 63 AS INT))")).alias("bits")).toArrow()
+    bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.int64)
+    bitmap[marks["at"].to_numpy()] = marks["bits"].to_numpy()
+    return bitmap.view(np.uint8)
+
+
+def _later(rows: dict[str, np.ndarray], min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """For ranges sorted by hash and place: which ones repeat an earlier range, and which are the first of their hash.
+
+    In one text, a range repeats only what stands wholly before it."""
+    new = np.r_[True, rows["hash"][1:] != rows["hash"][:-1]]
+    first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
     same_text = (rows["doc"] == rows["doc"][first]) & (rows["digest"] == rows["digest"][first])
-    # In one text, a run repeats only what stands wholly before it.
-    clear = np.where(same_text, rows["at"][first] + line_words, 0)
-    later = np.flatnonzero(~new & (rows["at"] >= clear))
-    origin = first[later]
-    equal = rows["context"][later] == rows["context"][origin]
-    sides = []
-    for name, part in (("before", equal[:, :window]), ("after", equal[:, window:])):
-        length = np.where(part.all(1), window, part.argmin(1))
-        sides.append(np.minimum(length, np.minimum(rows[name][later], rows[name][origin])))
-    start = np.maximum(rows["at"][later] - sides[0], clear[later])
-    return later, start, rows["at"][later] + line_words + sides[1], new
-
-
-def _batch(rows: dict[str, np.ndarray]) -> pa.RecordBatch:
-    context = rows["context"]
-    packed = pa.array([bytes(c) for c in context], pa.binary()) if len(context) else pa.array([], pa.binary())
-    return pa.RecordBatch.from_arrays([*[pa.array(rows[c], pa.int64()) for c in LINE_COLUMNS[:-1]], packed], names=LINE_COLUMNS)
-
-
-def _run_batch(doc: np.ndarray, digest: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.RecordBatch:
-    """Found runs in the form of lines: without a context, and spread by a hash of their own."""
+    return ~new & (~same_text | (rows["start"] - rows["start"][first] >= min_words)), new
+
+
+def _table(rows: dict[str, np.ndarray]) -> pa.RecordBatch:
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+    return pa.RecordBatch.from_arrays([pa.array(rows[c]).cast(t) for c, t in zip(RANGE_COLUMNS, types)], names=RANGE_COLUMNS)
+
+
+def _joined(rows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Found runs, joined where they overlap in one text. Each gets a hash of its own, to spread them."""
+    order = np.lexsort((rows["start"], rows["digest"], rows["doc"]))
+    doc, digest, start, stop = (rows[c][order] for c in RANGE_COLUMNS[1:])
+    # Runs of one call are equally long, so each one's end is the latest so far.
+    begins = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (digest[1:] != digest[:-1]) | (start[1:] > stop[:-1])][:len(doc)])
+    ends = np.r_[begins[1:], len(doc)][:len(begins)] - 1
+    doc, digest, start, stop = doc[begins], digest[begins], start[begins], stop[ends]
     spread = _mixed(doc.astype(np.uint64) * np.uint64(BASE) + start.astype(np.uint64)).view(np.int64)
-    values = [spread, doc, digest, start, stop, np.zeros(len(doc), np.int64)]
-    return pa.RecordBatch.from_arrays([*[pa.array(v, pa.int64()) for v in values], pa.nulls(len(doc), pa.binary())], names=LINE_COLUMNS)
+    return dict(zip(RANGE_COLUMNS, (spread, doc, digest, start, stop)))
 
 
-def repeated_runs(docs: DataFrame, line_words: int = 20, window: int = 31, settle_bytes: int = 32 << 20) -> DataFrame:
-    """``(doc, digest, start, stop)``: word ranges that an earlier place holds too.
+def repeated_runs(docs: DataFrame, min_words: int = 50, line_words: int = 20, settle_bytes: int = 32 << 20) -> DataFrame:
+    """``(doc, digest, start, stop)``: word ranges of ``min_words`` or more that an earlier place holds too.
 
-    ``docs`` has ``doc`` (a long that orders texts), ``digest`` (tells texts of one id apart) and ``text``."""
+    ``docs`` has ``doc`` (a long that orders texts), ``digest`` (tells texts of one id apart) and
+    ``text``. It is read twice, the first time at once."""
+    bitmap = docs.sparkSession.sparkContext.broadcast(repeated_lines(docs, min_words, line_words))
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        marked, held, size = bitmap.value, [], 0
 
         def settle() -> Iterator[pa.RecordBatch]:
-            rows = {c: np.concatenate([h[c] for h in held]) for c in LINE_COLUMNS}
-            order = np.lexsort((rows["at"], rows["digest"], rows["doc"], rows["line"]))
+            rows = {c: np.concatenate([h[c] for h in held]) for c in RANGE_COLUMNS}
+            if not len(rows["hash"]):
+                return
+            order = np.lexsort((rows["start"], rows["digest"], rows["doc"], rows["hash"]))
             rows = {c: v[order] for c, v in rows.items()}
-            later, start, stop, new = _later_runs(rows, line_words, window)
-            yield _run_batch(rows["doc"][later], rows["digest"][later], start, stop)
-            firsts = np.flatnonzero(new)
-            for i in range(0, len(firsts), 50_000):
-                yield _batch({c: v[firsts[i:i + 50_000]] for c, v in rows.items()})
+            later, _ = _later(rows, min_words)
+            yield _table(_joined({c: v[later] for c, v in rows.items()}))
+            # A range that is left has no end yet.
+            left = {c: v[~later] for c, v in rows.items()} | {"stop": np.zeros(np.count_nonzero(~later), np.int64)}
+            for i in range(0, len(left["hash"]), 100_000):
+                yield _table({c: v[i:i + 100_000] for c, v in left.items()})
 
         for batch, texts in text_slices(batches, limit=2 << 20):
-            rows = selected_lines(texts, line_words, window)
-            own = rows.pop("text")
-            rows["doc"], rows["digest"] = (batch.column(i).to_numpy()[own] for i in (0, 1))
-            held.append(rows)
+            words, counts = word_hashes(texts)
+            start, _, line = ranges_and_lines(words, counts, min_words, line_words)
+            bit = line & ((1 << BITMAP_BITS) - 1)
+            start = start[marked[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1]
+            own = np.repeat(np.arange(len(texts)), counts)[start]
+            place = start - (np.cumsum(counts) - counts)[own]
+            doc, digest = (batch.column(i).to_numpy()[own] for i in (0, 1))
+            held.append(dict(zip(RANGE_COLUMNS, (_range_hashes(words, start, start + min_words).view(np.int64), doc, digest,
+                                                 place, place + min_words))))
             size += sum(map(len, texts))
             if size > settle_bytes:
                 yield from settle()
@@ -147,28 +165,25 @@ def repeated_runs(docs: DataFrame, line_words: int = 20, window: int = 31, settl
             yield from settle()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carried_row = None
+        first = None
         for batch in batches:
-            found = batch.filter(batch.column(6).is_null())
-            if found.num_rows:
-                yield pa.RecordBatch.from_arrays([found.column(i) for i in (1, 2, 3, 4)], names=["doc", "digest", "start", "stop"])
-            batch = batch.filter(batch.column(6).is_valid())
-            if not batch.num_rows:
-                continue
-            rows = {c: batch.column(i).to_numpy(zero_copy_only=False) for i, c in enumerate(LINE_COLUMNS[:-1])}
-            rows["context"] = np.frombuffer(b"".join(batch.column(6).to_pylist()), np.uint8).reshape(-1, 2 * window)
-            if carried_row is not None:  # the line's first row may stand in the batch before
-                rows = {c: np.concatenate([carried_row[c], v]) for c, v in rows.items()}
-            later, start, stop, new = _later_runs(rows, line_words, window)
-            last = np.flatnonzero(new)[-1]
-            carried_row = {c: v[last:last + 1].copy() for c, v in rows.items()}
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(v, pa.int64()) for v in (rows["doc"][later], rows["digest"][later], start, stop)],
-                names=["doc", "digest", "start", "stop"])
-
-    lines = docs.select("doc", "digest", "text").mapInArrow(select, LINE_SCHEMA)
-    return lines.repartition("line").sortWithinPartitions("line", "doc", "digest", "at").mapInArrow(
-        compare, "doc long, digest long, start long, stop long")
+            rows = {c: batch.column(i).to_numpy().astype(np.int64) for i, c in enumerate(RANGE_COLUMNS)}
+            found = rows["stop"] > 0
+            settled = {c: v[found] for c, v in rows.items()}
+            rows = {c: v[~found] for c, v in rows.items()}
+            if len(rows["hash"]):
+                if first is not None:  # the hash's first range may stand in the batch before
+                    rows = {c: np.concatenate([first[c], v]) for c, v in rows.items()}
+                later, new = _later(rows, min_words)
+                last = np.flatnonzero(new)[-1]
+                first = {c: v[last:last + 1].copy() for c, v in rows.items()}
+                rows["stop"] = rows["start"] + min_words
+                settled = {c: np.concatenate([v, rows[c][later]]) for c, v in settled.items()}
+            yield _table(settled).select(RANGE_COLUMNS[1:])
+
+    ranges = docs.select("doc", "digest", "text").mapInArrow(select, RANGE_SCHEMA)
+    return ranges.repartition("hash").sortWithinPartitions("hash", "doc", "digest", "start").mapInArrow(
+        compare, "doc long, digest long, start int, stop int")
 
 
 def without_runs(text: bytes, runs: list[tuple[int, int]], min_words: int) -> tuple[bytes, int]:
@@ -203,11 +218,10 @@ def remove_repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     Of a run of ``min_words`` or more words that several places hold, the one in the text with
     the least id stays (ids that aren't whole numbers are ordered by their hash, null ids come last). Rows
     with equal id and text are one document and stay equal. White space is free to differ; a null text stays
-    null, and a text that is one long copy becomes empty. At a run's end, a neighbouring word goes too if its
-    hash byte happens to agree, once in 256 ends."""
+    null, and a text that is one long copy becomes empty. ``docs`` must be stored or repeatable."""
     rows = carried(docs, text).select("row", "text", _order(f"row.{doc_id}", docs.schema[doc_id].dataType.typeName()).alias("doc"),
                                       F.xxhash64("text").alias("digest"))
-    runs = repeated_runs(rows.select("doc", "digest", "text"), line_words, min_words - line_words + 1)
+    runs = repeated_runs(rows.select("doc", "digest", "text"), min_words, line_words)
     listed = runs.groupBy("doc", "digest").agg(F.collect_set(F.struct("start", "stop")).alias("runs"))
     # The text is shuffled once, within its row.
     joined = rows.drop("text").join(listed, ["doc", "digest"], "left").select(

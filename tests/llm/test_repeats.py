@@ -25,14 +25,22 @@ def test_planted_passages_go_and_the_first_copy_stays(spark):
         cuts.append(own if i >= 7 and number != 4 else own[:at] + held + own[at:])
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id int, text string, doc string").repartition(5)
     got = {r.doc_id: r for r in line_dedup.remove_repeated_runs(docs).select("row.doc_id", "new_text", "n_removed").collect()}
-    missed = 0
     for i, expected in enumerate(cuts):
         words = got[i].new_text.split()
         assert len(words) + got[i].n_removed == len(texts[i].split())
-        # The word next to a run's end goes with it when one byte of its hash agrees by chance.
-        assert len(expected) - 2 <= len(words) <= len(expected)
-        missed += words != expected
-    assert missed <= 6
+        assert words == expected
+
+
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_a_first_text_with_a_part_of_a_passage_hides_no_copy(spark, partitions):
+    rnd = random.Random(8)
+    for trial in range(3):
+        passage = _words(rnd, 60)
+        texts = [_words(rnd, 40) + passage[:49] + _words(rnd, 40), _words(rnd, 30) + passage + _words(rnd, 30),
+                 _words(rnd, 35) + passage + _words(rnd, 35), passage[5:58] + _words(rnd, 9)]
+        docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id int, text string").repartition(partitions, "doc_id")
+        got = {r[0]: r[1].split() for r in line_dedup.remove_repeated_runs(docs).select("row.doc_id", "new_text").collect()}
+        assert got == {0: texts[0], 1: texts[1], 2: texts[2][:35] + texts[2][95:], 3: texts[3][53:]}
 
 
 def test_odd_rows(spark):
