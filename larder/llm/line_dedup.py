@@ -186,15 +186,14 @@ def repeated_runs(docs: DataFrame, min_words: int = 50, line_words: int = 20, se
         compare, "doc long, digest long, start int, stop int")
 
 
-def without_runs(text: bytes, runs: list[tuple[int, int]], min_words: int) -> tuple[bytes, int]:
-    """``text`` without the words in ``runs`` that, joined where they touch, are ``min_words`` or longer."""
+def without_runs(text: bytes, runs: list[tuple[int, int]]) -> tuple[bytes, int]:
+    """``text`` without the words in ``runs``, and how many these are."""
     joined: list[list[int]] = []
     for start, stop in sorted(runs):
         if joined and start <= joined[-1][1]:
             joined[-1][1] = max(joined[-1][1], stop)
         else:
             joined.append([start, stop])
-    joined = [run for run in joined if run[1] - run[0] >= min_words]
     if not joined:
         return text, 0
     blank = BLANK[np.frombuffer(b" " + text, np.uint8)]
@@ -231,7 +230,7 @@ def remove_repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
         for batch, texts in text_slices(batches):
             results = []
             for value, found, known in zip(texts, batch.column(2).to_pylist(), batch.column(1).is_valid().to_pylist()):
-                new, removed = without_runs(value, [(r["start"], r["stop"]) for r in found or ()], min_words)
+                new, removed = without_runs(value, [(r["start"], r["stop"]) for r in found or ()])
                 results.append((new if known else None, removed))
             new, removed = zip(*results)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(new, pa.binary()).cast(pa.string()), pa.array(removed, pa.int64())],

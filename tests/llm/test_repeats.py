@@ -43,6 +43,17 @@ def test_a_first_text_with_a_part_of_a_passage_hides_no_copy(spark, partitions):
         assert got == {0: texts[0], 1: texts[1], 2: texts[2][:35] + texts[2][95:], 3: texts[3][53:]}
 
 
+def test_neighbouring_short_repeats_from_different_texts_stay(spark):
+    rnd = random.Random(5)
+    rows = []
+    for i in range(0, 24, 3):
+        one, other = _words(rnd, 40), _words(rnd, 40)
+        rows += [(i, _words(rnd, 30) + one + _words(rnd, 30)), (i + 1, _words(rnd, 30) + other + _words(rnd, 30)),
+                 (i + 2, _words(rnd, 30) + one + other + _words(rnd, 30))]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id int, text string")
+    assert line_dedup.remove_repeated_runs(docs).filter("n_removed > 0").isEmpty()
+
+
 def test_odd_rows(spark):
     rnd = random.Random(9)
     run = " ".join(_words(rnd, 60))
