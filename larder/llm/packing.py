@@ -18,6 +18,7 @@ over many tasks, and a sequence never holds more than ``capacity`` pieces.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from base64 import b64decode
@@ -40,14 +41,17 @@ PIECE_COLUMNS = "piece int, start long, length long, ids_crc32 long, ids binary"
 @lru_cache
 def load_encoder(path: str):
     """A function from a text to its token ids: ``path`` is a tokenizer's JSON
-    file, or a byte-level BPE's file of ranks, which encodes about three times as fast."""
+    file, or a byte-level BPE's file of ranks, which encodes about three times as fast.
+    The JSON file of the same name beside the ranks lists the added tokens, which have no rank."""
     if path.endswith(".tiktoken"):
         import tiktoken
 
         with open(path, "rb") as lines:
             ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        coder = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        return coder.encode_ordinary
+        with open(f"{path.removesuffix('.tiktoken')}.json", encoding="utf-8") as described:
+            added = {token["content"]: token["id"] for token in json.load(described)["added_tokens"]}
+        coder = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+        return lambda text: coder.encode(text, allowed_special="all")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)

@@ -120,6 +120,15 @@ def test_proximity_finds_shuffled_words(spark):
     assert got == {1: ["7"], 2: []}
 
 
+def test_added_tokens_have_one_id_in_either_file():
+    folder = os.environ["TOKENIZER_DIR"]
+    ranks, described = (packing.load_encoder(f"{folder}/byte_bpe_50k.{kind}") for kind in ("tiktoken", "json"))
+    # made-up texts that hold the marker of a text's end
+    for text in ("one<|endoftext|>two", " <|endoftext|> \n<|endoftext|><|endoftext|>", "<|endoftext|", "<|endoftext |>"):
+        assert [*ranks(text)] == [*described(text)]
+    assert [*ranks("<|endoftext|>")] == [50256]
+
+
 def test_pieces_and_sequences_are_whole(docs, texts):
     folder = os.environ["TOKENIZER_DIR"]
     encode = packing.load_encoder(f"{folder}/byte_bpe_50k.json")
