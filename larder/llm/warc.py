@@ -1,7 +1,9 @@
-"""WARC archives: a writer with revisit records and a splittable reader.
+"""WARC archives: a writer with revisit records and a reader.
 
-Each record is a gzip member of its own, so an archive can be read from any
-member on. The reader is a text scan whose line separator is the start of a
+Spark decompresses files named ``*.gz`` by itself, each in one task; these are cut at
+the start of their records. Archives of any other name, such as the writer's, are
+read in splits: each record is a gzip member of its own, so an archive can be read
+from any member on. That reader is a text scan whose line separator is the start of a
 gzip header: Spark cuts archives into byte ranges, every task looks for that
 mark in its range and owns the records that start inside. A mark can also occur
 within compressed data, so each candidate is decoded: one that doesn't begin a
@@ -16,7 +18,8 @@ from __future__ import annotations
 import base64
 import hashlib
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +28,10 @@ from pyspark.sql import functions as F
 from larder.llm.texts import read_table, text_slices
 from larder.session import fresh_output_dir
 
-# A gzip member without optional header fields starts with these bytes.
-MEMBER_START = b"\x1f\x8b\x08\x00"
+MEMBER_START = b"\x1f\x8b\x08"
+RECORD_START = b"WARC/1."
+# Spark's file filters can't negate a whole suffix.
+NAMED_GZ, NOT_NAMED_GZ = "*.gz", "{?,??,*[^z],*[^g]z,*[^.]gz}"
 PAGE_URN = "urn:page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_COLUMNS = ("page_id string, record_type string, refers_to string, url string, "
@@ -54,19 +59,47 @@ def record(page_id: str | None, url: str | None, payload: bytes, refers_to: str
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def header_fields(head: bytes) -> dict[str, str]:
+    """The fields of a record's header, by their names in lower case."""
+    pairs = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, colon, value in pairs if colon}
+
+
+def whole_records(parts: Iterable[bytes]) -> Iterator[bytes]:
+    """The records of decompressed archives that were cut at every ``RECORD_START``, also at those within a record."""
+    data, size = bytearray(), None
+    for part in parts:
+        if not data and not part.strip():
+            continue  # what stands before an archive's first record
+        data += RECORD_START + part
+        if size is None and (head := data.find(b"\r\n\r\n")) >= 0:
+            size = head + 4 + int(header_fields(data[:head])["content-length"])
+        if size is not None and len(data) >= size:
+            yield bytes(data)
+            data, size = bytearray(), None
+    if data:
+        raise ValueError("an archive ends within a record")
+
+
 def parse_record(data: bytes, with_payload: bool) -> tuple:
-    """The values of ``RECORD_COLUMNS``. A response's payload is held against its digest."""
+    """The values of ``RECORD_COLUMNS``. A response's payload is held against its digest, if it has one.
+
+    Records that hold no HTTP message are all payload."""
     head, _, rest = data.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode("utf-8", "replace").split("\r\n")[1:] if ": " in line)
-    http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    size = int(http.lower().partition(b"content-length: ")[2].partition(b"\r\n")[0])
-    digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
-    response = fields["WARC-Type"] == "response"
-    if response and hashlib.sha1(payload).hexdigest() != digest:
-        raise ValueError(f"record {fields['WARC-Record-ID']} doesn't match its digest")
-    page, other = (fields.get(k, "<>")[1:-1].removeprefix(PAGE_URN) or None for k in ("WARC-Record-ID", "WARC-Refers-To"))
-    return (page, fields["WARC-Type"], other, fields.get("WARC-Target-URI"), size, digest,
-            payload if response and with_payload else None)
+    fields = header_fields(head)
+    http, payload = b"", rest[:int(fields["content-length"])]
+    if fields.get("content-type", "").startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+    kind, size = fields["warc-type"], len(payload)
+    if kind == "revisit":
+        stated = header_fields(http).get("content-length")
+        size = int(stated) if stated else None
+    algorithm, _, stated = fields.get("warc-payload-digest", "").partition(":")
+    digest = base64.b32decode(stated).hex() if algorithm == "sha1" else None
+    if kind == "response" and digest and hashlib.sha1(payload).hexdigest() != digest:
+        raise ValueError(f"record {fields['warc-record-id']} doesn't match its digest")
+    page, other = (fields.get(k, "<>")[1:-1].removeprefix(PAGE_URN) or None for k in ("warc-record-id", "warc-refers-to"))
+    return (page, kind, other, fields.get("warc-target-uri"), size, digest, payload if kind == "response" and with_payload else None)
 
 
 def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", shared_bytes: int = 1000) -> None:
@@ -101,8 +134,14 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
 def read_archives(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
     """The records of all gzipped WARC files in ``path``, as ``RECORD_COLUMNS``.
 
-    A revisit has no payload, but its size and digest. A damaged record fails the job."""
-    marks = spark.read.option("encoding", "ISO-8859-1").option("lineSep", MEMBER_START.decode("latin-1")).text(path)
+    Only responses have a payload; a revisit has its size and digest. A damaged record fails the job."""
+
+    def cut(mark: bytes, names: str) -> DataFrame:
+        lines = spark.read.option("encoding", "ISO-8859-1").option("lineSep", mark.decode("latin-1"))
+        return lines.option("pathGlobFilter", names).text(path).select(F.col("value").cast("binary"))
+
+    def decompressed(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+        return whole_records(part for batch in batches for part in batch.column(0).to_pylist())
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
         open_member, parts = None, []
@@ -130,14 +169,14 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
         if open_member is not None:
             raise ValueError("an archive ends within a record")
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parse(records: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
         types = [pa.string()] * 4 + [pa.int64(), pa.string(), pa.binary()]
 
         def table() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
                                               names=[c.split()[0] for c in RECORD_COLUMNS.split(", ")])
-        for data in members(batches):
+        for data in records(batches):
             rows.append(parse_record(data, with_payload))
             held += len(rows[-1][-1] or b"") + 200
             if held > 8 << 20:
@@ -146,7 +185,8 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
         if rows:
             yield table()
 
-    return marks.select(F.col("value").cast("binary")).mapInArrow(parse, RECORD_COLUMNS)
+    return cut(MEMBER_START, NOT_NAMED_GZ).mapInArrow(partial(parse, members), RECORD_COLUMNS).unionAll(
+        cut(RECORD_START, NAMED_GZ).mapInArrow(partial(parse, decompressed), RECORD_COLUMNS))
 
 
 def archived_pages(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

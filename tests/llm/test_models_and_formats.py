@@ -71,6 +71,25 @@ def test_a_member_start_within_a_member_is_no_record(spark, tmp_path):
     assert sorted(r.page_id for r in warc.read_archives(spark, str(tmp_path / "a.warc.gz")).collect()) == ["1", "1", "2"]
 
 
+@pytest.mark.parametrize("name", ["a.warc.gz", "a.warc", "z"])
+def test_archives_of_any_name_and_gzip_header_are_read(spark, tmp_path, name):
+    import gzip
+    import io
+    info = b"WARC/1.0\r\nWARC-Type: warcinfo\r\nWARC-Record-ID: <urn:uuid:0>\r\nContent-Length: 6\r\n\r\na: b\r\n\r\n\r\n"
+    payloads = [b"x", b"WARC/1.0 WARC/1.WARC/1.", b"", b"long " * 100_000]
+    for part in ("", "b"):
+        with open(tmp_path / f"{part}{name}", "wb") as archive:
+            for data in [info, *[warc.record(str(i), "u", p, None, "1970-01-01T00:00:00Z") for i, p in enumerate(payloads)]]:
+                member = io.BytesIO()
+                with gzip.GzipFile("page.warc", "wb", fileobj=member) as packer:  # its header holds this name
+                    packer.write(data)
+                archive.write(member.getvalue())
+    for path, times in ((tmp_path, 2), (tmp_path / name, 1)):
+        got = warc.read_archives(spark, str(path)).collect()
+        assert sorted(r.payload for r in got if r.record_type == "response") == sorted(payloads * times)
+        assert len(got) == 5 * times
+
+
 def test_grammar_weighs_clauses():
     lexicon = toxicity.Lexicon()
     kinds = {text: [kind for kind, _ in lexicon.clauses(text)] for text in (
