@@ -1,30 +1,28 @@
 """Language-model scoring by prediction by partial matching.
 
 A text's code length is the sum of its tokens' (white-space separated words and
-one end). For each token the contexts are tried from the longest to the shortest,
-and what a context predicted in vain is ruled out below it:
+one end). Each token is predicted in two steps:
 
-1. the two words before it, as this text used them earlier (adaptive);
-2. the whole word, as the training texts hold it;
-3. spelling: a trie of byte contexts within the word, of order 4 to 0, learnt
-   from the distinct training words, with symbol exclusion (pretrained).
+1. by the two words before it, as this text used them earlier (adaptive);
+2. failing that, byte by byte, by the ``ORDER`` bytes before each one, also over word
+   boundaries, as the training texts continue them (pretrained). A context that never
+   saw the byte escapes to the next shorter one, where the bytes it did see are ruled out.
 
 Each step's escape has a probability of its own, so scores of all tokens sum to 1 at most.
 
-All training texts count. The words that make up most tokens are few (at most
-``FREQUENT`` words can each hold over one ``FREQUENT``-th of all tokens) and are sent to
-every task; the long tail of rare words is joined by word.
+All training texts count, and all that they hold. Byte runs and words are counted and
+scored as tables. The most frequent ones are sent to every task, the others are joined.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.texts import carried, id_remainder, read_table, text_slices
@@ -32,13 +30,13 @@ from larder.session import materialize
 
 END = b""
 FREQUENT = 400_000
-ORDER = 4
-MAX_TRIE_NODES = 1_000_000
+ORDER = 5
+SHARED_RUNS = 4_000_000
 
 
 def count_words(docs: DataFrame, text: str = "text", training: str = "training") -> DataFrame:
-    """``(word, count)``: every word of ``docs``, and how often the rows marked as ``training`` hold it."""
-    rows = docs.select(F.col(text).cast("string").alias("text"), F.col(training).alias("training"))
+    """``(word, count)``: every word of the rows of ``docs`` marked as ``training``, and how often they hold it."""
+    rows = docs.filter(F.col(training)).select(F.col(text).cast("string").alias("text"))
 
     def table(counts: Counter) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())],
@@ -46,14 +44,10 @@ def count_words(docs: DataFrame, text: str = "text", training: str = "training")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter()
-        for batch, texts in text_slices(batches):
-            for value, learn in zip(texts, batch.column(1).to_pylist()):
-                if learn:
-                    counts.update(value.lower().split())
-                    counts[END] += 1
-                else:
-                    for word in {*value.lower().split(), END}:
-                        counts.setdefault(word, 0)
+        for _, texts in text_slices(batches):
+            for value in texts:
+                counts.update(value.lower().split())
+                counts[END] += 1
             if len(counts) > 1_000_000:
                 yield table(counts)
                 counts = Counter()
@@ -62,85 +56,118 @@ def count_words(docs: DataFrame, text: str = "text", training: str = "training")
     return rows.mapInArrow(count, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def spelling_counts(words: DataFrame, order: int = ORDER) -> DataFrame:
-    """``(gram, count)``: byte runs of 1 to ``order + 1`` bytes in distinct words, each
-    standing between blanks. A run is a context and the byte that follows it."""
+def byte_runs(texts: list[list[bytes]], order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte of some texts, given as words: the number made of the ``order`` bytes
+    before it and itself, and which token it belongs to.
+
+    A blank ends each word and a line feed each text; line feeds also stand before it."""
+    start = b"\n" * order
+    parts = [start + b" ".join([*words, b"\n"]) for words in texts]
+    data = np.frombuffer(b"".join(parts), np.uint8)
+    runs = np.zeros(max(0, len(data) - order), np.int64)
+    for i in range(order + 1):
+        runs = runs << 8 | data[i:len(data) - order + i]
+    firsts = np.cumsum([0, *map(len, parts)])[1:-1]
+    own = np.ones(len(runs), bool)
+    own[(firsts[:, None] - order + np.arange(order)).ravel()] = False
+    runs = runs[own]
+    ends = np.isin(runs & 255, (10, 32))
+    return runs, np.cumsum(ends) - ends
+
+
+def count_runs(docs: DataFrame, text: str = "text", training: str = "training") -> DataFrame:
+    """``(run, count)``: every byte run of ``docs``, and how often the rows marked as ``training`` hold it."""
+    rows = docs.select(F.col(text).cast("string").alias("text"), F.col(training).alias("training"))
+
+    def merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        runs, place = np.unique(np.concatenate([r for r, _ in held]), return_inverse=True)
+        return runs, np.bincount(place, np.concatenate([n for _, n in held]), len(runs)).astype(np.int64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            joined = np.frombuffer(b" " + b" ".join(batch.column(0).to_pylist()) + b" ", np.uint8)
-            blank = joined == 32
-            code, inner = np.zeros(len(joined), np.int64), np.zeros(len(joined), bool)
-            for size in range(1, order + 2):
-                # A run may begin or end with a blank, but not go over one.
-                code = (code[:len(joined) - size + 1] << 8) | joined[size - 1:]
-                if size > 2:
-                    inner = inner[:len(code)] | blank[size - 2:len(joined) - 1]
-                kept = code if size < 3 else code[~inner]
-                grams, times = np.unique(kept, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([int(g).to_bytes(size, "big") for g in grams], pa.binary()), pa.array(times, pa.int64())],
-                    names=["gram", "count"])
-                inner = inner[:len(code)]
-
-    return words.select("word").mapInArrow(count, "gram binary, count long").groupBy("gram").agg(F.sum("count").alias("count"))
-
-
-class SpellingTrie:
-    """Byte contexts with what followed them; spells words by partial matching."""
-
-    def __init__(self, grams: list[tuple[bytes, int]], order: int = ORDER):
-        self.order = order
-        self.after: dict[bytes, dict[int, int]] = defaultdict(dict)
-        for gram, times in grams:
-            self.after[gram[:-1]][gram[-1]] = times
-
-    def log10(self, word: bytes) -> float:
-        """The log10 probability of spelling ``word`` and then a blank."""
-        line, total = b" " + word + b" ", 0.0
-        for i in range(1, len(line)):
-            excluded: set[int] = set()
-            for size in range(min(self.order, i), -1, -1):
-                seen = self.after.get(line[i - size:i])
-                if not seen:
-                    continue
-                fresh = {b: n for b, n in seen.items() if b not in excluded} if excluded else seen
-                if not fresh:
-                    continue
-                # As many escapes as different bytes followed this context.
-                whole = sum(fresh.values()) + len(fresh)
-                if line[i] in fresh:
-                    total += math.log10(fresh[line[i]] / whole)
-                    break
-                total += math.log10(len(fresh) / whole)
-                excluded |= fresh.keys()
-            else:
-                total -= math.log10(max(1, 256 - len(excluded)))
-        return total
-
-
-def word_scores(words: DataFrame, base: Column) -> tuple[DataFrame, int]:
-    """``(word, count, base, model)`` with log10 probabilities, and how many training tokens there are.
-
-    The escape from known words is as likely as a training token was a word's only one."""
-    known = words.filter("count > 0")
-    total, kinds, singles = known.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1)),
-                                      F.count_if(F.col("count") == 1)).first()
-    grams = spelling_counts(known.filter(F.octet_length("word") > 0)).orderBy(F.desc("count"), "gram").limit(MAX_TRIE_NODES)
-    trie = words.sparkSession.sparkContext.broadcast([(bytes(r[0]), r[1]) for r in grams.collect()])
-    escape = (singles + 1) / (total + singles + 1)
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        speller = SpellingTrie(trie.value)
-        for batch in batches:
-            scores = [speller.log10(w) + math.log10(escape) for w in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(scores, pa.float64())],
-                                             names=["word", "count", "model"])
-
-    spelled = words.filter("count = 0").mapInArrow(spell, "word binary, count long, model double")
-    whole = known.withColumn("model", F.log10(F.col("count") / F.lit(float(total + singles + 1))))
-    unit = F.lit(total + 0.1 * (kinds + 1))
-    return whole.unionByName(spelled).select("word", "count", F.log10((F.col("count") + base) / unit).alias("base"), "model"), total
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        for batch, texts in text_slices(batches, limit=4 << 20):
+            learn = batch.column(1).to_pylist()
+            for wanted in (True, False):
+                chosen = [t.lower().split() for t, flag in zip(texts, learn) if bool(flag) == wanted]
+                if chosen:
+                    runs, times = np.unique(byte_runs(chosen)[0], return_counts=True)
+                    held.append((runs, times * wanted))
+            if sum(len(r) for r, _ in held) > 4_000_000:
+                held = [merged(held)]
+                if len(held[0][0]) > 2_000_000:
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, held.pop())], names=["run", "count"])
+        if held:
+            yield pa.RecordBatch.from_arrays([*map(pa.array, merged(held))], names=["run", "count"])
+
+    return rows.mapInArrow(count, "run long, count long").groupBy("run").agg(F.sum("count").alias("count"))
+
+
+def run_log10(runs: np.ndarray, counts: np.ndarray, pairs: np.ndarray, order: int = ORDER) -> np.ndarray:
+    """The log10 probability of each run's last byte after the others.
+
+    ``runs`` are distinct. Where they hold a context of two bytes, they hold all runs with
+    it; ``pairs[a, b]`` is how often byte ``b`` followed ``a``."""
+    before, byte = runs >> 8 & 255, runs & 255
+    single = pairs.sum(0)
+    score, unseen = np.zeros(len(runs)), np.ones(len(runs), bool)
+    kinds_above, above = np.zeros(len(runs), np.int64), None
+    for size in range(order, -1, -1):
+        # How often the byte, and any byte, followed this context, and how many different ones did.
+        if size > 1:
+            grams, one, place = np.unique(runs & ((1 << 8 * (size + 1)) - 1), return_index=True, return_inverse=True)
+            times = np.bincount(place, counts, len(grams))
+            _, context = np.unique(grams >> 8, return_inverse=True)
+            seen, whole = times[place], np.bincount(context, times)[context][place]
+            kinds = np.bincount(context, times > 0)[context][place].astype(np.int64)
+        elif size:
+            seen, whole, kinds = pairs[before, byte], pairs.sum(1)[before], (pairs > 0).sum(1)[before]
+        else:
+            seen, whole, kinds = single[byte], np.full(len(runs), single.sum()), np.full(len(runs), np.count_nonzero(single))
+        # What the longer context saw is ruled out here.
+        if above is None:
+            left = whole
+        elif size:
+            first, group, back, known = above
+            left = whole - np.bincount(group, seen[first] * known)[group][back]
+        else:
+            left = whole - ((pairs > 0) @ single)[before]
+        fresh = kinds - kinds_above
+        tried = unseen & (fresh > 0)
+        found = tried & (seen > 0)
+        # As many escapes as different bytes followed this context.
+        score[tried] += np.log10(np.where(found, seen, fresh)[tried] / (left + fresh)[tried])
+        unseen &= ~found
+        kinds_above = kinds
+        above = (one, context, place, times > 0) if size > 1 else ()
+    return score - np.where(unseen, np.log10(np.maximum(1, 256 - kinds_above)), 0)
+
+
+def run_scores(runs: DataFrame) -> DataFrame:
+    """``(run, count, model)`` with log10 probabilities, from stored ``(run, count)``."""
+    pairs = np.zeros((256, 256), np.int64)
+    for pair, times in runs.groupBy(F.col("run").bitwiseAND(0xFFFF)).agg(F.sum("count")).collect():
+        pairs[pair >> 8, pair & 255] = times
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches if b.num_rows]
+        if held:
+            run, count = map(np.concatenate, zip(*held))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (run, count, run_log10(run, count, pairs)))], names=["run", "count", "model"])
+
+    # All contexts of two bytes or more that a run needs end with the same two.
+    ending = F.shiftright("run", 8).bitwiseAND(0xFFFF)
+    return runs.repartition(ending).mapInArrow(score, "run long, count long, model double")
+
+
+def least_shared_count(runs: DataFrame, limit: int) -> int:
+    """The least count from which on at most ``limit`` runs are left."""
+    held, least = 0, None
+    for count, kinds in runs.groupBy("count").agg(F.count(F.lit(1))).orderBy(F.desc("count")).collect():
+        held += kinds
+        if held > limit:
+            return count + 1 if least is None else least
+        least = count
+    return 0
 
 
 def repeats(words: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -175,55 +202,70 @@ def score_texts(docs: DataFrame, text: str = "text", training: str = "training")
 
     Scores are log10 probabilities; the base model knows single words only. Rows marked
     as ``training`` are learnt from and scored like the others. A null or empty text is
-    one end. Without training rows every word is spelled."""
-    words, train_tokens = word_scores(materialize(count_words(docs, text, training), "lm-words"), F.lit(0.1))
-    words = materialize(words, "lm-word-scores")
+    one end. ``docs`` must be stored or repeatable."""
+    words = materialize(count_words(docs, text, training), "lm-words")
+    train_tokens, kinds = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
+    unit = train_tokens + 0.1 * (kinds + 1)
+    words = words.withColumn("base", F.log10((F.col("count") + 0.1) / F.lit(unit)))
     frequent = F.col("count") > train_tokens / FREQUENT
-    shared = docs.sparkSession.sparkContext.broadcast(
-        {bytes(r.word): (r.base, r.model) for r in words.filter(frequent).collect()})
+    runs = materialize(run_scores(materialize(count_runs(docs, text, training), "lm-runs")), "lm-run-scores")
+    least = least_shared_count(runs, SHARED_RUNS)
+    common = runs.filter(F.col("count") >= least).select("run", "model").orderBy("run").toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast((
+        {bytes(r.word): r.base for r in words.filter(frequent).collect()}, common["run"].to_numpy(), common["model"].to_numpy()))
     rows = carried(docs, text).withColumn("id", F.monotonically_increasing_id())
-    schema = (f"row {rows.schema['row'].dataType.simpleString()}, id long, word binary, times long, spelled long, "
+    schema = (f"row {rows.schema['row'].dataType.simpleString()}, id long, word binary, times long, "
               "n_tokens long, n_known long, base_score double, score double")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        names = [c.split()[0] for c in ("row", "id", "word", "times", "spelled", "n_tokens", "n_known", "base_score", "score")]
-        for batch, texts in text_slices(batches):
+        known, run_table, run_model = shared.value
+        names = [c.split()[0] for c in ("row", "id", "word", "times", "n_tokens", "n_known", "base_score", "score")]
+        for batch, texts in text_slices(batches, limit=4 << 20):
             index: dict[bytes, int] = {}
-            number, counts, parts = index.setdefault, [], []
-            for value in texts:
-                found = value.lower().split()
-                found.append(END)
-                counts.append(len(found))
-                parts.append(np.array([number(w, len(index)) for w in found], np.int64))
+            number, split = index.setdefault, [value.lower().split() for value in texts]
+            counts = [len(found) + 1 for found in split]
+            parts = [np.array([number(w, len(index)) for w in (*found, END)], np.int64) for found in split]
             token, doc = np.concatenate(parts), np.repeat(np.arange(len(texts)), counts)
             hit, cost = repeats(token, doc)
-            table = np.array([known.get(w, (np.nan, np.nan)) for w in index])
-            rare = np.isnan(table[:, 0])[token]
-            values = np.nan_to_num(table)
-            sums = [np.bincount(doc, w, len(texts)) for w in (~rare, values[token, 0], cost + np.where(hit, 0, values[token, 1]))]
+            run, owner = byte_runs(split)
+            run, owner = run[~hit[owner]], doc[owner[~hit[owner]]]
+            distinct, place = np.unique(run, return_inverse=True)
+            at = np.minimum(np.searchsorted(run_table, distinct), max(0, len(run_table) - 1))
+            there = run_table[at] == distinct if len(run_table) else np.zeros(len(distinct), bool)
+            model = np.where(there, run_model[at], 0.0) if len(run_table) else np.zeros(len(distinct))
+            table = np.array([known.get(w, np.nan) for w in index])
+            rare = np.isnan(table)[token]
+            sums = [np.bincount(doc, w, len(texts)) for w in (~rare, np.nan_to_num(table)[token], cost)]
+            sums[2] += np.bincount(owner, model[place], len(texts))
             ids = batch.column(2).to_numpy()
             zero = np.zeros(len(texts), np.int64)
             # No word holds a blank, so these keys meet nothing in the join and stay spread out.
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(ids), pa.array([b" %d" % i for i in ids], pa.binary()), pa.array(zero), pa.array(zero),
+                [batch.column(0), pa.array(ids), pa.array([b" %d" % i for i in ids], pa.binary()), pa.array(zero),
                  pa.array(counts, pa.int64()), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])], names=names)
-            pair, place, times = np.unique(doc[rare] * len(index) + token[rare], return_inverse=True, return_counts=True)
-            fresh = np.bincount(place, ~hit[rare], len(pair)).astype(np.int64)
-            owner, word = np.divmod(pair, len(index))
-            spelled = pa.array(list(index), pa.binary()).take(pa.array(word))
-            none = np.zeros(len(pair), np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.nulls(len(pair), batch.column(0).type), pa.array(ids[owner]), spelled, pa.array(times), pa.array(fresh),
-                 pa.array(none), pa.array(none), pa.array(none * 0.0), pa.array(none * 0.0)], names=names)
-
-    parts = rows.mapInArrow(score, schema).join(words.filter(~frequent), "word", "left")
-    rare = F.when(F.col("count") > 0, F.col("times")).otherwise(0)
+            far = ~there[place]
+            keys = pa.array(list(index), pa.binary()), pa.array([b" r%d" % r for r in distinct[~there].tolist()], pa.binary())
+            for key, text_number, number_of in ((keys[0], doc[rare], token[rare]), (keys[1], owner[far], (np.cumsum(~there) - 1)[place[far]])):
+                pair, times = np.unique(text_number * max(1, len(key)) + number_of, return_counts=True)
+                holder, which = np.divmod(pair, max(1, len(key)))
+                none = np.zeros(len(pair), np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.nulls(len(pair), batch.column(0).type), pa.array(ids[holder]), key.take(pa.array(which)), pa.array(times),
+                     pa.array(none), pa.array(none), pa.array(none * 0.0), pa.array(none * 0.0)], names=names)
+
+    joined = words.filter(~frequent).select("word", F.lit(1).alias("known"), "base", F.lit(0.0).alias("model"))
+    if least:
+        # A blank before a run's digits tells it from a word.
+        joined = joined.unionByName(runs.filter(F.col("count") < least).select(
+            F.concat(F.lit(" r"), F.col("run").cast("string")).cast("binary").alias("word"), F.lit(0).alias("known"),
+            F.lit(0.0).alias("base"), "model"))
+    parts = rows.mapInArrow(score, schema).join(joined, "word", "left")
+    times, unknown = F.col("times"), F.lit(math.log10(0.1 / unit))
     return parts.groupBy("id").agg(
         F.first("row", ignorenulls=True).alias("row"), F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + rare).alias("n_known"), F.lit(train_tokens).cast("long").alias("train_tokens"),
-        F.sum(F.col("base_score") + F.coalesce(F.col("times") * F.col("base"), F.lit(0.0))).alias("base_score"),
-        F.sum(F.col("score") + F.coalesce(F.col("spelled") * F.col("model"), F.lit(0.0))).alias("score")).drop("id")
+        F.sum(F.col("n_known") + times * F.coalesce("known", F.lit(0))).alias("n_known"), F.lit(train_tokens).cast("long").alias("train_tokens"),
+        F.sum(F.col("base_score") + times * F.coalesce("base", unknown)).alias("base_score"),
+        F.sum(F.col("score") + times * F.coalesce("model", F.lit(0.0))).alias("score")).drop("id")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

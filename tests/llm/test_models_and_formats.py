@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -145,16 +146,34 @@ def test_language_model_counts_and_scores(spark):
     assert per_token[103] > per_token[104] / 4  # its repeats are learnt as it goes
 
 
-def test_spelling_is_a_distribution():
-    trie = language_model.SpellingTrie([(b" ", 3), (b"a", 4), (b"b", 2), (b" a", 2), (b"ab", 2), (b"a ", 2), (b"b ", 2), (b" b", 1)], order=1)
-    short = [b"", b"a", b"b", b"ab", b"ba", b"aa", b"bb", b"c"]
-    assert 0.3 < sum(10 ** trie.log10(w) for w in short) <= 1
+def test_next_bytes_are_a_distribution():
+    text = b"the cat sat on the mat and the hat that the cat had".split()
+    runs, counts = np.unique(language_model.byte_runs([text])[0], return_counts=True)
+    pairs = np.zeros((256, 256), np.int64)
+    np.add.at(pairs, (runs >> 8 & 255, runs & 255), counts)
+    for context in (b" the", b"xthe", b"xxat", b"xxxx", b"cat "):
+        # every byte after one context; those that never followed it have no count
+        asked = int.from_bytes(context.rjust(language_model.ORDER, b"x"), "big") << 8 | np.arange(256)
+        table = np.union1d(runs, asked)
+        known = np.zeros(len(table), np.int64)
+        known[np.searchsorted(table, runs)] = counts
+        scores = language_model.run_log10(table, known, pairs)[np.searchsorted(table, asked)]
+        assert 0.7 < sum(10 ** scores) < 1 + 1e-9
+
+
+def test_known_words_are_scored_by_what_stands_before_them(spark):
+    # both orders hold the same known words, but only one of them is how the training texts go
+    rows = [(i, f"red apple {i} green pear", True) for i in range(50)] + [(90, "red apple", False), (91, "apple red", False)]
+    got = {r.doc_id: r for r in language_model.score_texts(
+        spark.createDataFrame(rows, "doc_id long, text string, training boolean")).select("row.doc_id", "*").collect()}
+    assert got[90].base_score == pytest.approx(got[91].base_score) and got[90].score > got[91].score + 1
 
 
 def test_rare_words_are_joined(spark, monkeypatch):
     docs = spark.createDataFrame([(i, f"w{i} common common", i % 3 != 0) for i in range(30)], "doc_id long, text string, training boolean")
     expected = {r.doc_id: r.score for r in language_model.score_texts(docs).select("row.doc_id", "score").collect()}
-    monkeypatch.setattr(language_model, "FREQUENT", 5)  # only the commonest words are sent to tasks
+    monkeypatch.setattr(language_model, "FREQUENT", 5)  # only the commonest words and byte runs are sent to tasks
+    monkeypatch.setattr(language_model, "SHARED_RUNS", 5)
     got = language_model.score_texts(docs).select("row.doc_id", "score", F.col("n_known")).collect()
     assert all(math.isclose(r.score, expected[r.doc_id], rel_tol=1e-9) for r in got)
 
