@@ -33,9 +33,11 @@ def _fold(s):
 
 
 def name_words(fold):
-    """The folded name's distinct words with doubled letters collapsed: equal sets for
-    names differing only in case, blanks, accents, punctuation, word order or doubled letters."""
-    return F.array_distinct(F.transform(F.split(fold, " "), lambda w: F.regexp_replace(w, r"(\p{L})\1+", "$1")))
+    """The folded name's distinct words with doubled letters collapsed, and how many ``letters`` each
+    has as written: equal words for names differing only in case, blanks, accents, punctuation, word
+    order or doubled letters."""
+    return F.array_distinct(F.transform(F.split(fold, " "), lambda w: F.struct(
+        F.regexp_replace(w, r"(\p{L})\1+", "$1").alias("word"), F.length(w).alias("letters"))))
 
 
 def one_edit_keys(word):
@@ -51,18 +53,20 @@ def one_edit_keys(word):
 
 def respelt_words(words: DataFrame, ratio: int = 20, shortest: int = 5) -> DataFrame:
     """``(word, spelling)`` for words that are misspellings, or have some, from ``(word, n)``,
-    where ``n`` is the number of names with the word.
+    where ``n`` is the number of names with the word. ``letters`` is its length as mostly
+    written, if that is not the length of ``word``.
 
     A word is a misspelling of its most frequent neighbour one edit away if that one stands in
     ``ratio`` times as many names. So two common words such as boiled and broiled stay apart,
     and so do two rare proper names. Each word follows one neighbour at
-    most, so a rare word never bridges two common ones. Words with digits or
-    fewer than ``shortest`` letters are left alone.
+    most, so a rare word never bridges two common ones. Words with digits are left alone,
+    and words of fewer than ``shortest`` letters have no misspellings, but can be one.
     """
-    letters = words.filter((F.length("word") >= shortest) & F.col("word").rlike(r"^\p{L}+$"))
-    keyed = letters.select("word", "n", F.explode(one_edit_keys(F.col("word"))).alias("key"))
+    established = (F.col("letters") if "letters" in words.columns else F.length("word")) >= shortest
+    spelt = words.filter(F.col("word").rlike(r"^\p{L}+$"))
+    keyed = spelt.select("word", "n", established.alias("established"), F.explode(one_edit_keys(F.col("word"))).alias("key"))
     # One neighbour per key is enough: the most frequent one of all keys of a word is wanted.
-    best = keyed.groupBy("key").agg(F.max(F.struct("n", "word")).alias("best"))
+    best = keyed.filter("established").groupBy("key").agg(F.max(F.struct("n", "word")).alias("best"))
     followed = keyed.join(best, "key").groupBy("word", "n").agg(F.max("best").alias("best")).filter(
         F.col("best.n") >= ratio * F.col("n"))
     return components_of_pairs(followed.select("word", F.col("best.word").alias("other")), "word", "other").select(
@@ -84,8 +88,9 @@ def dish_name_fuzzy_clusters(spark: SparkSession, data_dir: str,
     keyed = dishes.withColumn("name_key", _fold(F.col("name"))).filter(F.col("name_key") != F.lit(""))
     names = materialize(keyed.groupBy("name_key").agg(F.min("dish_id").alias("least_id"), F.count(F.lit(1)).alias("dishes")),
                         "dish-names")
-    words = names.select("name_key", F.explode(name_words(F.col("name_key"))).alias("word"))
-    spellings = respelt_words(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    words = names.select("name_key", F.inline(name_words(F.col("name_key"))))
+    spellings = respelt_words(words.groupBy("word").agg(
+        F.count_distinct("name_key").alias("n"), F.mode("letters", True).alias("letters")))
     phrases = words.join(spellings, "word", "left").groupBy("name_key").agg(
         F.array_join(F.array_sort(F.collect_set(F.coalesce("spelling", "word"))), " ").alias("phrase"))
     phrased = names.join(phrases, "name_key")

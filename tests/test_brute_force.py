@@ -191,16 +191,21 @@ def test_fuzzy_clusters_match_names_with_words_respelt_one_by_one(spark, data_ro
     rows = dish_name_fuzzy_clusters(spark, f"{data_root}/{folder}").collect()
     words = {r.name_key: {re.sub(r"([^\W\d_])\1+", r"\1", w) for w in r.name_key.split(" ")} for r in rows}
     names_with = Counter(w for found in words.values() for w in found)
+    written = {}
+    for name in words:
+        for w in set(name.split(" ")):
+            written.setdefault(re.sub(r"([^\W\d_])\1+", r"\1", w), Counter())[len(w)] += 1
     near = {}
     for w in names_with:
-        if len(w) >= 5 and w.isalpha():
+        if max(written[w], key=lambda n: (written[w][n], -n)) >= 5 and w.isalpha():
             for key in {w, *(w[:i] + w[i + 1:] for i in range(len(w)))}:
                 near.setdefault(key, set()).add((names_with[w], w))
 
     def spelling(word):
-        if len(word) < 5 or not word.isalpha():
+        if not word.isalpha():
             return word
-        n, best = max(max(near[key]) for key in {word, *(word[:i] + word[i + 1:] for i in range(len(word)))})
+        n, best = max((max(near[key]) for key in {word, *(word[:i] + word[i + 1:] for i in range(len(word)))} if key in near),
+                      default=(0, word))
         return spelling(best) if n >= 20 * names_with[word] else word
 
     members = {}

@@ -88,6 +88,14 @@ def test_common_words_one_letter_apart_stay_apart(spark):
     assert len(got) == 4
 
 
+def test_short_misspellings_follow_longer_words(spark):
+    from larder.plans.dish_graph import respelt_words
+    counts = [("toast", 90, 5), ("toat", 2, 4), ("tast", 1, 4), ("cofe", 80, 6), ("cofie", 1, 6), ("cofi", 1, 5), ("ham", 90, 3), ("jam", 1, 3)]
+    got = {r.word: r.spelling for r in respelt_words(spark.createDataFrame(counts, "word string, n long, letters int")).collect()}
+    assert got["toast"] == got["toat"] == got["tast"] != got["cofe"] == got["cofie"] == got["cofi"]
+    assert len(got) == 6
+
+
 def test_tornado_days_are_predicted_once_and_better_than_by_chance(spark, data_root):
     days = learning.tornado_day_classifier(spark, f"{data_root}/sf0.01")
     assert days.count() == days.select(*learning.STATION_DAY).distinct().count()
