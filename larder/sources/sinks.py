@@ -1,6 +1,6 @@
 """Publishing results: Avro files, Parquet tables, text lines and catalog tables.
 
-Every sink overwrites its target, so re-running a job replaces its earlier
+Every sink replaces its target, so re-running a job replaces its earlier
 output instead of appending to it.
 """
 
@@ -11,6 +11,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.sources.contracts import Contract
+from larder.sources.versions import new_folder
 
 # Spark's built-in Avro data source, addressed by its class name: the short name
 # "avro" is only registered when the separate spark-avro package is installed.
@@ -54,15 +55,26 @@ def write_lines(df: DataFrame, path: str, column: str = "line") -> None:
 
 
 def replace_table(df: DataFrame, table: str, path: str | None = None) -> None:
-    """Create the catalog table if absent, else replace all its rows.
-
-    With ``path`` the table is external and its files live there.
-    """
-    writer = df.write.mode("overwrite").format("parquet")
-    if path:
-        writer = writer.option("path", path)
-    writer.saveAsTable(table)
-    df.sparkSession.catalog.refreshTable(table)
+    """Create the catalog table if absent, else replace all its rows in one step.
+
+    The rows are written to a new folder, under ``path`` or beside the database's tables, and the table is then
+    pointed to it. If the write fails or the run stops, the table keeps its former rows. Former
+    folders stay, as running readers may need them. A table of other columns is not replaced."""
+    spark = df.sparkSession
+    if not path:
+        database, _, name = table.rpartition(".")
+        home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+        path = f"{home}/{name}.versions"
+    exists = spark.catalog.tableExists(table)
+    if exists and [(f.name, f.dataType) for f in spark.table(table).schema] != [(f.name, f.dataType) for f in df.schema]:
+        raise ValueError(f"{table} has other columns than the rows to put there")
+    folder = new_folder(path)
+    df.write.parquet(folder)
+    if exists:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    else:
+        spark.catalog.createTable(table, path=folder, source="parquet", schema=df.schema)
+    spark.catalog.refreshTable(table)
 
 
 def read_table_fresh(spark: SparkSession, table: str) -> DataFrame:
