@@ -13,8 +13,8 @@ from larder.functions.parse import parse_integer, plain_price
 from larder.operators.current import LANDING_ORDER, latest_per_key
 from larder.plans.menu_tables import builtin_contract, current, flat_items, typed
 from larder.plans.menu_analytics import _dated
-from larder.session import fresh_output_dir, materialize, path_exists
-from larder.sources.sinks import write_parquet
+from larder.session import fresh_output_dir
+from larder.sources.merged import merge, read_merged
 from larder.sources.tables import MENU_TABLES, read_lines
 
 
@@ -27,12 +27,9 @@ def _upsert(spark: SparkSession, rows: DataFrame, path: str, columns: list[str])
     """Merge typed lines into the table of current rows at ``path``, and return it.
 
     The table keeps where each row came from, so that merging files one by one, in any
-    order, equals merging them at once. The merged rows are stored before the old ones are replaced."""
-    rows = rows.select(*columns, *LANDING_ORDER)
-    if path_exists(spark, path):
-        rows = rows.unionByName(spark.read.parquet(path))
-    materialize(latest_per_key(rows, ["id"]), "current-rows").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*columns)
+    order, equals merging them at once. A stopped merge leaves the table as it was."""
+    merge(rows.select(*columns, *LANDING_ORDER), path, "id", lambda r: latest_per_key(r, ["id"]))
+    return read_merged(spark, path).select(*columns)
 
 
 def dish_current_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -46,29 +43,23 @@ def dish_current_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
 def dish_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every landed version of each dish with the period in which it was current.
 
-    All landed revisions are kept in a table of their own, to which only lines not yet
-    in it are added; a file that lands late thus corrects the periods before it, and taking
-    the same files again changes nothing. A revision that repeats the one before it goes
-    on with that version."""
+    All landed revisions are kept beside their history. A file that lands late thus corrects the
+    periods before it, and taking the same files again changes nothing; only dishes in the same
+    buckets as the file's are computed anew. A revision that repeats the one before it goes on with that version."""
     names = builtin_contract("dish").names
-    folder = out_dir or fresh_output_dir(spark, "dish-history")
-    stored, published = f"{folder}/dish_revisions", f"{folder}/dish_history"
-    revisions = _dish_revisions(spark, data_dir).select(*names, *LANDING_ORDER)
-    if path_exists(spark, stored):
-        known = spark.read.parquet(stored).select("file_name", "line_no").distinct()
-        revisions = materialize(revisions.join(known, ["file_name", "line_no"], "left_anti").select(*revisions.columns), "new-revisions")
-    revisions.write.mode("append").parquet(stored)
-
+    path = f"{out_dir or fresh_output_dir(spark, 'dish-history')}/dish_history"
     in_order = Window.partitionBy("id").orderBy(*LANDING_ORDER)
-    fields = F.struct(*names)
-    versions = (
-        spark.read.parquet(stored).withColumn("is_new", ~fields.eqNullSafe(F.lag(fields).over(in_order)))
-        .filter("is_new")
-        .select(F.col("id"), F.row_number().over(in_order).alias("version_no"), *names[1:],
-                F.col("landed_at").alias("valid_from"), F.lead("landed_at").over(in_order).alias("valid_to"))
-    )
-    write_parquet(versions, published)
-    return spark.read.parquet(published)
+
+    def history(revisions: DataFrame) -> DataFrame:
+        fields = F.struct(*names)
+        changes = revisions.withColumn("is_new", ~fields.eqNullSafe(F.lag(fields).over(in_order))).filter("is_new")
+        return changes.select(
+            F.col("id"), F.row_number().over(in_order).alias("version_no"), *names[1:],
+            F.col("landed_at").alias("valid_from"), F.lead("landed_at").over(in_order).alias("valid_to"))
+
+    merge(_dish_revisions(spark, data_dir).select(*names, *LANDING_ORDER), path, "id",
+          lambda revisions: revisions.dropDuplicates(["file_name", "line_no"]), {"history": history})
+    return read_merged(spark, path, "history")
 
 
 def menu_item_current(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
