@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.parse import plain_price
 from larder.operators.aggregate import sum_across
-from larder.operators.cogroup import cogroup, key_by, keys_only, side_by_side_report
+from larder.operators.cogroup import cogroup, key_by, keys_only, paged_cogroup, side_by_side_report
 from larder.plans.ingest_jobs import ITEM_REQUIRED
 from larder.plans.menu_tables import typed
 
@@ -17,11 +17,21 @@ def _items(spark: SparkSession, data_dir: str, required=ITEM_REQUIRED) -> DataFr
     return typed(spark, data_dir, "menu_item_csv", required=required)
 
 
-def item_dish_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items and dishes co-grouped on the dish id (as text), both sides nested."""
+def _items_and_dishes(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     items = key_by(_items(spark, data_dir).select("id", "menu_page_id", "dish_id", "price"), "dish_id", "dish_key")
     dishes = key_by(typed(spark, data_dir, "dish_csv").select("id", "name", "description"), "id", "dish_key")
-    return cogroup({"items": items, "dishes": dishes}, key="dish_key", null_keys="drop")
+    return {"items": items, "dishes": dishes}
+
+
+def item_dish_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items and dishes co-grouped on the dish id (as text), both sides nested."""
+    return cogroup(_items_and_dishes(spark, data_dir), key="dish_key", null_keys="drop")
+
+
+def item_dish_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same co-group in pages of at most 1000 items and 1000 dishes, for dishes of any popularity."""
+    sides = {name: side.filter("dish_key IS NOT NULL") for name, side in _items_and_dishes(spark, data_dir).items()}
+    return paged_cogroup(sides, key="dish_key", chunk_by={"dishes": "name"})
 
 
 def dish_price_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +65,7 @@ def item_dish_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 # Jobs of this module that take (spark, data_dir) and return a DataFrame.
 JOBS = (
     "item_dish_cogroup",
+    "item_dish_pages",
     "dish_price_side_by_side",
     "price_points_sum",
     "item_dish_keys",

@@ -1,4 +1,4 @@
-"""Graph jobs over dishes: dishes linked through shared menus, and dish
+"""Graph jobs over dishes: dishes linked through shared menus, pairs of dishes often found together, and dish
 records whose names are spelling variants of one another."""
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.text import collapse_blanks
 from larder.operators.graph import bipartite_components, components_of_pairs
+from larder.operators.pairs import pairs_together
 from larder.plans.menu_tables import builtin_contract, current, flat_items
 from larder.session import materialize
 
@@ -24,6 +25,12 @@ def dish_menu_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return comp.join(sizes, "component").select("dish_id", "component", "component_size")
 
 
+def dish_co_occurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of dishes that stand together on at least five menus, and on how many."""
+    return pairs_together(flat_items(spark, data_dir), "menu_id", "dish_id").select(
+        F.col("a").alias("dish_a"), F.col("b").alias("dish_b"), F.col("shared").alias("shared_menus"))
+
+
 def _fold(s):
     """Name key for fuzzy matching: case, blanks, accents and punctuation folded."""
     lowered = F.lower(collapse_blanks(s))
@@ -103,5 +110,6 @@ def dish_name_fuzzy_clusters(spark: SparkSession, data_dir: str,
 # Jobs of this module that take (spark, data_dir) and return a DataFrame.
 JOBS = (
     "dish_menu_components",
+    "dish_co_occurrence",
     "dish_name_fuzzy_clusters",
 )

@@ -126,6 +126,28 @@ def median_price_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def menu_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A chained index of menu prices per currency: each decade's prices against those of the decade
+    before, over the dishes priced in both.
+
+    A dish counts with the geometric mean of its prices, so a popular one is a single row. A chain starts
+    at 100 and starts anew where two decades have no dish in common."""
+    price = plain_price(F.regexp_replace("price", r"[$,]", ""))
+    rows = _dated(flat_items(spark, data_dir, item_table="menu_item_priced_csv")).select(
+        "dish_id", "decade", trim_blanks(F.coalesce("currency", F.lit(""))).alias("currency"), price.alias("p"))
+    levels = rows.filter("dish_id IS NOT NULL AND decade IS NOT NULL AND p > 0").groupBy("currency", "dish_id", "decade").agg(
+        F.avg(F.ln("p")).alias("level"))
+    earlier = F.lag(F.struct("decade", "level")).over(Window.partitionBy("currency", "dish_id").orderBy("decade"))
+    steps = levels.withColumn("earlier", earlier).groupBy("currency", "decade").agg(
+        F.count(F.when(F.col("earlier.decade") == F.col("decade") - 10, 1)).alias("matched_dishes"),
+        F.avg(F.when(F.col("earlier.decade") == F.col("decade") - 10, F.col("level") - F.col("earlier.level"))).alias("step"))
+    in_order = Window.partitionBy("currency").orderBy("decade")
+    chained = steps.withColumn("chain", F.count_if(F.col("step").isNull()).over(in_order))
+    total = F.sum("step").over(Window.partitionBy("currency", "chain").orderBy("decade"))
+    return chained.select("currency", "decade", "matched_dishes", F.exp("step").alias("change"),
+                          (100 * F.exp(F.coalesce(total, F.lit(0.0)))).alias("price_index"))
+
+
 def currency_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current menus per decade of their date and currency."""
     menus = current(spark, data_dir, "menu_csv")
@@ -337,6 +359,7 @@ def restaurant_metrics(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 # Jobs of this module that take (spark, data_dir) and return a DataFrame.
 JOBS = (
+    "menu_price_index",
     "restaurant_metrics",
     "flat_menu_items",
     "dish_popularity_by_decade",

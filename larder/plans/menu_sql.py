@@ -349,3 +349,53 @@ FROM r"""
 CONTRACT_FIELDS_SQL = f"""{_CONTRACT_FIELDS}
 SELECT contract_name, CAST(pos AS INTEGER) AS position, name AS field_name, {_SPARK_TYPE} AS spark_type, nullable
 FROM k WHERE contract_name NOT IN (SELECT contract_name FROM k WHERE b IS NULL)"""
+
+_PRICED_FLAT = _FLAT.replace("menu_item_csv", "menu_item_priced_csv")
+MENU_PRICE_INDEX_SQL = f"""
+WITH RECURSIVE r AS (SELECT dish_id, trim(currency) AS currency, {ymd_year('menu_date')} - {ymd_year('menu_date')} % 10 AS decade,
+    {plain_price("replace(replace(price, '$', ''), ',', '')")} AS p FROM {_PRICED_FLAT} f),
+l AS (SELECT currency, dish_id, decade, exp(avg(ln(p))) AS level FROM r
+  WHERE dish_id IS NOT NULL AND decade IS NOT NULL AND p > 0 GROUP BY ALL),
+s AS (SELECT l.currency, l.decade, count(e.level) AS matched_dishes, exp(avg(ln(l.level / e.level))) AS change
+  FROM l LEFT JOIN l e ON e.currency = l.currency AND e.dish_id = l.dish_id AND e.decade = l.decade - 10 GROUP BY ALL),
+c AS (SELECT *, CAST(100 AS DOUBLE) AS price_index FROM s WHERE change IS NULL
+  UNION ALL SELECT s.*, c.price_index * s.change FROM c JOIN s ON s.currency = c.currency AND s.decade = c.decade + 10 WHERE s.change IS NOT NULL)
+SELECT * FROM c"""
+
+DISH_CO_OCCURRENCE_SQL = f"""
+WITH m AS (SELECT DISTINCT menu_id, dish_id FROM {_FLAT} f WHERE menu_id IS NOT NULL AND dish_id IS NOT NULL)
+SELECT a.dish_id AS dish_a, b.dish_id AS dish_b, count(*) AS shared_menus
+FROM m a JOIN m b ON a.menu_id = b.menu_id AND a.dish_id < b.dish_id GROUP BY ALL HAVING count(*) >= 5"""
+
+
+def _as_of(table: str, contract: str) -> str:
+    """Current rows of ``table`` as of every landing time ``t``."""
+    return f"""(SELECT t, x.* FROM times JOIN {typed(table, DDL[contract])} x ON x.landed_at <= t WHERE id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY t, id ORDER BY landed_at DESC, file_name DESC, line_no DESC) = 1)"""
+
+
+FLAT_ITEM_CHANGES_SQL = f"""
+WITH times AS (SELECT landed_at AS t FROM menu_csv UNION SELECT landed_at FROM menu_page_csv
+  UNION SELECT landed_at FROM menu_item_csv UNION SELECT landed_at FROM dish_csv),
+f AS (SELECT i.t AS changed_at, i.id AS item_id, i.menu_page_id, i.dish_id, i.price, i.created_at, p.page_number, p.menu_id,
+    m.date AS menu_date, m.sponsor, m.currency, d.name AS dish_name, d.description AS dish_description
+  FROM {_as_of('menu_item_csv', 'menu_item')} i
+  LEFT JOIN {_as_of('menu_page_csv', 'menu_page')} p ON p.t = i.t AND p.id = i.menu_page_id
+  LEFT JOIN {_as_of('menu_csv', 'menu')} m ON m.t = i.t AND m.id = p.menu_id
+  LEFT JOIN {_as_of('dish_csv', 'dish')} d ON d.t = i.t AND d.id = i.dish_id),
+g AS (SELECT *, row(menu_page_id, dish_id, price, created_at, page_number, menu_id, menu_date, sponsor, currency, dish_name,
+    dish_description) AS r FROM f),
+h AS (SELECT *, lag(r) OVER w AS before, row_number() OVER w AS n FROM g WINDOW w AS (PARTITION BY item_id ORDER BY changed_at))
+SELECT changed_at, CASE WHEN n = 1 THEN 'added' ELSE 'changed' END AS change, item_id, menu_page_id, dish_id, price, created_at,
+  page_number, menu_id, menu_date, sponsor, currency, dish_name, dish_description
+FROM h WHERE n = 1 OR r IS DISTINCT FROM before"""
+
+MENU_DOCUMENTS_SQL = f"""
+WITH i AS (SELECT menu_page_id, string_agg(chr(10) || coalesce(name, '') || chr(9) || price, ''
+    ORDER BY {plain_price('ypos')} NULLS LAST, {plain_price('xpos')} NULLS LAST, i.id) AS items
+  FROM {current('menu_item_csv', DDL['menu_item'])} i LEFT JOIN {current('dish_csv', DDL['dish'])} d ON d.id = i.dish_id GROUP BY 1),
+p AS (SELECT menu_id, string_agg(chr(10) || 'Page ' || page_number || coalesce(items, ''), ''
+    ORDER BY CASE WHEN regexp_full_match(page_number, '[+-]?[0-9]+') THEN TRY_CAST(page_number AS HUGEINT) END NULLS LAST, p.id) AS body
+  FROM {current('menu_page_csv', DDL['menu_page'])} p LEFT JOIN i ON i.menu_page_id = p.id GROUP BY 1)
+SELECT m.id AS menu_id, location || ', ' || date || coalesce(body, '') AS document
+FROM {current('menu_csv', DDL['menu'])} m LEFT JOIN p ON p.menu_id = m.id"""

@@ -34,3 +34,9 @@ def publish_release(spark: SparkSession, base: str, number: int, write: Callable
     folder = new_folder(base)
     write(folder)
     commit(spark, base, version + 1, {**known, str(number): folder.removeprefix(f"{base}/")})
+
+
+def replace_outputs(spark: SparkSession, base: str, write: Callable[[str], object]) -> str:
+    """Publish what ``write`` makes as the next release, so that it replaces the outputs before. Returns its folder."""
+    publish_release(spark, base, max(releases(spark, base), default=0) + 1, write)
+    return release_folder(spark, base)

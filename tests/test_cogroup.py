@@ -1,8 +1,12 @@
 """Keying, co-grouping and the per-key reports on hand-made rows."""
 
+import random
+
+import pytest
 
 from larder.operators.aggregate import sum_across
-from larder.operators.cogroup import cogroup, key_by, keys_only, nested_report, side_by_side_report
+from larder.operators.cogroup import cogroup, key_by, keys_only, nested_report, paged_cogroup, side_by_side_report
+from larder.plans import cogroup_jobs
 
 # Items and dishes made up for the test: orphans on both sides, a duplicate dish, numeric order.
 ITEMS = [(10, 100, 1), (11, 101, 1), (12, 100, 2), (13, 100, 4), (14, 102, 5), (100, 1, 6), (20, 1, 6)]
@@ -79,3 +83,34 @@ def test_sum_across_does_not_double_count(spark):
                                   "key string, value int")
     got = {r.key: r.total for r in sum_across([left, right], "key", "value").collect()}
     assert got == {"u1": 3300, "u2": 630, "u3": 330}
+
+
+def test_pages_join_up_to_the_whole_cogroup(spark):
+    rnd = random.Random(2)
+    # one popular key, many copies of one record, and nulls
+    items = [(rnd.choice(["hot", "b", "c"]), rnd.choice([None, *range(0, 60_000, 777)]), rnd.choice([None, "x", "y"])) for _ in range(900)]
+    items += [("hot", 5, "x")] * 250
+    dishes = [(rnd.choice(["hot", "d"]), 1, rnd.choice([None, "", "soup", "soups", "tea"])) for _ in range(90)]
+    sides = {"items": spark.createDataFrame(items, "key string, id int, v string"),
+             "dishes": spark.createDataFrame(dishes, "key string, id int, name string")}
+    whole = {r.key: r for r in cogroup(sides).collect()}
+    pages = paged_cogroup(sides, size=20, chunk_by={"dishes": "name"}).collect()
+    assert max(len(r["items"]) for r in pages) == max(len(r["dishes"]) for r in pages) == 20
+    for key, row in whole.items():
+        own = sorted((r for r in pages if r.key == key), key=lambda r: r.page)
+        assert [r.page for r in own] == list(range(1, len(own) + 1))
+        for side in sides:
+            assert [x for r in own for x in r[side]] == row[side]
+            assert all(len(r[side]) in (0, 20) or not any(s[side] for s in own[i + 1:]) for i, r in enumerate(own))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_item_dish_pages_join_up(spark, data_root, folder):
+    whole = {r.dish_key: r for r in cogroup_jobs.item_dish_cogroup(spark, f"{data_root}/{folder}").collect()}
+    joined = {}
+    for r in sorted(cogroup_jobs.item_dish_pages(spark, f"{data_root}/{folder}").collect(), key=lambda r: (r.dish_key, r.page)):
+        assert max(len(r["items"]), len(r["dishes"])) <= 1000
+        own = joined.setdefault(r.dish_key, ([], []))
+        own[0].extend(r["items"])
+        own[1].extend(r["dishes"])
+    assert joined == {k: (r["items"], r["dishes"]) for k, r in whole.items()}

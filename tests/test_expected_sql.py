@@ -3,7 +3,9 @@ on the smallest tables and on the copy full of nulls, repeats and bad rows."""
 
 import pytest
 
-from larder.plans import cogroup_jobs, ingest_jobs, integrity, menu_analytics, menu_sql, restaurant, weather, weather_sql
+from larder.plans import (
+    cogroup_jobs, dish_graph, ingest_jobs, integrity, menu_analytics, menu_feeds, menu_sql, restaurant, weather, weather_sql,
+)
 from tests.compare import assert_same
 
 CASES = [
@@ -41,6 +43,10 @@ CASES = [
     (menu_analytics.transcription_daily_activity, menu_sql.TRANSCRIPTION_DAILY_ACTIVITY_SQL),
     (menu_analytics.item_timestamp_anomalies, menu_sql.ITEM_TIMESTAMP_ANOMALIES_SQL),
     (menu_analytics.landing_lag_per_file, menu_sql.LANDING_LAG_PER_FILE_SQL),
+    (menu_analytics.menu_price_index, menu_sql.MENU_PRICE_INDEX_SQL),
+    (menu_feeds.flat_item_changes, menu_sql.FLAT_ITEM_CHANGES_SQL),
+    (menu_feeds.menu_documents, menu_sql.MENU_DOCUMENTS_SQL),
+    (dish_graph.dish_co_occurrence, menu_sql.DISH_CO_OCCURRENCE_SQL),
     (integrity.dish_current_merge, menu_sql.DISH_CURRENT_MERGE_SQL),
     (integrity.dish_history, menu_sql.DISH_HISTORY_SQL),
     (integrity.menu_item_current, menu_sql.MENU_ITEM_CURRENT_SQL),
