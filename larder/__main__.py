@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import argparse
 
-from larder.plans import cogroup_jobs, dish_graph, ingest_jobs, integrity, learning, menu_analytics, restaurant, weather
+from larder.plans import (
+    cogroup_jobs, dish_graph, ingest_jobs, integrity, learning, menu_analytics, menu_feeds, restaurant, weather,
+)
 from larder.session import build_session
 
-MODULES = (ingest_jobs, cogroup_jobs, restaurant, menu_analytics, integrity, weather, dish_graph, learning)
+MODULES = (ingest_jobs, cogroup_jobs, restaurant, menu_analytics, menu_feeds, integrity, weather, dish_graph, learning)
 
 
 def jobs() -> dict:

@@ -16,7 +16,7 @@ from larder.operators.aggregate import approx_quantiles
 from larder.operators.scan import max_before
 from larder.plans.menu_tables import current, flat_items
 from larder.session import fresh_output_dir
-from larder.sources.sinks import write_parquet
+from larder.sources.sinks import read_table_fresh, replace_table, write_parquet
 from larder.sources.tables import read_lines
 
 # Relative standard deviation of the distinct-count sketches: 1%, so a 5%
@@ -33,6 +33,14 @@ def flat_menu_items(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return spark.read.parquet(path)
 
 
+def store_items_by_dish(spark: SparkSession, data_dir: str, table: str, path: str | None = None, buckets: int = 64) -> DataFrame:
+    """The flat items as a catalog table stored by dish: joins and groupings by ``dish_id``, here of the type of a dish's own id,
+    read it without a shuffle."""
+    flat = flat_items(spark, data_dir, with_dishes=True).withColumn("dish_id", F.col("dish_id").cast("bigint"))
+    replace_table(flat, table, path, ("dish_id",), buckets)
+    return read_table_fresh(spark, table)
+
+
 def _dated(flat: DataFrame) -> DataFrame:
     year = year_of_ymd(F.col("menu_date"))
     return flat.withColumn("year", year).withColumn("decade", decade_of(year))

@@ -107,12 +107,11 @@ def _clean(col: str, sentinel: float) -> Column:
     return F.when(F.col(col) != F.lit(sentinel), F.col(col))
 
 
-def weather_clean_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """A cleaned, typed copy of the weather table, published (replacing the
-    previous copy): reloads removed, dates built, sentinels nulled."""
+def clean_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather table with reloads removed, dates built and sentinels nulled."""
     m = month_number(F.col("month"))
     month_num = F.when(m.between(1, 12), m).cast("int")
-    clean = _distinct_rows(spark, data_dir).select(
+    return _distinct_rows(spark, data_dir).select(
         "station_number",
         obs_date().alias("obs_date"),
         month_num.alias("month_num"),
@@ -123,11 +122,21 @@ def weather_clean_publish(spark: SparkSession, data_dir: str, out_dir: str | Non
         "tornado",
         "loaded_at",
     )
+
+
+def weather_clean_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A cleaned, typed copy of the weather table, published (replacing the previous copy)."""
     path = f"{out_dir or fresh_output_dir(spark, 'weather-clean')}/weather_clean"
-    write_parquet(clean, path)
+    write_parquet(clean_weather(spark, data_dir), path)
     return spark.read.parquet(path)
 
 
+def store_weather_by_station(spark: SparkSession, data_dir: str, table: str, path: str | None = None, buckets: int = 64) -> DataFrame:
+    """The clean weather as a catalog table stored by station: windows and groupings per station read it without a shuffle."""
+    replace_table(clean_weather(spark, data_dir), table, path, ("station_number",), buckets)
+    return read_table_fresh(spark, table)
+
+
 def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reporting period, reports and distinct days per station."""
     df = weather(spark, data_dir, ["station_number", "wban_number", "year", "month", "day"])

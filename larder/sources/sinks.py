@@ -7,6 +7,7 @@ output instead of appending to it.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,12 +55,15 @@ def write_lines(df: DataFrame, path: str, column: str = "line") -> None:
     df.select(column).write.mode("overwrite").text(path)
 
 
-def replace_table(df: DataFrame, table: str, path: str | None = None) -> None:
+def replace_table(df: DataFrame, table: str, path: str | None = None, bucket_by: tuple[str, ...] = (), buckets: int = 64) -> None:
     """Create the catalog table if absent, else replace all its rows in one step.
 
     The rows are written to a new folder, under ``path`` or beside the database's tables, and the table is then
     pointed to it. If the write fails or the run stops, the table keeps its former rows. Former
-    folders stay, as running readers may need them. A table of other columns is not replaced."""
+    folders stay, as running readers may need them. A table of other columns is not replaced.
+
+    With ``bucket_by``, rows are stored by these keys in ``buckets`` sorted parts, so that joins, groupings and
+    windows over the keys read the table without a shuffle. Replace such a table with the same keys and number."""
     spark = df.sparkSession
     if not path:
         database, _, name = table.rpartition(".")
@@ -69,10 +73,18 @@ def replace_table(df: DataFrame, table: str, path: str | None = None) -> None:
     if exists and [(f.name, f.dataType) for f in spark.table(table).schema] != [(f.name, f.dataType) for f in df.schema]:
         raise ValueError(f"{table} has other columns than the rows to put there")
     folder = new_folder(path)
-    df.write.parquet(folder)
+    if bucket_by:
+        # Only a catalog table can be written in buckets, so the rows of an existing table go to a draft
+        # of it first, which the catalog then forgets.
+        written = f"draft_{uuid.uuid4().hex}" if exists else table
+        df.repartition(buckets, *bucket_by).write.bucketBy(buckets, *bucket_by).sortBy(*bucket_by).option("path", folder).saveAsTable(written)
+        if exists:
+            spark.sql(f"DROP TABLE {written}")
+    else:
+        df.write.parquet(folder)
     if exists:
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
-    else:
+    elif not bucket_by:
         spark.catalog.createTable(table, path=folder, source="parquet", schema=df.schema)
     spark.catalog.refreshTable(table)
 

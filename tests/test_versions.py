@@ -3,9 +3,11 @@
 import itertools
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from larder.operators.current import latest_per_key
+from larder.plans import menu_analytics, weather
 from larder.sources import merged, versions
 from larder.sources.releases import publish_release, release_folder, releases
 from larder.sources.sinks import read_table_fresh, replace_table
@@ -101,3 +103,30 @@ def test_a_merge_that_fails_leaves_the_table(spark, tmp_path):
     with pytest.raises(Exception, match="stopped by the test"):
         merged.merge(_failing(spark, 900), base, "id", lambda rows: rows)
     assert merged.read_merged(spark, base).count() == 50
+
+
+def _shuffled_scans(df):
+    """The tables that stand below a shuffle in the plan."""
+    plan = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    depths = [(len(line) - len(line.lstrip(" :+-*(0123456789)")), line) for line in plan]
+    return [line for i, (depth, line) in enumerate(depths) if "FileScan" in line
+            and any("Exchange" in above and d < depth and all(x > d for x, _ in depths[j + 1:i + 1]) for j, (d, above) in enumerate(depths[:i]))]
+
+
+def test_stored_tables_are_joined_and_windowed_without_a_shuffle(spark, small_dir, tmp_path):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for _ in range(2):  # made, then replaced
+            items = menu_analytics.store_items_by_dish(spark, small_dir, "items_by_dish_test", str(tmp_path / "i"), buckets=4)
+            reports = weather.store_weather_by_station(spark, small_dir, "weather_by_station_test", str(tmp_path / "w"), buckets=4)
+            dishes = spark.range(100).repartition(3)
+            joined = items.join(dishes, items.dish_id == dishes.id)
+            assert joined.count() == items.filter("dish_id < 100").count() > 0
+            ranked = reports.withColumn("n", F.row_number().over(Window.partitionBy("station_number").orderBy("obs_date")))
+            assert [x for df in (joined, ranked) for x in _shuffled_scans(df)] == []
+            assert _shuffled_scans(items.groupBy("menu_id").count()) != []
+        assert items.count() == menu_analytics.flat_menu_items(spark, small_dir).count()
+        assert reports.count() == weather.weather_clean_publish(spark, small_dir).count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
