@@ -7,7 +7,9 @@ from any member on. That reader is a text scan whose line separator is the start
 gzip header: Spark cuts archives into byte ranges, every task looks for that
 mark in its range and owns the records that start inside. A mark can also occur
 within compressed data, so each candidate is decoded: one that doesn't begin a
-WARC record is skipped, and one that ends early goes on over the next mark.
+WARC record is skipped, and one that ends early goes on over the next mark. Where that
+mark stands in another task's range, both tasks put out what they couldn't use,
+and a small second pass joins these pieces in the order of the archive.
 
 Both ways go through Spark's own file access, so archives can be in any store
 that Spark can reach.
@@ -18,15 +20,15 @@ from __future__ import annotations
 import base64
 import hashlib
 import zlib
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.texts import read_table, text_slices
-from larder.session import fresh_output_dir
+from larder.session import fresh_output_dir, materialize
 
 MEMBER_START = b"\x1f\x8b\x08"
 RECORD_START = b"WARC/1."
@@ -131,62 +133,114 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
         "lineSep", "\0").text(path)
 
 
+def members(parts: Iterable[bytes], to_the_end: bool = False) -> Iterator[tuple[int, int, bytes]]:
+    """The records of gzipped archives that were cut at every ``MEMBER_START``, also at those within a
+    member, each with the numbers of its first and last part.
+
+    A last record that isn't whole is left out or, if the parts go ``to_the_end``, an error."""
+    open_member, data, head, first = None, [], b"", 0
+    for number, part in enumerate(parts):
+        fresh = open_member is None
+        while fresh is not None and (part or not fresh):
+            if fresh:
+                open_member, data, head, first = zlib.decompressobj(31), [], b"", number
+            try:
+                data.append(open_member.decompress(MEMBER_START + part))
+            except zlib.error:
+                if head == b"WARC/":
+                    raise
+                # The mark stood inside a member that another task owns. What was taken for
+                # a start by an earlier mark may have hidden one here, so that is tried once.
+                open_member, fresh = None, None if fresh else True
+                continue
+            head = (head + data[-1][:5])[:5]
+            if open_member.eof and head == b"WARC/":
+                yield first, number, b"".join(data)
+            if open_member.eof or not b"WARC/".startswith(head):
+                open_member = None
+            break
+    if to_the_end and open_member is not None:
+        raise ValueError("an archive ends within a record")
+
+
+def _record_rows(records: Iterable[bytes], with_payload: bool) -> Iterator[pa.RecordBatch]:
+    rows, held = [], 0
+    types = [pa.string()] * 4 + [pa.int64(), pa.string(), pa.binary()]
+
+    def table() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                                          names=[c.split()[0] for c in RECORD_COLUMNS.split(", ")])
+
+    for data in records:
+        rows.append(parse_record(data, with_payload))
+        held += len(rows[-1][-1] or b"") + 200
+        if held > 8 << 20:
+            yield table()
+            rows, held = [], 0
+    if rows:
+        yield table()
+
+
+def _by_range(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[bytes]]]:
+    """The parts of each byte range, whose file and start follow them in every row."""
+    rows = (row for batch in batches for row in zip(*(batch.column(i).to_pylist() for i in (1, 2, 0))))
+    return ((key, (row[2] for row in group)) for key, group in groupby(rows, lambda row: row[:2]))
+
+
 def read_archives(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
     """The records of all gzipped WARC files in ``path``, as ``RECORD_COLUMNS``.
 
-    Only responses have a payload; a revisit has its size and digest. A damaged record fails the job."""
+    Only responses have a payload; a revisit has its size and digest. A damaged record fails the job.
+    Records of files that are read in splits are stored in the shared work folder on the way."""
 
     def cut(mark: bytes, names: str) -> DataFrame:
         lines = spark.read.option("encoding", "ISO-8859-1").option("lineSep", mark.decode("latin-1"))
-        return lines.option("pathGlobFilter", names).text(path).select(F.col("value").cast("binary"))
-
-    def decompressed(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
-        return whole_records(part for batch in batches for part in batch.column(0).to_pylist())
-
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
-        open_member, parts = None, []
-        for batch in batches:
-            for part in batch.column(0).to_pylist():
-                fresh = open_member is None
-                while fresh is not None and (part or not fresh):
-                    if fresh:
-                        open_member, parts = zlib.decompressobj(31), []
-                    try:
-                        parts.append(open_member.decompress(MEMBER_START + part))
-                    except zlib.error:
-                        if any(parts):
-                            raise
-                        # The mark stood inside a member that another task owns. What was taken for
-                        # a start by an earlier mark may have hidden one here, so that is tried once.
-                        open_member, fresh = None, None if fresh else True
-                        continue
-                    data = b"".join(parts) if open_member.eof else parts[0]
-                    if open_member.eof and data.startswith(b"WARC/"):
-                        yield data
-                    if open_member.eof or not b"WARC/".startswith(data[:5]):
-                        open_member = None
-                    break
-        if open_member is not None:
-            raise ValueError("an archive ends within a record")
-
-    def parse(records: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, held = [], 0
-        types = [pa.string()] * 4 + [pa.int64(), pa.string(), pa.binary()]
-
-        def table() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                              names=[c.split()[0] for c in RECORD_COLUMNS.split(", ")])
-        for data in records(batches):
-            rows.append(parse_record(data, with_payload))
-            held += len(rows[-1][-1] or b"") + 200
-            if held > 8 << 20:
-                yield table()
-                rows, held = [], 0
-        if rows:
-            yield table()
-
-    return cut(MEMBER_START, NOT_NAMED_GZ).mapInArrow(partial(parse, members), RECORD_COLUMNS).unionAll(
-        cut(RECORD_START, NAMED_GZ).mapInArrow(partial(parse, decompressed), RECORD_COLUMNS))
+        return lines.option("pathGlobFilter", names).text(path).select(
+            F.col("value").cast("binary"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+
+    def decompressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _record_rows((r for _, parts in _by_range(batches) for r in whole_records(parts)), with_payload)
+
+    names = [c.split()[0] for c in RECORD_COLUMNS.split(", ")]
+    left_columns = "file string, start long, number long, part binary"
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (file, start), parts in _by_range(batches):
+            left: dict[int, bytes] = {}
+
+            def kept(parts: Iterator[bytes]) -> Iterator[bytes]:
+                for number, part in enumerate(parts):
+                    left[number] = part
+                    yield part
+
+            def whole() -> Iterator[bytes]:
+                began = False
+                for first, last, data in members(kept(parts)):
+                    for number in [n for n in left if last >= n and (began or n >= first)]:
+                        del left[number]
+                    began = True
+                    yield data
+
+            for table in _record_rows(whole(), with_payload):
+                none = [pa.nulls(table.num_rows, t) for t in (pa.string(), pa.int64(), pa.int64(), pa.binary())]
+                yield pa.RecordBatch.from_arrays([*table.columns, *none], names=[*names, "file", "start", "number", "part"])
+            for number, part in left.items():
+                none = [pa.nulls(1, t) for t in [pa.string()] * 4 + [pa.int64(), pa.string(), pa.binary()]]
+                yield pa.RecordBatch.from_arrays([*none, pa.array([file]), pa.array([start]), pa.array([number]), pa.array([part], pa.binary())],
+                                                 names=[*names, "file", "start", "number", "part"])
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def records() -> Iterator[bytes]:
+            for _, parts in _by_range(b.set_column(2, "start", pa.nulls(b.num_rows, pa.int64())) for b in batches):
+                yield from (data for _, _, data in members(parts, to_the_end=True))
+
+        return _record_rows(records(), with_payload)
+
+    found = materialize(cut(MEMBER_START, NOT_NAMED_GZ).mapInArrow(scan, f"{RECORD_COLUMNS}, {left_columns}"), "archive-records")
+    pieces = found.filter("file IS NOT NULL").select("part", "file", "start", "number")
+    joined = pieces.repartition("file").sortWithinPartitions("file", "start", "number").mapInArrow(join, RECORD_COLUMNS)
+    return found.filter("file IS NULL").select(*names).unionAll(joined).unionAll(
+        cut(RECORD_START, NAMED_GZ).mapInArrow(decompressed, RECORD_COLUMNS))
 
 
 def archived_pages(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

@@ -72,6 +72,30 @@ def test_a_member_start_within_a_member_is_no_record(spark, tmp_path):
     assert sorted(r.page_id for r in warc.read_archives(spark, str(tmp_path / "a.warc.gz")).collect()) == ["1", "1", "2"]
 
 
+@pytest.mark.parametrize("split", [700, 1500, 4000])
+def test_records_with_marks_go_on_over_several_splits(spark, tmp_path, split):
+    import zlib
+    rnd = random.Random(split)
+    archive, payloads = b"", {}
+    for i in range(30):
+        # stored blocks keep the marks of their payloads as they are
+        payload = b"".join(rnd.randbytes(rnd.randrange(300)) + warc.MEMBER_START for _ in range(rnd.randrange(30)))
+        packer = zlib.compressobj(0, zlib.DEFLATED, 31)
+        archive += packer.compress(warc.record(str(i), "u", payload, None, "1970-01-01T00:00:00Z")) + packer.flush()
+        payloads[str(i)] = payload
+    (tmp_path / "a").write_bytes(archive)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split))
+    try:
+        got = warc.read_archives(spark, str(tmp_path)).collect()
+        (tmp_path / "a").write_bytes(archive[:-20])
+        with pytest.raises(Exception, match="ends within a record"):
+            warc.read_archives(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len(got) == 30 and {r.page_id: r.payload for r in got} == payloads
+
+
 @pytest.mark.parametrize("name", ["a.warc.gz", "a.warc", "z"])
 def test_archives_of_any_name_and_gzip_header_are_read(spark, tmp_path, name):
     import gzip
