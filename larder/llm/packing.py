@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from base64 import b64decode
 from collections.abc import Iterator
@@ -35,6 +36,7 @@ from larder.session import materialize
 
 # How byte-level BPE splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_BLANKS = re.compile(r"\s{100000}")
 PIECE_COLUMNS = "piece int, start long, length long, ids_crc32 long, ids binary"
 
 
@@ -51,7 +53,9 @@ def load_encoder(path: str):
         with open(f"{path.removesuffix('.tiktoken')}.json", encoding="utf-8") as described:
             added = {token["content"]: token["id"] for token in json.load(described)["added_tokens"]}
         coder = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
-        return lambda text: coder.encode(text, allowed_special="all")
+        described = load_encoder(f"{path.removesuffix('.tiktoken')}.json")
+        # The ranks' splitter gives up on very long runs of blanks; the other one doesn't.
+        return lambda text: described(text) if LONG_BLANKS.search(text) else coder.encode(text, allowed_special="all")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
@@ -62,11 +66,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, text: str = "text", end_id: in
                  keep_ids: bool = True) -> DataFrame:
     """``(row, piece, start, length, ids_crc32, ids)``: each text's tokens and one
     ``end_id``, cut from its end into pieces of ``capacity``, so that only the first
-    one may be shorter.
+    one may be shorter. ``row`` holds the columns but the text.
 
     ``ids`` are little-endian unsigned 32-bit numbers (null without ``keep_ids``).
     A null text is empty, and so one piece that holds only ``end_id``."""
-    rows = carried(docs, text)
+    rows = carried(docs, text, within_row=False)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = load_encoder(tokenizer)
@@ -170,8 +174,8 @@ def pack(pieces: DataFrame, length: str = "length", capacity: int = 1024, small:
          salts: int = 256) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: its place in a sequence of at most ``capacity`` tokens.
 
-    ``pieces`` must be stored or repeatable, lengths from 1 to ``capacity``. Which of
-    several equally long pieces gets which place is not fixed; the number of sequences is."""
+    ``pieces`` must be stored or repeatable, lengths from 1 to ``capacity``. Columns named like the
+    new ones are replaced. Equally long pieces are ranked by their hash, so a task that runs again ranks them alike."""
     kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     lengths = {r[0]: r[1] for r in pieces.groupBy(length).count().collect()}
     rounded = size_groups(lengths, small, groups)
@@ -189,7 +193,7 @@ def pack(pieces: DataFrame, length: str = "length", capacity: int = 1024, small:
     before = Window.partitionBy("size").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
     bases = dealt.groupBy("size", "salt").count().select(
         "size", "salt", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base"))
-    within = F.row_number().over(Window.partitionBy("size", "salt").orderBy("length")) - 1
+    within = F.row_number().over(Window.partitionBy("size", "salt").orderBy("length", F.xxhash64("body"))) - 1
     ranked = dealt.withColumn("within", within).join(bases, ["size", "salt"]).select(
         "body", "length", "size", (F.col("within") + F.col("base")).alias("rank"))
     shared = pieces.sparkSession.sparkContext.broadcast(plan)

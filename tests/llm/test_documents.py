@@ -154,6 +154,15 @@ def test_pieces_and_sequences_are_whole(docs, texts):
         assert sum(n for _, n in places) <= 64
 
 
+def test_very_long_texts_are_cut(spark):
+    # texts made up for the test: 20 MB of words, and two million blanks
+    docs = spark.createDataFrame([(1, "some words of a long text " * 800_000), (2, "a" + " " * 2_000_000 + "b")], "doc_id long, text string")
+    rows = packing.pack_documents(docs.repartition(2, "doc_id"), os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.tiktoken").collect()
+    tokens = {i: sum(r.length for r in rows if r.doc_id == i) for i in (1, 2)}
+    assert tokens == {1: 6 * 800_000 + 2, 2: 2_000_002}
+    assert max(Counter(r.sequence_id for r in rows).values()) < 1024 and max(r.offset + r.length for r in rows) <= 1024
+
+
 @pytest.mark.parametrize("groups", [2000, 40])
 def test_plan_is_near_the_lower_bound(groups):
     rnd = random.Random(5)
