@@ -200,9 +200,9 @@ def repeats(words: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def score_texts(docs: DataFrame, text: str = "text", training: str = "training") -> DataFrame:
     """``(row, n_tokens, n_known, train_tokens, base_score, score)`` for every row of ``docs``.
 
-    Scores are log10 probabilities; the base model knows single words only. Rows marked
-    as ``training`` are learnt from and scored like the others. A null or empty text is
-    one end. ``docs`` must be stored or repeatable."""
+    ``row`` holds the columns but the text. Scores are log10 probabilities; the base model knows
+    single words only. Rows marked as ``training`` are learnt from and scored like the others.
+    A null or empty text is one end; an empty table gives an empty result. ``docs`` must be stored or repeatable."""
     words = materialize(count_words(docs, text, training), "lm-words")
     train_tokens, kinds = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
     unit = train_tokens + 0.1 * (kinds + 1)
@@ -213,7 +213,7 @@ def score_texts(docs: DataFrame, text: str = "text", training: str = "training")
     common = runs.filter(F.col("count") >= least).select("run", "model").orderBy("run").toArrow()
     shared = docs.sparkSession.sparkContext.broadcast((
         {bytes(r.word): r.base for r in words.filter(frequent).collect()}, common["run"].to_numpy(), common["model"].to_numpy()))
-    rows = carried(docs, text).withColumn("id", F.monotonically_increasing_id())
+    rows = carried(docs, text, within_row=False).withColumn("id", F.monotonically_increasing_id())
     schema = (f"row {rows.schema['row'].dataType.simpleString()}, id long, word binary, times long, "
               "n_tokens long, n_known long, base_score double, score double")
 

@@ -159,15 +159,16 @@ def test_language_model_counts_and_scores(spark):
         for word in [*(text or "").encode().lower().split(), b""] if training else []:
             counts[word] = counts.get(word, 0) + 1
             total += 1
-    got = language_model.score_texts(docs).select("row.doc_id", "row.text", "*").collect()
+    got = language_model.score_texts(docs.withColumn("said", F.col("text"))).select("row.doc_id", "row.said", "*").collect()
     assert len(got) == len(rows)
     for r in got:
-        tokens = [*(r.text or "").encode().lower().split(), b""]
+        tokens = [*(r.said or "").encode().lower().split(), b""]
         base = sum(math.log10((counts.get(t, 0) + 0.1) / (total + 0.1 * (len(counts) + 1))) for t in tokens)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(t in counts for t in tokens), total)
         assert math.isclose(r.base_score, base, rel_tol=1e-9) and r.score < 0
     per_token = {r.doc_id: r.score / r.n_tokens for r in got}
     assert per_token[103] > per_token[104] / 4  # its repeats are learnt as it goes
+    assert language_model.score_texts(docs.limit(0)).isEmpty()
 
 
 def test_next_bytes_are_a_distribution():
