@@ -21,6 +21,7 @@ so a passage that a third of all texts share meets in no more rows than there ar
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ BASE, BASE_INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
 BYTE_VALUES = np.random.default_rng(11).integers(0, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 BITMAP_BITS = 27
+SLICE = 1 << 20
 RANGE_COLUMNS = ["hash", "doc", "digest", "start", "stop"]
 RANGE_SCHEMA = "hash long, doc long, digest long, start int, stop int"
 
@@ -42,14 +44,47 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+@lru_cache(1)
+def _slice_powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers for texts of an ordinary slice, which a task needs again and again."""
+    return _powers(SLICE + SLICE // 4)
+
+
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    bases = (np.r_[np.uint64(1), np.full(n, base, np.uint64)] for base in (BASE, BASE_INVERSE))
+    return tuple(np.cumprod(b, out=b) for b in bases)
+
+
 def _range_hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """The hash of ``values[start:stop]`` for every range, from one running sum."""
-    powers = np.cumprod(np.r_[np.uint64(1), np.full(len(values), BASE, np.uint64)])
-    inverse = np.cumprod(np.r_[np.uint64(1), np.full(len(values), BASE_INVERSE, np.uint64)])
-    sums = np.cumsum(np.r_[np.uint64(0), values * powers[:-1]])
+    powers, inverse = _slice_powers()
+    if len(values) >= len(powers):
+        powers, inverse = _powers(len(values))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.multiply(values, powers[:len(values)], out=sums[1:])
+    np.cumsum(sums, out=sums)
     return _mixed((sums[stops] - sums[starts]) * inverse[starts])
 
 
+def window_minima(values: np.ndarray, window: int) -> np.ndarray:
+    """The place of the least value in every ``window`` neighbouring ones, in time that doesn't depend on the window.
+
+    The least value up to each place is taken within blocks of one window, forwards and backwards;
+    every window is the end of one block and the beginning of the next."""
+    bits = np.uint64(window.bit_length())
+    place = np.arange(len(values), dtype=np.uint64)
+    span = np.uint64((1 << int(bits)) - 1)
+    # The lowest bits of each value make way for its place, which is unique within a window.
+    keyed = np.full(-(-len(values) // window) * window, ~np.uint64(0))
+    keyed[:len(values)] = (values & ~span) | (place & span)
+    blocks = keyed.reshape(-1, window)
+    forwards = np.minimum.accumulate(blocks, 1).ravel()
+    backwards = np.minimum.accumulate(blocks[:, ::-1], 1)[:, ::-1].ravel()
+    first = place[:max(0, len(values) - window + 1)]
+    least = np.minimum(backwards[:len(first)], forwards[window - 1:window - 1 + len(first)])
+    return (first + ((least - first) & span)).astype(np.int64)
+
+
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word of ``texts``, and the number of words of each text."""
     data = np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)
@@ -71,16 +106,15 @@ def ranges_and_lines(words: np.ndarray, counts: np.ndarray, min_words: int, line
     begin = np.arange(len(words) - line_words + 1)
     lines = _range_hashes(words, begin, begin + line_words)
     ranges = np.flatnonzero(doc[:len(words) - min_words + 1] == doc[min_words - 1:])
-    views = np.lib.stride_tricks.sliding_window_view(lines, min_words - line_words + 1)
-    least = np.concatenate([views[ranges[i:i + 65536]].argmin(1) for i in range(0, len(ranges), 65536)] or [ranges])
-    return ranges, ranges + least, lines[ranges + least].view(np.int64)
+    at = window_minima(lines, min_words - line_words + 1)[ranges]
+    return ranges, at, lines[at].view(np.int64)
 
 
 def repeated_lines(docs: DataFrame, min_words: int, line_words: int) -> np.ndarray:
     """A bitmap, in bytes, of the lines that stand for ranges in more than one place."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_slices(batches):
+        for _, texts in text_slices(batches, limit=SLICE):
             _, at, line = ranges_and_lines(*word_hashes(texts), min_words, line_words)
             # Ranges that share a line follow each other.
             own = line[np.r_[True, at[1:] != at[:-1]]] if len(at) else line
@@ -147,7 +181,7 @@ def repeated_runs(docs: DataFrame, min_words: int = 50, line_words: int = 20, se
             for i in range(0, len(left["hash"]), 100_000):
                 yield _table({c: v[i:i + 100_000] for c, v in left.items()})
 
-        for batch, texts in text_slices(batches, limit=2 << 20):
+        for batch, texts in text_slices(batches, limit=SLICE):
             words, counts = word_hashes(texts)
             start, _, line = ranges_and_lines(words, counts, min_words, line_words)
             bit = line & ((1 << BITMAP_BITS) - 1)

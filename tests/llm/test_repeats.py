@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +55,37 @@ def test_neighbouring_short_repeats_from_different_texts_stay(spark):
     assert line_dedup.remove_repeated_runs(docs).filter("n_removed > 0").isEmpty()
 
 
+@pytest.mark.parametrize("window", [1, 5, 31])
+def test_window_minima(window):
+    rnd = random.Random(window)
+    for n in (0, 1, 30, 31, 32, 500):
+        values = [rnd.randrange(2**64) for _ in range(n)]
+        expected = [min(range(i, i + window), key=values.__getitem__) for i in range(n - window + 1)]
+        assert line_dedup.window_minima(np.array(values, np.uint64), window).tolist() == expected
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_what_goes_matches_a_scan_of_all_ranges(spark, partitions):
+    """Texts stitched together from a few passages, against a set of all ranges seen so far."""
+    rnd = random.Random(partitions)
+    passages = [_words(rnd, rnd.randrange(20, 90)) for _ in range(12)]
+    texts = []
+    for _ in range(60):
+        parts = [rnd.choice(passages) if rnd.random() < 0.6 else _words(rnd, rnd.randrange(40)) for _ in range(rnd.randrange(5))]
+        texts.append([w for part in parts for w in part[rnd.randrange(9):len(part) - rnd.randrange(9)]])
+    seen, expected = {}, {}
+    for i, words in enumerate(texts):
+        gone = set()
+        for a in range(len(words) - 49):
+            number, at = seen.setdefault(tuple(words[a:a + 50]), (i, a))
+            if number < i or a - at >= 50:
+                gone.update(range(a, a + 50))
+        expected[i] = [w for n, w in enumerate(words) if n not in gone]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id int, text string").repartition(partitions)
+    got = {r[0]: r[1].split() for r in line_dedup.remove_repeated_runs(docs).select("row.doc_id", "new_text").collect()}
+    assert got == expected and sum(map(len, expected.values())) < sum(map(len, texts)) - 1000
+
+
 def test_odd_rows(spark):
     rnd = random.Random(9)
     run = " ".join(_words(rnd, 60))
