@@ -4,7 +4,7 @@ Two transducers are composed. The first one turns a text into a string of word
 classes: insults and threats from a lexicon of stems, targets, negations, verbs
 of reporting and clause ends. The second one reads that string and weighs what it
 finds: an insult aimed at someone counts for more than a bare one, a negated or
-reported one for less, and a threat needs a target.
+reported one for less, and a threat, also a negated or reported one, needs a target.
 
 The lexicon starts from a short list and learns further stems, in any language,
 from labelled texts; so does the scale that turns weights into a probability.
@@ -36,10 +36,12 @@ REPORTS = "said says wrote called quoted claimed alleged according reported".spl
 
 TOKEN = re.compile(r"[^\W\d_]+|[.!?;:\n]")
 SHORTEST, LONGEST = 4, 10
+# How many words a task keeps the class of; others are looked up again.
+KNOWN_WORDS = 200_000
 # Factors by which a clause weighs its insult or threat. The first pattern that fits is taken.
 CLAUSES = {
-    "negated": ("N[oY]{0,2}[IT]", 0.3),
-    "reported": ("R[oY]{0,6}[IT]", 0.5),
+    "negated": ("N[oY]{0,2}(?:I|To{0,2}Y)", 0.3),
+    "reported": ("R[oY]{0,6}(?:I|To{0,2}Y)", 0.5),
     "threat": ("To{0,2}Y", 1.5),
     "aimed": ("Yo{0,3}I|Io{0,2}Y", 1.25),
     "bare": ("I", 1.0),
@@ -49,7 +51,7 @@ GRAMMAR = re.compile("|".join(f"(?P<{name}>{pattern})" for name, (pattern, _) in
 
 @dataclass
 class Lexicon:
-    """Weights of insult stems, and the class of every word met so far."""
+    """Weights of insult stems, and the classes of words met before."""
 
     stems: dict[str, float] = field(default_factory=lambda: dict.fromkeys(INSULTS, 3.0))
 
@@ -63,7 +65,7 @@ class Lexicon:
         if found is None:
             weight = max((self.stems.get(word[:n], 0.0) for n in range(SHORTEST, min(len(word), LONGEST) + 1)), default=0.0)
             found = ("I", weight) if weight else ("o", 0.0)
-            if len(self.known) < 1_000_000:
+            if len(self.known) < KNOWN_WORDS:
                 self.known[word] = found
         return found
 

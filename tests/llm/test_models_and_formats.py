@@ -120,6 +120,8 @@ def test_grammar_weighs_clauses():
     kinds = {text: [kind for kind, _ in lexicon.clauses(text)] for text in (
         "You are an idiot", "what a moron.", "she is not stupid", "he said they were scum", "I will kill you", "kill time", "")}
     assert list(kinds.values()) == [["aimed"], ["bare"], ["negated"], ["reported"], ["threat"], [], []]
+    assert [kind for text in ("do not kill time", "he said kill time", "I will not hurt you", "he said I will hurt you")
+            for kind, _ in lexicon.clauses(text)] == ["negated", "reported"]
     weight = lexicon.weight
     assert weight("you idiot") > weight("idiot") > weight("not an idiot") > weight("") == 0
 
