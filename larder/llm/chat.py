@@ -53,10 +53,10 @@ def maximal_conversations(turns: DataFrame, part_turns: int = 256) -> DataFrame:
 
 def rendered_turn(start: str = "<|im_start|>", end: str = "<|im_end|>") -> Column:
     """One turn in chat markup. Markers that stand in the text itself are broken up by a blank after ``<``."""
-    text = F.coalesce("text", F.lit(""))
+    text = F.col("text")
     for marker in (start, end):
         text = F.replace(text, F.lit(marker), F.lit(f"{marker[0]} {marker[1:]}"))
-    return F.concat(F.lit(start), F.coalesce("role", F.lit("user")), F.lit("\n"), text, F.lit(f"{end}\n"))
+    return F.concat(F.lit(start), F.col("role"), F.lit("\n"), text, F.lit(f"{end}\n"))
 
 
 def format_chats(turns: DataFrame, part_turns: int = 256) -> DataFrame:
@@ -65,8 +65,10 @@ def format_chats(turns: DataFrame, part_turns: int = 256) -> DataFrame:
     Turn numbers 0 to ``part_turns - 1`` are part 0, and so on, so most conversations
     have one part; the texts of a conversation's parts join up to the whole. Null texts
     are empty, a null role is the user's, and an empty table gives an empty result."""
-    turns = turns.select("conv_id", "turn", F.col("role").cast("string").alias("role"),
-                         F.col("text").cast("string").alias("text")).dropna(subset=["conv_id", "turn"])
+    # Turns that render alike are alike from here on.
+    turns = turns.dropna(subset=["conv_id", "turn"]).select(
+        "conv_id", "turn", F.coalesce(F.col("role").cast("string"), F.lit("user")).alias("role"),
+        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     kept = maximal_conversations(turns, part_turns)
     pieces = turns.distinct().select(
         "conv_id", F.floor(F.col("turn") / part_turns).alias("part"),

@@ -34,6 +34,23 @@ def test_only_maximal_conversations_are_rendered(spark, part_turns):
     assert chat.format_chats(spark.createDataFrame([], TURNS)).isEmpty()
 
 
+def test_maximal_conversations_match_comparing_all(spark):
+    # made-up chats of few different turns, so that many continue one another
+    rnd = random.Random(6)
+    rows = [(conv, turn, rnd.choice([None, "user", "bot"]) if turn % 3 == 0 else "bot", rnd.choice([None, "", "a"]) if turn % 2 else "b")
+            for conv in range(150) for turn in range(rnd.randrange(1, 6))]
+    chats = {}
+    for conv, turn, role, text in rows:
+        chats.setdefault(conv, []).append((role or "user", text or ""))
+    expected = {}
+    for conv, said in sorted(chats.items()):
+        if not any(len(other) > len(said) and other[:len(said)] == said for other in chats.values()):
+            expected.setdefault(tuple(said), conv)
+    got = chat.format_chats(spark.createDataFrame(rows, TURNS), part_turns=2).select("conv_id", "n_copies").distinct().collect()
+    assert sorted(r.conv_id for r in got) == sorted(expected.values()) and len(expected) < 120
+    assert {r.conv_id: r.n_copies for r in got} == {c: sum(tuple(s) == said for s in chats.values()) for said, c in expected.items()}
+
+
 def test_archives_round_trip_over_many_splits(spark, tmp_path):
     rnd = random.Random(3)
     noise = "".join(chr(rnd.randrange(32, 0x2FF)) for _ in range(3000))
