@@ -7,7 +7,9 @@ finds: an insult aimed at someone counts for more than a bare one, a negated or
 reported one for less, and a threat, also a negated or reported one, needs a target.
 
 The lexicon starts from a short list and learns further stems, in any language,
-from labelled texts; so does the scale that turns weights into a probability.
+from labelled texts. Some words are harmless when mentioned once, but only toxic texts keep
+using them: these suspects count as insults from a text's second one on. The scale that
+turns weights into a probability is learnt too.
 """
 
 from __future__ import annotations
@@ -51,9 +53,10 @@ GRAMMAR = re.compile("|".join(f"(?P<{name}>{pattern})" for name, (pattern, _) in
 
 @dataclass
 class Lexicon:
-    """Weights of insult stems, and the classes of words met before."""
+    """Weights of insult and suspect stems, and the classes of words met before."""
 
     stems: dict[str, float] = field(default_factory=lambda: dict.fromkeys(INSULTS, 3.0))
+    suspects: dict[str, float] = field(default_factory=dict)
 
     def __post_init__(self):
         self.known = {"\n": (".", 0.0), **{mark: (".", 0.0) for mark in ".!?;:"}}
@@ -63,8 +66,10 @@ class Lexicon:
     def classify(self, word: str) -> tuple[str, float]:
         found = self.known.get(word)
         if found is None:
-            weight = max((self.stems.get(word[:n], 0.0) for n in range(SHORTEST, min(len(word), LONGEST) + 1)), default=0.0)
-            found = ("I", weight) if weight else ("o", 0.0)
+            found = ("o", 0.0)
+            for symbol, stems in (("S", self.suspects), ("I", self.stems)):
+                weight = max((stems.get(word[:n], 0.0) for n in range(SHORTEST, min(len(word), LONGEST) + 1)), default=0.0)
+                found = (symbol, weight) if weight else found
             if len(self.known) < KNOWN_WORDS:
                 self.known[word] = found
         return found
@@ -72,7 +77,7 @@ class Lexicon:
     def clauses(self, text: str) -> Iterator[tuple[str, float]]:
         """The kind and weight of every clause of the grammar in ``text``."""
         tokens = [self.classify(word) for word in TOKEN.findall(text.lower())]
-        symbols = "".join(symbol for symbol, _ in tokens)
+        symbols = "".join(symbol for symbol, _ in tokens).replace("S", "o", 1).replace("S", "I")
         if "I" in symbols or "T" in symbols:
             for match in GRAMMAR.finditer(symbols):
                 yield match.lastgroup, CLAUSES[match.lastgroup][1] * max(w for _, w in tokens[match.start():match.end()])
@@ -97,41 +102,54 @@ def _surprise(toxic: int, clean: int, share: float) -> float:
     return toxic * math.log(toxic / n / share) + (clean * math.log(clean / n / (1 - share)) if clean else 0.0)
 
 
-def learn_stems(texts: DataFrame, least_surprise: float = 15.0) -> dict[str, float]:
-    """Word beginnings that mark toxic texts, with the log of their odds over all texts' odds.
+def learn_stems(texts: DataFrame, least_surprise: float = 15.0) -> tuple[dict[str, float], dict[str, float]]:
+    """Word beginnings that mark toxic texts, with the log of their odds over all texts' odds: those
+    that mark a text by standing there, and those that do so only by coming again.
 
     Only those that chance would hardly bring about among a million beginnings count. The
     sample bounds how many there can be. Of beginnings that mark the same texts, the longest is kept."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        toxic, clean = Counter(), Counter()
+        # Texts that hold a stem, and those that hold it again, by label.
+        held = {(label, again): Counter() for label in (True, False) for again in (True, False)}
         for batch, values in text_slices(batches):
             for text, label in zip(values, batch.column(1).to_pylist()):
-                words = {w[:LONGEST] for w in TOKEN.findall(text.decode("utf-8", "replace").lower()) if len(w) >= SHORTEST}
-                (toxic if label else clean).update({w[:n] for w in words for n in range(SHORTEST, len(w) + 1)})
-        stems = list(toxic.keys() | clean.keys())
-        yield pa.RecordBatch.from_arrays([pa.array(stems, pa.string()), pa.array([toxic[s] for s in stems], pa.int64()),
-                                          pa.array([clean[s] for s in stems], pa.int64())], names=["stem", "toxic", "clean"])
+                times = Counter()
+                for word, n in Counter(TOKEN.findall(text.decode("utf-8", "replace").lower())).items():
+                    for size in range(SHORTEST, min(len(word), LONGEST) + 1):
+                        times[word[:size]] += n
+                held[bool(label), False].update(times.keys())
+                held[bool(label), True].update([stem for stem, n in times.items() if n > 1])
+        for again in (True, False):
+            toxic, clean = held[True, again], held[False, again]
+            stems = list(toxic.keys() | clean.keys())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(stems, pa.string()), pa.array([again] * len(stems), pa.bool_()), pa.array([toxic[s] for s in stems], pa.int64()),
+                 pa.array([clean[s] for s in stems], pa.int64())], names=["stem", "again", "toxic", "clean"])
 
     totals = {r.label: r["count"] for r in texts.groupBy("label").count().collect()}
     odds = (totals.get(1.0, 0) + 1) / (totals.get(0.0, 0) + 1)
-    rows = texts.mapInArrow(count, "stem string, toxic long, clean long").groupBy("stem").agg(
+    rows = texts.mapInArrow(count, "stem string, again boolean, toxic long, clean long").groupBy("stem", "again").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).filter(
         (F.col("toxic") >= 4) & (F.col("toxic") > 2 * F.col("clean"))).collect()
     share = totals[1.0] / sum(totals.values())
-    marks = {r.stem: (r.toxic, r.clean) for r in rows if _surprise(r.toxic, r.clean, share) > least_surprise}
+    # The way in which a stem tells toxic texts best comes last.
+    marks = {}
+    for surprise, r in sorted(((_surprise(r.toxic, r.clean, share), r) for r in rows), key=lambda found: found[0]):
+        if surprise > least_surprise:
+            marks[r.stem] = r
     main_child = {}
-    for stem in sorted(marks, key=lambda s: marks[s][0]):
+    for stem in sorted(marks, key=lambda s: marks[s].toxic):
         main_child[stem[:-1]] = stem
-    stems = {}
+    insults, suspects = {}, {}
     for stem in sorted(marks, key=len):
         if any(stem[:n] in marks for n in range(SHORTEST, len(stem))):
             continue
-        while stem in main_child and marks[main_child[stem]][0] >= 0.95 * marks[stem][0]:
+        while stem in main_child and marks[main_child[stem]].toxic >= 0.95 * marks[stem].toxic:
             stem = main_child[stem]
-        toxic, clean = marks[stem]
-        stems[stem] = max(0.1, math.log((toxic + 0.5) / (clean + 0.5) / odds))
-    return stems
+        found = marks[stem]
+        (suspects if found.again else insults)[stem] = max(0.1, math.log((found.toxic + 0.5) / (found.clean + 0.5) / odds))
+    return insults, suspects
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = 20_000) -> ToxicityModel:
@@ -142,7 +160,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", max
     try:
         if texts.select("label").distinct().count() < 2:
             return ToxicityModel(Lexicon(), 2.0, -3.0)
-        lexicon = Lexicon({**dict.fromkeys(INSULTS, 3.0), **learn_stems(texts)})
+        insults, suspects = learn_stems(texts)
+        lexicon = Lexicon({**dict.fromkeys(INSULTS, 3.0), **insults}, suspects)
 
         def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch, values in text_slices(batches):

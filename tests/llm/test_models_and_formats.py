@@ -143,6 +143,25 @@ def test_grammar_weighs_clauses():
     assert weight("you idiot") > weight("idiot") > weight("not an idiot") > weight("") == 0
 
 
+def test_words_that_only_toxic_texts_use_again_are_suspects(spark):
+    # made-up words: clean texts mention "quarbel" once at most, toxic ones keep using it in several forms
+    rnd = random.Random(8)
+    rows = []
+    for i in range(300):
+        said = [f"w{chr(97 + rnd.randrange(26))}{chr(97 + rnd.randrange(26))}xy" for _ in range(30)]
+        if i % 6 == 0:
+            said[3], said[20], said[25] = "quarbel", f"Quarbel{rnd.choice('aeiou')}", "snirkish"
+        elif i % 3 == 0:
+            said[7] = "quarbel"
+        rows.append((" ".join(said), float(i % 6 == 0)))
+    sample = spark.createDataFrame(rows, "text string, label double")
+    insults, suspects = toxicity.learn_stems(sample.repartition(5))
+    assert list(insults) == ["snirkish"] and list(suspects) == ["quarbel"]
+    lexicon = toxicity.Lexicon(insults, suspects)
+    assert lexicon.weight("a quarbel") == 0 < lexicon.weight("a quarbel, not a Quarbels") < lexicon.weight("a quarbel. A quarbel")
+    assert [kind for kind, _ in lexicon.clauses("quarbel. You are a quarbel")] == ["aimed"]
+
+
 def _held_out_accuracy(scored, labels, threshold=0.3):
     rows = scored.join(labels, "doc_id").select("score", "label").collect()
     assert all(0 <= r.score <= 1 for r in rows)
