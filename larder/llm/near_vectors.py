@@ -35,6 +35,8 @@ from larder.session import materialize
 
 BLOCKS = 8
 TABLES = list(combinations(range(BLOCKS), 2))
+# The blocks of which codes that meet in a table must differ, or they have met in an earlier one.
+EARLIER = np.array([[block < second and block != first for block in range(BLOCKS)] for first, second in TABLES])
 
 
 def without_near_copies(vectors: np.ndarray, cosine: float) -> np.ndarray:
@@ -76,37 +78,54 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows that are sorted by their first column, one batch per value of it."""
+def _tasks(batches: Iterator[pa.RecordBatch], rows: int = 128) -> Iterator[pa.RecordBatch]:
+    """Batches of whole tasks from rows that are sorted by their first column, the task.
+
+    Most tasks hold few rows, so those that follow each other share a batch of about ``rows`` rows. Only its
+    last task may take a batch beyond that."""
     held: list[pa.RecordBatch] = []
+    size, last = 0, None  # of the rows held, and their last task
     for batch in batches:
         tasks = batch.column(0).to_numpy()
         if not len(tasks):
             continue
-        cuts = [0, *(np.flatnonzero(np.diff(tasks)) + 1).tolist(), len(tasks)]
-        for a, b in zip(cuts, cuts[1:]):
-            if held and held[0].column(0)[0].as_py() != tasks[a]:
+        edges = np.r_[0, np.flatnonzero(np.diff(tasks)) + 1, len(tasks)]
+        at = 0
+        if tasks[0] == last:  # goes on from the batch before
+            at = 1
+            held.append(batch.slice(0, int(edges[1])))
+            size += int(edges[1])
+        while at < len(edges) - 1:
+            room = int(np.searchsorted(edges, edges[at] + rows - size, "right")) - 1
+            if room <= at and held:
                 yield pa.concat_batches(held)
-                held = []
-            held.append(batch.slice(a, b - a))
+                held, size = [], 0
+                continue
+            room = max(room, at + 1)
+            held.append(batch.slice(int(edges[at]), int(edges[room] - edges[at])))
+            size += int(edges[room] - edges[at])
+            at = room
+        last = tasks[-1]
     if held:
         yield pa.concat_batches(held)
 
 
 def _meeting(task: pa.RecordBatch, masks: np.ndarray, radius: int) -> np.ndarray:
-    """Which rows of a task are pairs to look at: near codes that meet in no earlier table, of
+    """Which rows are pairs to look at: near codes of one task that meet in no earlier table, of
     different chunks where the task holds two."""
-    codes = task.column(2).to_numpy().view(np.uint64)
-    chunk = task.column(3).to_numpy()
-    first, second = TABLES[task.column(4)[0].as_py()]
+    number, codes = task.column(0).to_numpy(), task.column(2).to_numpy().view(np.uint64)
+    chunk, place = task.column(3).to_numpy(), task.column(4).to_numpy()
     apart = codes[:, None] ^ codes[None, :]
-    pairs = np.bitwise_count(apart) <= radius
-    for block in range(second):
-        if block != first:
-            pairs &= (apart & masks[block]) != 0
-    if chunk.min() != chunk.max():
-        pairs &= chunk[:, None] != chunk[None, :]
+    pairs = (np.bitwise_count(apart) <= radius) & (number[:, None] == number[None, :])
     np.fill_diagonal(pairs, False)
+    a, b = np.nonzero(pairs)
+    good = np.ones(len(a), bool)
+    for block in range(BLOCKS):
+        good &= ~EARLIER[place[a], block] | ((apart[a, b] & masks[block]) != 0)
+    starts = np.flatnonzero(np.r_[True, number[1:] != number[:-1]])
+    several = np.minimum.reduceat(chunk, starts) != np.maximum.reduceat(chunk, starts)
+    good &= ~several[np.searchsorted(starts, a, "right") - 1] | (chunk[a] != chunk[b])
+    pairs[a[~good], b[~good]] = False
     return pairs
 
 
@@ -121,6 +140,24 @@ def _groups(linked: np.ndarray) -> np.ndarray:
         label = least
 
 
+def deal(coded: DataFrame, masks: np.ndarray, chunk: int) -> DataFrame:
+    """``(task, id, code, mine, place)``: codes that share a key of a table, by the tasks that compare them.
+
+    Vectors whose key many share are dealt to tasks as pairs of chunks of about ``chunk`` rows."""
+    keys = F.array(*[F.lit(int((masks[a] | masks[b]).view(np.int64))) for a, b in TABLES])
+    keyed = coded.select("id", "group", "code", F.posexplode(keys).alias("place", "mask")).select(
+        "id", "group", "code", "place", F.col("mask").bitwiseAND(F.col("code")).alias("key"))
+    where = ["group", "place", "key"]
+    crowded = keyed.groupBy(*where).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").withColumn("chunks", F.ceil(F.col("n") / chunk).cast("int"))
+    mine, other = F.col("mine"), F.col("other")
+    # There are many keys to a code. Spark sees the size of the codes only and would broadcast all keys.
+    return (
+        keyed.join(crowded.hint("merge"), where).withColumn("mine", F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int"))
+        .select("*", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other"))
+        .select(F.xxhash64(*where, F.least(mine, other), F.greatest(mine, other)).alias("task"), "id", "code", "mine", "place")
+    )
+
+
 def linked_vectors(distinct: DataFrame, cosine: float = 0.98, radius: int = 16, sample: int = 20_000,
                    chunk: int = 1024) -> tuple[DataFrame, DataFrame]:
     """``(id, links)`` and ``(a, b)``: for distinct vectors ``(id, group, copies, vector)``, how many vectors
@@ -147,17 +184,7 @@ def linked_vectors(distinct: DataFrame, cosine: float = 0.98, radius: int = 16,
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(codes)], names=["id", "group", "code"])
 
     coded = materialize(distinct.select("id", "group", "vector").mapInArrow(encode, "id long, group long, code long"), "vector-codes")
-    keys = F.array(*[F.lit(int((masks[a] | masks[b]).view(np.int64))) for a, b in TABLES])
-    keyed = coded.select("id", "group", "code", F.posexplode(keys).alias("place", "mask")).select(
-        "id", "group", "code", "place", F.col("mask").bitwiseAND(F.col("code")).alias("key"))
-    where = ["group", "place", "key"]
-    crowded = keyed.groupBy(*where).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").withColumn("chunks", F.ceil(F.col("n") / chunk).cast("int"))
-    mine, other = F.col("mine"), F.col("other")
-    dealt = (
-        keyed.join(crowded, where).withColumn("mine", F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int"))
-        .select("*", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other"))
-        .select(F.xxhash64(*where, F.least(mine, other), F.greatest(mine, other)).alias("task"), "id", "code", "mine", "place")
-    )
+    dealt = deal(coded, masks, chunk)
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for task in _tasks(batches):

@@ -1,9 +1,10 @@
 """Whitening and near-duplicate search against plain versions, on small vectors made up for the tests."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from larder.llm.near_vectors import embedding_groups, near_duplicate_vectors
+from larder.llm.near_vectors import _block_masks, _tasks, deal, embedding_groups, near_duplicate_vectors
 from larder.llm.whitening import whiten, whitened_embeddings
 
 ODD = [None, [0.0] * 6, [1.0, None, 0.0, 0.0, 0.0, 0.0], [float("nan")] + [1.0] * 5, [float("-inf")] + [1.0] * 5]
@@ -103,3 +104,20 @@ def test_given_tables(spark, small_dir):
     n = spark.read.parquet(f"{small_dir}/embeddings.parquet").count()
     assert vectors.filter("identity_error < 0.0001").count() == 32 * n
     assert embedding_groups(spark, small_dir).count() == n
+
+
+def test_keys_of_codes_are_not_broadcast(spark):
+    coded = spark.range(100).selectExpr("id", "id % 2 AS `group`", "id % 7 AS code")
+    dealt = deal(coded, _block_masks(64), chunk=10)
+    assert "Broadcast" not in dealt._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("cut", [1, 3, 50, 1000])
+def test_small_tasks_share_batches(cut):
+    sizes = [1, 2, 60, 70, 5, 300, 2, 2, 128, 1]
+    number = np.repeat(np.arange(len(sizes)), sizes)
+    rows = pa.RecordBatch.from_arrays([pa.array(number)], names=["task"])
+    found = [b.column(0).to_pylist() for b in _tasks(rows.slice(at, cut) for at in range(0, len(number), cut))]
+    assert sum(found, []) == number.tolist()
+    assert not any(set(a) & set(b) for a, b in zip(found, found[1:]))
+    assert len(found) < len(sizes) and all(len(f) - f.count(f[-1]) <= 128 for f in found)
