@@ -251,3 +251,21 @@ def test_pipeline_keeps_clean_documents(spark, data_root):
         assert docs.columns == columns and 0.5 * before < docs.count() <= before
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_quality_is_learnt_from_all_labelled_texts(spark):
+    # One bad text among many good ones, at the id whose hash is the greatest.
+    ids = spark.range(25_000).withColumnRenamed("id", "doc_id")
+    bad = ids.orderBy(F.xxhash64("doc_id").desc()).first().doc_id
+    rows = ids.withColumn("quality", (F.col("doc_id") != bad).cast("int"))
+    docs = rows.select("doc_id", F.when(F.col("quality") == 1, "a plain sentence of words").otherwise("$$ ## !!").alias("text"))
+    model = quality.train_quality(docs, rows)
+    good, worse = model.scores([quality.features(t) for t in (b"a plain sentence of words", b"$$ ## !!")])
+    assert good > worse
+
+
+def test_quantiles_are_exact(spark):
+    values = [random.Random(4).random() for _ in range(101)] + [0.5] * 7
+    stored = spark.createDataFrame([(v,) for v in values], "v double").repartition(5)
+    for share in (0.0, 0.37, 1.0):
+        assert quality.quantile(stored, "v", share, len(values)) == np.quantile(values, share)
