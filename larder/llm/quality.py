@@ -16,10 +16,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.texts import carried, extended, id_remainder, read_table, spell_schema, text_slices, training_texts
+from larder.llm.texts import carried, extended, id_remainder, read_table, spell_schema, text_slices
+from larder.session import materialize
 
 FEATURES = ("log_words", "word_length", "symbols", "bars", "shouts", "capitals", "digits", "stutters",
             "repeated_triples", "repeated_lines", "links")
@@ -57,14 +58,25 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(margin, -500, 500)) * (1 - ACCEPTED) / ACCEPTED)
 
 
-def preference_pairs(rows: DataFrame, partners: int = 4) -> DataFrame:
+def numbered(rows: DataFrame, *order: str) -> DataFrame:
+    """Stored ``rows`` with ``at``, their number from 0 in this order. They are sorted and counted by many tasks."""
+    placed = materialize(rows.orderBy(*order).withColumn("place", F.monotonically_increasing_id()), "numbered-rows")
+    part = F.shiftright("place", 33)
+    # One small row per part of the sorted rows.
+    sizes = {r.part: r["count"] for r in placed.groupBy(part.alias("part")).count().collect()}
+    before = np.cumsum([0, *(sizes.get(k, 0) for k in range(max(sizes, default=0) + 1))]).tolist()
+    starts = F.array(*[F.lit(n).cast("long") for n in before])
+    return placed.withColumn("at", F.get(starts, part.cast("int")) + F.col("place").bitwiseAND((1 << 33) - 1)).drop("place")
+
+
+def preference_pairs(rows: DataFrame, bad: int, good: int, partners: int = 4) -> DataFrame:
     """``(features, label)``: differences of pairs of a good and a bad row, in either order.
 
-    Every row of the rarer kind meets several of the other, in turn; ``rows`` is a bounded sample."""
-    kinds = {kind: rows.filter(F.col("label") == kind).select(
-        (F.row_number().over(Window.partitionBy("label").orderBy("features")) - 1).alias(f"at{kind}"), F.col("features").alias(f"x{kind}"))
-        for kind in (0, 1)}
-    bad, good = (kinds[k].count() for k in (0, 1))
+    Every row is in a pair, and every row of the rarer kind meets several of the other, in turn;
+    ``bad`` and ``good`` are the numbers of rows of each kind."""
+    places = numbered(rows.filter("label IN (0, 1)"), "label", "features")
+    kinds = {kind: places.filter(F.col("label") == kind).select(
+        (F.col("at") - kind * bad).alias(f"at{kind}"), F.col("features").alias(f"x{kind}")) for kind in (0, 1)}
     pairs = rows.sparkSession.range(partners * max(bad, good)).select(
         "id", (F.col("id") % good).alias("at1"), ((F.col("id") + F.floor(F.col("id") / good)) % bad).alias("at0"))
     sign = F.when(F.col("id") % 2 == 0, 1.0).otherwise(-1.0)
@@ -72,28 +84,37 @@ def preference_pairs(rows: DataFrame, partners: int = 4) -> DataFrame:
         F.zip_with("x1", "x0", lambda a, b: (a - b) * sign).alias("features"), (sign > 0).cast("double").alias("label"))
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = 20_000) -> QualityModel:
-    """Rank features by at most ``max_rows`` labelled texts. Without texts of both kinds, all scores are equal."""
-    texts = training_texts(docs, labels, label, max_rows)
+def quantile(values: DataFrame, column: str, share: float, count: int) -> float:
+    """The exact quantile of a stored column of ``count`` numbers, between its two nearest values."""
+    place = share * (count - 1)
+    near = numbered(values.select(column), column).filter(F.col("at").isin(int(place), int(place) + 1)).orderBy("at").collect()
+    return float(np.quantile([r[column] for r in near], place - int(place) if len(near) > 1 else 0.0))
+
+
+def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality") -> QualityModel:
+    """Rank features by all labelled texts. Without texts of both kinds, all scores are equal."""
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, values in text_slices(batches):
             yield extended(batch, features=pa.array([features(t) for t in values], pa.list_(pa.float64())))
 
-    rows = texts.mapInArrow(measure, "label double, features array<double>").cache()
+    # Texts are measured where they are read, so that no text is shuffled to meet its label.
+    measured = texts.mapInArrow(measure, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, features array<double>")
+    known = labels.select("doc_id", F.col(label).cast("double").alias("label")).dropna()
+    rows = materialize(measured.join(known, "doc_id").select("label", "features"), "quality-features")
+    kinds = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
+    if not (kinds.get(0.0) and kinds.get(1.0)):
+        return QualityModel(np.zeros(len(FEATURES)), 0.0)
+    pairs = preference_pairs(rows, kinds[0.0], kinds[1.0]).select(array_to_vector("features").alias("features"), "label").cache()
     try:
-        kinds = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
-        if len(kinds) < 2:
-            return QualityModel(np.zeros(len(FEATURES)), 0.0)
-        pairs = preference_pairs(rows).select(array_to_vector("features").alias("features"), "label").cache()
-        fitted = LogisticRegression(fitIntercept=False, regParam=0.0005, maxIter=100).fit(pairs)
-        pairs.unpersist()
-        weights = fitted.coefficients.toArray()
-        # The sample is bounded, so its scores are too.
-        scores = np.array([r.features for r in rows.select("features").collect()]) @ weights
-        return QualityModel(weights, float(np.quantile(scores, kinds[0.0] / sum(kinds.values()))))
+        weights = LogisticRegression(fitIntercept=False, regParam=0.0005, maxIter=100).fit(pairs).coefficients.toArray()
     finally:
-        rows.unpersist()
+        pairs.unpersist()
+    products = F.zip_with("features", F.array(*map(F.lit, weights.tolist())), lambda x, w: x * w)
+    scores = rows.select(F.aggregate(products, F.lit(0.0), lambda a, b: a + b).alias("score"))
+    total = sum(kinds.values())
+    return QualityModel(weights, quantile(scores, "score", kinds[0.0] / total, total))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
