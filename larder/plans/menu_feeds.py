@@ -17,16 +17,24 @@ from larder.sources.releases import release_folder, replace_outputs
 
 def _periods(spark: SparkSession, data_dir: str, table: str, fields: dict[str, str], optional: bool = True) -> DataFrame:
     """The rows of a landed table over time: ``fields`` of each id, renamed, and ``since`` and ``until`` when they
-    held. An ``optional`` table also has the time before an id landed, with nulls for all but the id."""
+    held. An ``optional`` table also has the time before an id landed, with nulls for all but the id.
+
+    Periods of an id that follow each other differ in a field."""
     in_order = Window.partitionBy("id").orderBy("since")
-    landed = latest_per_key(typed(spark, data_dir, table), ["id", "landed_at"], ("file_name", "line_no"))
-    rows = landed.select(F.col("id"), F.struct(*[F.col(f).alias(n) for f, n in fields.items()]).alias("fields"), F.unix_micros("landed_at").alias("since"))
+    # Dealt by id once, for all the steps below.
+    lines = typed(spark, data_dir, table).select("id", "landed_at", "file_name", "line_no", *fields).filter("id IS NOT NULL").repartition("id")
+    landed = latest_per_key(lines, ["id", "landed_at"], ("file_name", "line_no"))
+    rows = landed.select("id", F.struct(*[F.col(f).alias(n) for f, n in fields.items()]).alias("fields"), F.unix_micros("landed_at").alias("since"))
+    before = F.lag("fields").over(in_order)
+    nothing = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema["fields"].dataType])
+    same = F.coalesce("before", nothing).eqNullSafe(F.col("fields")) if optional else F.col("before").eqNullSafe(F.col("fields"))
+    changed = rows.withColumn("before", before).filter(~same).select("id", "fields", "since", F.lead("since").over(in_order).alias("until"),
+                                                                     F.lag("since").over(in_order).alias("former"))
     if optional:
-        first = rows.groupBy("id").agg(F.lit(None).cast(rows.schema["fields"].dataType).alias("fields"))
-        rows = rows.unionByName(first.withColumn("since", F.lit(None).cast("bigint")))
-    changed = rows.withColumn("before", F.lag(F.struct("fields")).over(in_order)).filter(
-        "before IS NULL OR NOT before.fields <=> fields")
-    return changed.select("id", "fields.*", "since", F.lead("since").over(in_order).alias("until"))
+        period = F.struct("fields", "since", "until")
+        absent = F.struct(nothing.alias("fields"), F.lit(None).cast("bigint").alias("since"), F.col("since").alias("until"))
+        changed = changed.select("id", F.inline(F.when(F.col("former").isNull(), F.array(absent, period)).otherwise(F.array(period))))
+    return changed.select("id", "fields.*", "since", "until")
 
 
 def _while(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -45,16 +53,17 @@ def item_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     with the changes and not with the number of landings."""
     items = _periods(spark, data_dir, "menu_item_csv", {
         "menu_page_id": "menu_page_id", "dish_id": "dish_id", "price": "price", "created_at": "created_at"}, optional=False)
+    items = items.withColumn("added", F.min("since").over(Window.partitionBy("id")))
     pages = _periods(spark, data_dir, "menu_page_csv", {"page_number": "page_number", "menu_id": "menu_id"})
     menus = _periods(spark, data_dir, "menu_csv", {"date": "menu_date", "sponsor": "sponsor", "currency": "currency"})
     dishes = _periods(spark, data_dir, "dish_csv", {"name": "dish_name", "description": "dish_description"})
-    flat = _while(_while(_while(items, pages, "menu_page_id"), menus, "menu_id"), dishes, "dish_id")
+    # Pages take their menus first: they are fewer than the items.
+    flat = _while(_while(items, _while(pages, menus, "menu_id"), "menu_page_id"), dishes, "dish_id")
     columns = ["menu_page_id", "dish_id", "price", "created_at", "page_number", "menu_id", "menu_date", "sponsor",
                "currency", "dish_name", "dish_description"]
-    before = F.lag(F.struct(*columns)).over(Window.partitionBy("id").orderBy("since"))
-    changed = flat.withColumn("before", before).filter(~F.struct(*columns).eqNullSafe(F.col("before")))
-    return changed.select(F.timestamp_micros("since").alias("changed_at"), F.when(F.col("before").isNull(), "added").otherwise("changed").alias("change"),
-                          F.col("id").alias("item_id"), *columns)
+    # Each period starts with a change of the item, its page, menu or dish, so none repeats the one before it.
+    return flat.select(F.timestamp_micros("since").alias("changed_at"), F.when(F.col("since") == F.col("added"), "added").otherwise("changed").alias("change"),
+                       F.col("id").alias("item_id"), *columns)
 
 
 def read_item_changes(spark: SparkSession, base: str, since: dt.datetime | None = None) -> DataFrame:

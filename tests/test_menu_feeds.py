@@ -60,3 +60,11 @@ def test_pairs_match_counting_all_pairs(spark, least):
     expected = Counter(p for dishes in menus.values() for p in itertools.combinations(sorted(dishes), 2))
     got = pairs_together(spark.createDataFrame(rows, "m int, d int"), "m", "d", least, block=7)
     assert {(r.a, r.b): r.shared for r in got.collect()} == {p: n for p, n in expected.items() if n >= least}
+
+
+def test_the_feed_moves_each_landed_line_to_its_id_once(spark, landings):
+    plan = menu_feeds.item_changes(spark, landings)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 4  # each table is read and typed once
+    assert plan.count("RepartitionByExpression [id#") == 4
+    # Nothing is dealt or sorted anew after the last join, where rows are widest.
+    assert "Window" not in plan[:plan.index("Join LeftOuter")]
