@@ -32,6 +32,8 @@ END = b""
 FREQUENT = 400_000
 ORDER = 5
 SHARED_RUNS = 4_000_000
+# Bytes of text that a task works on at a time: arrays of numbers take many times as much.
+SLICE = 1 << 20
 
 
 def count_words(docs: DataFrame, text: str = "text", training: str = "training") -> DataFrame:
@@ -85,16 +87,16 @@ def count_runs(docs: DataFrame, text: str = "text", training: str = "training")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
-        for batch, texts in text_slices(batches, limit=4 << 20):
+        for batch, texts in text_slices(batches, limit=SLICE):
             learn = batch.column(1).to_pylist()
             for wanted in (True, False):
                 chosen = [t.lower().split() for t, flag in zip(texts, learn) if bool(flag) == wanted]
                 if chosen:
                     runs, times = np.unique(byte_runs(chosen)[0], return_counts=True)
                     held.append((runs, times * wanted))
-            if sum(len(r) for r, _ in held) > 4_000_000:
+            if sum(len(r) for r, _ in held) > 2_000_000:
                 held = [merged(held)]
-                if len(held[0][0]) > 2_000_000:
+                if len(held[0][0]) > 1_000_000:
                     yield pa.RecordBatch.from_arrays([*map(pa.array, held.pop())], names=["run", "count"])
         if held:
             yield pa.RecordBatch.from_arrays([*map(pa.array, merged(held))], names=["run", "count"])
@@ -220,7 +222,7 @@ def score_texts(docs: DataFrame, text: str = "text", training: str = "training")
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, run_table, run_model = shared.value
         names = [c.split()[0] for c in ("row", "id", "word", "times", "n_tokens", "n_known", "base_score", "score")]
-        for batch, texts in text_slices(batches, limit=4 << 20):
+        for batch, texts in text_slices(batches, limit=SLICE):
             index: dict[bytes, int] = {}
             number, split = index.setdefault, [value.lower().split() for value in texts]
             counts = [len(found) + 1 for found in split]
